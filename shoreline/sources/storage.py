@@ -70,3 +70,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_and_path(spark, path)
     fs.mkdirs(jpath)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job created itself earlier in the same run."""
+    fs, jpath = _fs_and_path(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
