@@ -70,9 +70,13 @@ def parquet_round_trip(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _relative_path(uri: Column, root_uri: str) -> Column:
-    """Path of a file below ``root_uri`` with a leading '/', percent-decoding undone."""
-    rest = F.substring(uri, len(root_uri) + 1, 1 << 30)
+def _relative_path(uri: Column, root_raw_path: str) -> Column:
+    """Path of a file below the root with a leading '/', percent-decoding undone.
+
+    ``uri`` is the file's URI as Spark reports it and ``root_raw_path`` the root's
+    encoded path without scheme or host."""
+    raw_path = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    rest = F.substring(raw_path, len(root_raw_path) + 1, 1 << 30)
     # Spark writes file paths as URIs; a literal '+' stays '+', so protect it from the
     # form decoding that would turn it into a space.
     return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
@@ -88,10 +92,10 @@ def text_lines(spark: SparkSession, root: str) -> DataFrame:
     and folders whose names start with '_' or '.' are skipped, as by every Spark file
     source. Invalid UTF-8 bytes become U+FFFD.
     """
-    root_uri = storage.qualified_uri(spark, root)
+    root_raw_path = storage.qualified_raw_path(spark, root)
     raw = spark.read.option("recursiveFileLookup", "true").text(root)
     return raw.select(
-        _relative_path(F.col("_metadata.file_path"), root_uri).alias("path"),
+        _relative_path(F.col("_metadata.file_path"), root_raw_path).alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"),
         valid_utf8("value").alias("line"),
@@ -142,6 +146,7 @@ _INVENTORY_SCHEMA = T.StructType(
 
 
 def _arrow_fs(root: str):
+    """pyarrow file system and path for a local path or a storage URI."""
     from pyarrow import fs as pafs
 
     uri = root if "://" in root else ("file://" + root if root.startswith("/") else root)
@@ -150,6 +155,18 @@ def _arrow_fs(root: str):
     return pafs.FileSystem.from_uri(uri)
 
 
+def _listing_frame(rows):
+    import pandas as pd
+
+    return pd.DataFrame(
+        {
+            "path": pd.Series([r[0] for r in rows], dtype="object"),
+            "size_bytes": pd.Series([r[1] for r in rows], dtype="int64"),
+            "modified_at": pd.to_datetime(pd.Series([r[2] for r in rows], dtype="int64"), unit="us", utc=True),
+        }
+    )
+
+
 def file_inventory(spark: SparkSession, root: str, fan_out: int | None = None) -> DataFrame:
     """Every file below ``root`` as ``(path, size_bytes, modified_at)``.
 
@@ -179,40 +196,41 @@ def file_inventory(spark: SparkSession, root: str, fan_out: int | None = None) -
         if not frontier:
             break
 
-    def _to_frame(rows):
-        import pandas as pd
-
-        return pd.DataFrame(
-            {
-                "path": [r[0] for r in rows],
-                "size_bytes": pd.Series([r[1] for r in rows], dtype="int64"),
-                "modified_at": pd.to_datetime(pd.Series([r[2] for r in rows], dtype="int64"), unit="us", utc=True),
-            }
-        )
-
-    listed = spark.createDataFrame(_to_frame(found), _INVENTORY_SCHEMA)
+    listed = spark.createDataFrame(_listing_frame(found), _INVENTORY_SCHEMA)
     if not frontier:
         return listed
 
-    root_text = root
+    uri = root if "://" in root else ("file://" + root if root.startswith("/") else root)
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
 
+    # Runs on the executors; it imports only pyarrow and pandas, so the workers need
+    # nothing else installed.
     def list_subtrees(batches):
-        from pyarrow import fs as pafs_worker
+        import pandas as pd
+        from pyarrow import fs as worker_pafs
 
-        worker_fs, worker_base = _arrow_fs(root_text)
+        worker_fs, worker_base = worker_pafs.FileSystem.from_uri(uri)
         worker_base = worker_base.rstrip("/")
         for batch in batches:
-            rows = []
+            paths, sizes, times = [], [], []
             for folder in batch["folder"]:
-                for info in worker_fs.get_file_info(pafs_worker.FileSelector(folder, recursive=True)):
-                    if info.type == pafs_worker.FileType.File:
-                        rows.append((info.path[len(worker_base):], int(info.size), int(info.mtime_ns // 1000)))
-            yield _to_frame(rows)
+                for info in worker_fs.get_file_info(worker_pafs.FileSelector(folder, recursive=True)):
+                    if info.type == worker_pafs.FileType.File:
+                        paths.append(info.path[len(worker_base):])
+                        sizes.append(int(info.size))
+                        times.append(int(info.mtime_ns // 1000))
+            yield pd.DataFrame(
+                {
+                    "path": pd.Series(paths, dtype="object"),
+                    "size_bytes": pd.Series(sizes, dtype="int64"),
+                    "modified_at": pd.to_datetime(pd.Series(times, dtype="int64"), unit="us", utc=True),
+                }
+            )
 
     folders = spark.createDataFrame([(f,) for f in frontier], "folder string")
     folders = folders.repartition(min(len(frontier), target))
-    subtree_files = folders.mapInPandas(list_subtrees, _INVENTORY_SCHEMA)
-    return listed.unionByName(subtree_files)
+    return listed.unionByName(folders.mapInPandas(list_subtrees, _INVENTORY_SCHEMA))
 
 
 def file_line_counts(spark: SparkSession, root: str) -> DataFrame:
