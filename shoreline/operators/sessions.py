@@ -42,11 +42,10 @@ def sessionize(
         )
     )
     by_user = Window.partitionBy("user").orderBy("slot")
-    previous_end = F.lag("last_ts").over(by_user)
-    starts = slots.withColumn(
+    starts = slots.withColumn("previous_end", F.lag("last_ts").over(by_user)).withColumn(
         "starts_session",
-        F.when(previous_end.isNull(), F.lit(1))
-        .when(F.unix_micros(F.col("first_ts")) - F.unix_micros(previous_end) > F.lit(gap_us), F.lit(1))
+        F.when(F.col("previous_end").isNull(), F.lit(1))
+        .when(F.unix_micros(F.col("first_ts")) - F.unix_micros(F.col("previous_end")) > F.lit(gap_us), F.lit(1))
         .otherwise(F.lit(0)),
     )
     numbered = starts.withColumn(

@@ -58,10 +58,23 @@ def csv_export(df: DataFrame, path: str, order_by: Sequence[str | Column] | None
     out.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Spark nulls every field equal to the reader's null marker, quoted or not. The writer
+# leaves a NULL as an unquoted empty field and quotes an empty text; reading with a marker
+# that text never holds (a private-use character) keeps the two apart: the parser gives
+# the marker for unquoted empty fields only.
+_CSV_NULL_MARKER = "\ue000"
+
+
 def csv_read_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a CSV export back with every column as text."""
+    """Read a CSV export back with every column as text; NULL and empty text stay apart."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", _CSV_NULL_MARKER)
+        .csv(path)
+    )
 
 
 def parquet_round_trip(df: DataFrame, path: str) -> DataFrame:
