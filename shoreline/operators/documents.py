@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoreline.operators.aggregates import word_count
+from shoreline.operators.partitioning import spread
 from shoreline.session import load_table
 
 # Reference SQL over documents, for tests.
@@ -17,4 +18,4 @@ GROUP BY word
 
 
 def document_word_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return word_count(load_table(spark, tables_dir, "documents"), "text")
+    return word_count(spread(load_table(spark, tables_dir, "documents")), "text")

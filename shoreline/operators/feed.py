@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoreline.operators.partitioning import spread
 from shoreline.session import load_table
 
 # The click event's fields in order, with the JSON type each must have.
@@ -26,17 +27,12 @@ _WHOLE_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _ABSENT = ("VOID",)
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
-
-
 def _json_type(v: Column, name: str) -> Column:
     """Type name of a field's JSON value; NULL when the field is absent."""
-    return F.schema_of_variant(_field(v, name))
+    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
-def _has_type(v: Column, name: str, allowed: tuple[str, ...]) -> Column:
-    t = _json_type(v, name)
+def _type_ok(t: Column, allowed: tuple[str, ...]) -> Column:
     return t.isNull() | t.isin(*_ABSENT, *allowed)
 
 
@@ -48,30 +44,43 @@ def parse_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     the other fields strings. Missing fields give NULL, unknown fields are ignored and
     names match case-sensitively. NULL, empty, truncated and non-JSON payloads are
     malformed. Text values are kept exactly; the timestamp becomes an instant.
+
+    The payload is parsed once per row in its own projection. The checks and values are
+    then produced by a generator over that parsed value: a filter on ``well_formed``
+    stays above the generator instead of being pushed down and re-parsing the payload
+    for every field it mentions.
     """
-    v = F.try_parse_json(F.col(payload_col))
+    with_value = feed.select(*FEED_COLUMNS, F.col(payload_col).alias("payload"),
+                             F.try_parse_json(F.col(payload_col)).alias("_v"))
+    v = F.col("_v")
     ts_text = F.variant_get(v, "$.timestamp", "string")
-    timestamp_ok = _json_type(v, "timestamp").isNull() | (_json_type(v, "timestamp") == F.lit("VOID")) | (
-        (_json_type(v, "timestamp") == F.lit("STRING"))
-        & ts_text.rlike(ISO_INSTANT_WITH_ZONE)
-        & F.try_to_timestamp(ts_text).isNotNull()
+    ts_type = _json_type(v, "timestamp")
+    timestamp_ok = _type_ok(ts_type, ()) | (
+        (ts_type == F.lit("STRING")) & ts_text.rlike(ISO_INSTANT_WITH_ZONE) & F.try_to_timestamp(ts_text).isNotNull()
     )
     checks = [
-        v.isNotNull(),
         F.schema_of_variant(v).startswith("OBJECT<"),
-        _has_type(v, "id", _WHOLE_NUMBER_TYPES),
+        _type_ok(_json_type(v, "id"), _WHOLE_NUMBER_TYPES),
         timestamp_ok,
-        *[_has_type(v, name, ("STRING",)) for name in EVENT_TEXT_FIELDS],
+        *[_type_ok(_json_type(v, name), ("STRING",)) for name in EVENT_TEXT_FIELDS],
     ]
     well_formed = F.lit(True)
     for c in checks:
         well_formed = well_formed & F.coalesce(c, F.lit(False))
-    parsed = [
-        F.when(well_formed, F.variant_get(v, "$.id", "bigint")).alias("id"),
-        F.when(well_formed, F.try_to_timestamp(ts_text)).alias("timestamp"),
-        *[F.when(well_formed, F.variant_get(v, f"$.{name}", "string")).alias(name) for name in EVENT_TEXT_FIELDS],
-    ]
-    return feed.select(*FEED_COLUMNS, F.col(payload_col).alias("payload"), well_formed.alias("well_formed"), *parsed)
+    fields = F.struct(
+        well_formed.alias("well_formed"),
+        F.variant_get(v, "$.id", "bigint").alias("id"),
+        F.try_to_timestamp(ts_text).alias("timestamp"),
+        *[F.variant_get(v, f"$.{name}", "string").alias(name) for name in EVENT_TEXT_FIELDS],
+    )
+    exploded = with_value.select(*FEED_COLUMNS, "payload", F.inline(F.array(fields)))
+    ok = F.col("well_formed")
+    return exploded.select(
+        *FEED_COLUMNS,
+        "payload",
+        "well_formed",
+        *[F.when(ok, F.col(name)).alias(name) for name in EVENT_COLUMNS],
+    )
 
 
 def landed_events(parsed: DataFrame) -> DataFrame:
@@ -99,11 +108,11 @@ def deduplicate_events(parsed: DataFrame) -> DataFrame:
 
 
 def feed_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantined(parse_feed(load_table(spark, tables_dir, "event_feed")))
+    return quarantined(parse_feed(spread(load_table(spark, tables_dir, "event_feed"))))
 
 
 def feed_dedup_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deduplicate_events(parse_feed(load_table(spark, tables_dir, "event_feed")))
+    return deduplicate_events(parse_feed(spread(load_table(spark, tables_dir, "event_feed"))))
 
 
 # Reference SQL over event_feed, for tests: well-formedness from DuckDB's JSON functions.

@@ -1,0 +1,19 @@
+"""Partition-count guard for CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks (default: the
+    cluster's cores) when the scan yields fewer.
+
+    A Parquet file with one row group is read by a single task, so heavy per-row work
+    such as JSON parsing or tokenizing would run on one core. Large inputs already come
+    in many partitions and are returned unchanged, so this adds no shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -215,8 +215,9 @@ def incremental_ingest(
         data = spark.read.parquet(staged)
         checked = validate_suite(data, suite)
         # One row per check: small enough to keep, and it must outlive the staged files.
-        results = spark.createDataFrame(checked.collect(), checked.schema)
-        if results.where(~F.col("success")).count():
+        rows = checked.collect()
+        results = spark.createDataFrame(rows, checked.schema)
+        if not all(r["success"] for r in rows):
             return IngestRun(batch, low, bounds.high, bounds.rows, full, False, results)
 
     seen = Observation(f"ingest-{batch}")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoreline.operators.quality import Suite, validate_suite
 from shoreline.session import load_table, run_folder
@@ -32,8 +31,9 @@ def validated_write(df: DataFrame, suite: Suite, target: str, staging_path: str)
     staged = spark.read.parquet(staging_path)
     checked = validate_suite(staged, suite)
     # One row per check; kept apart from the staged files it was computed from.
-    results = spark.createDataFrame(checked.collect(), checked.schema)
-    if results.where(~F.col("success")).count():
+    rows = checked.collect()
+    results = spark.createDataFrame(rows, checked.schema)
+    if not all(r["success"] for r in rows):
         return ValidatedWrite(results, False)
     parquet_overwrite(staged, target)
     storage.delete_own(spark, staging_path)
