@@ -7,7 +7,7 @@ never lands whole on one executor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.functions.clicks import event_kind, referrer_kind, utc_date
@@ -43,14 +43,17 @@ def daily_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per UTC date and event type.
+def approx_distinct_users(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct users per UTC date and event type.
 
-    Each group keeps a fixed-size sketch (about 16 KB at 1% standard error) that is
-    built per task and merged, instead of shuffling every distinct user.
+    Each group keeps a DataSketches HLL sketch of 2^lg_config_k buckets (relative
+    standard error 1.04 / sqrt(2^k), 0.8% at the default; small groups are counted
+    exactly), built per task and merged after the shuffle instead of shuffling every
+    distinct user. The sketch is an object aggregate, so it avoids the wide row buffer
+    that the built-in HyperLogLog++ needs at this accuracy.
     """
     return events.groupBy(utc_date("timestamp").alias("event_date"), "event_type").agg(
-        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("estimated_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("estimated_users")
     )
 
 
@@ -68,7 +71,62 @@ def events_per_user(events: DataFrame) -> DataFrame:
     )
 
 
+def top_products_daily(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most purchased products of each UTC day, ties broken by product id.
+
+    Purchases are first counted per (day, product) with a partial aggregation; the rank
+    filter lets Spark keep only the top ``k`` rows per day inside each task before the
+    shuffle by day, so a day's full product list is never gathered in one task.
+    """
+    purchases = (
+        events.where(event_kind("event_type") == F.lit("purchase"))
+        .groupBy(utc_date("timestamp").alias("event_date"), "product_id")
+        .agg(F.count(F.lit(1)).alias("purchases"))
+    )
+    by_day = Window.partitionBy("event_date").orderBy(F.col("purchases").desc(), F.col("product_id"))
+    ranked = purchases.withColumn("rank", F.row_number().over(by_day))
+    return ranked.where(F.col("rank") <= F.lit(k)).select("event_date", "rank", "product_id", "purchases")
+
+
+def device_conversion(events: DataFrame) -> DataFrame:
+    """Per device family (trimmed, lower-cased): events, purchases, distinct purchasing
+    users and the purchase share."""
+    purchase = event_kind("event_type") == F.lit("purchase")
+    grouped = events.groupBy(F.lower(F.trim(F.col("device"))).alias("device")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(purchase).alias("purchases"),
+        F.count_distinct(F.when(purchase, F.col("user_id"))).alias("purchasing_users"),
+    )
+    return grouped.withColumn("purchase_share", F.col("purchases").cast("double") / F.col("events"))
+
+
 # Reference SQL over web_events, for tests.
+TOP_PRODUCTS_DAILY_SQL = """
+SELECT event_date, CAST(rank AS INTEGER) AS rank, product_id, purchases
+FROM (
+  SELECT event_date, product_id, purchases,
+         row_number() OVER (PARTITION BY event_date ORDER BY purchases DESC, product_id) AS rank
+  FROM (
+    SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, product_id, CAST(count(*) AS BIGINT) AS purchases
+    FROM web_events
+    WHERE lower(trim(event_type, ' ')) = 'purchase'
+    GROUP BY 1, 2
+  ) counted
+) ranked
+WHERE rank <= 10
+"""
+
+DEVICE_CONVERSION_SQL = """
+SELECT lower(trim(device, ' ')) AS device,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE lower(trim(event_type, ' ')) = 'purchase') AS BIGINT) AS purchases,
+       CAST(count(DISTINCT CASE WHEN lower(trim(event_type, ' ')) = 'purchase' THEN user_id END) AS BIGINT)
+         AS purchasing_users,
+       CAST(count(*) FILTER (WHERE lower(trim(event_type, ' ')) = 'purchase') AS DOUBLE) / count(*) AS purchase_share
+FROM web_events
+GROUP BY 1
+"""
+
 PRODUCT_FUNNEL_SQL = """
 SELECT product_id,
        CAST(count(*) AS BIGINT) AS events,
@@ -143,3 +201,11 @@ def event_mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def events_per_user_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events_per_user(load_table(spark, tables_dir, "web_events"))
+
+
+def top_products_daily_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_products_daily(load_table(spark, tables_dir, "web_events"))
+
+
+def device_conversion_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return device_conversion(load_table(spark, tables_dir, "web_events"))

@@ -101,6 +101,30 @@ class CommitLog:
         storage.write_text_atomically(self.spark, f"{self.path}/commit-{commit.batch:020d}.json", record)
 
 
+def read_mark(spark: SparkSession, state_path: str) -> int | None:
+    """The stored mark: the largest key of the last committed batch, or None."""
+    last = CommitLog(spark, state_path).last()
+    return None if last is None else last.mark
+
+
+def commit_mark(spark: SparkSession, state_path: str, mark: int | None, rows: int) -> Commit | None:
+    """Record a new batch with ``mark`` after its data is written; a NULL mark is not stored."""
+    if mark is None:
+        return None
+    log = CommitLog(spark, state_path)
+    last = log.last()
+    commit = Commit((0 if last is None else last.batch) + 1, int(mark), int(rows))
+    log.append(commit)
+    return commit
+
+
+def choose_load(source: DataFrame, key: str, mark: int | None) -> tuple[DataFrame, str]:
+    """No mark: every row, to overwrite the dataset. A mark: keys above it, to append."""
+    if mark is None:
+        return source, "overwrite"
+    return keys_after(source, key, mark), "append"
+
+
 @dataclass(frozen=True)
 class KeyBounds:
     rows: int

@@ -32,6 +32,19 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def from_rows(spark: SparkSession, rows, schema: T.StructType | str, repeat: int = 1) -> DataFrame:
+    """A table from local tuples with a declared schema; ``repeat`` copies every row that
+    many times on the executors (a generator per row, not a join), so a large sample
+    never has to exist on the driver."""
+    df = spark.createDataFrame(rows, schema)
+    if repeat == 1:
+        return df
+    if repeat < 1:
+        return df.where(F.lit(False))
+    columns = df.columns
+    return df.select(*columns, F.explode(F.sequence(F.lit(1), F.lit(repeat))).alias("_copy")).select(*columns)
+
+
 def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Replace the dataset at ``path``; an empty ``df`` still replaces it."""
     writer = df.write.mode("overwrite")

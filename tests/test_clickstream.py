@@ -13,7 +13,11 @@ from shoreline.operators.clickstream import (
     EVENTS_PER_USER_SQL,
     PRODUCT_FUNNEL_SQL,
     REFERRER_CONVERSION_SQL,
+    TOP_PRODUCTS_DAILY_SQL,
+    DEVICE_CONVERSION_SQL,
     approx_distinct_users,
+    device_conversion,
+    top_products_daily,
     daily_active_users,
     event_mix,
     events_per_user,
@@ -44,6 +48,8 @@ def events(spark, tables_dir):
         (event_mix, EVENT_MIX_SQL),
         (events_per_user, EVENTS_PER_USER_SQL),
         (sessionize, SESSIONIZE_CLICKS_SQL),
+        (top_products_daily, TOP_PRODUCTS_DAILY_SQL),
+        (device_conversion, DEVICE_CONVERSION_SQL),
     ],
 )
 def test_report_matches_reference_sql(events, duck, report, sql):
@@ -124,3 +130,15 @@ def test_word_count_splits_on_ascii_white_space_only(spark):
     df = spark.createDataFrame(texts, "text string")
     got = {r.word: r["count"] for r in word_count(df, "text").collect()}
     assert got == {"a": 1, "b": 1, "c": 1, "d": 1, "e": 1, "f": 1, "g": 1, "OK": 1, "ok": 2, "non breaking": 1}
+
+
+def test_top_products_keep_k_per_day_before_the_shuffle(events):
+    plan = top_products_daily(events)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    per_day = {}
+    for r in top_products_daily(events, k=3).collect():
+        per_day.setdefault(r.event_date, []).append((r.rank, r.purchases, r.product_id))
+    for rows in per_day.values():
+        rows.sort()
+        assert [r[0] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 3
+        assert all(a[1] >= b[1] for a, b in zip(rows, rows[1:]))

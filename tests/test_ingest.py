@@ -225,3 +225,27 @@ def test_shared_tables_land_whole(spark, tables_dir, scratch):
     incremental_ingest(shoppers, "id", f"{scratch}/landed", f"{scratch}/state")
     back = committed_read(spark, f"{scratch}/landed", f"{scratch}/state")
     assert back.exceptAll(shoppers).count() == 0 and shoppers.exceptAll(back).count() == 0
+
+
+def test_named_mark_helpers(spark, scratch):
+    from shoreline.plans.ingest import choose_load, commit_mark, read_mark
+
+    state = f"{scratch}/state"
+    assert read_mark(spark, state) is None
+    assert commit_mark(spark, state, None, 0) is None
+    assert commit_mark(spark, state, 5, 6) == Commit(1, 5, 6)
+    assert read_mark(spark, state) == 5
+    df, mode = choose_load(_source(spark, range(8)), "id", read_mark(spark, state))
+    assert mode == "append" and rows_of(df) == [(6, "n6"), (7, "n7")]
+    assert choose_load(_source(spark, range(2)), "id", None)[1] == "overwrite"
+
+
+def test_from_rows_repeats_rows_on_the_executors(spark):
+    from shoreline.sources.files import from_rows
+
+    # Made-up sample people, as in a storage round-trip check.
+    people = [(1, "An ", 30, "Hà Nội"), (2, "Binh", 41, None)]
+    df = from_rows(spark, people, "id bigint, name string, age bigint, city string", repeat=3)
+    assert df.count() == 6
+    assert sorted(set(tuple(r) for r in df.collect())) == people
+    assert from_rows(spark, people, "id bigint, name string, age bigint, city string", repeat=0).count() == 0
