@@ -5,17 +5,16 @@ small JSON record per committed batch, published by an atomic rename. A run
 
 1. reads the last commit ``(batch n, mark low)``; a mark that is not an integer stops
    the run here, before the source is touched;
-2. probes the source once for the count, non-NULL key count and largest key above
-   ``low`` (an aggregate the database or Parquet footers can answer), fixing the upper
-   key ``high`` so that rows arriving during the run wait for the next one;
-3. reads ``low < key <= high`` (pushed down to the source) and writes it as partition
-   ``ingest_batch=n+1`` alone, so a rerun after a crash replaces its own partition;
-4. appends ``(n+1, high, rows)`` to the log only after the write succeeded.
-
-Readers keep ``ingest_batch <=`` the last committed batch, so a batch written but not
-committed stays invisible. Updates and deletes at the source are not captured, and a
-row that commits late with a key below the mark is missed; one writer per dataset is
-assumed.
+2. reads the rows with ``key > low`` (pushed down to the source) once and writes them as
+   partition ``ingest_batch=n+1`` alone, measuring their count, NULL keys and largest
+   key during the write, so a rerun after a crash replaces its own partition;
+3. appends ``(n+1, largest key, rows)`` to the log only after the write succeeded.
+
+The first (full) load replaces the dataset, so it probes the source first and reads only
+up to the largest key the probe saw. Readers keep ``ingest_batch <=`` the last committed
+batch, so a batch written but not committed stays invisible. Updates and deletes at the
+source are not captured, and a row that commits late with a key below the mark is missed;
+one writer per dataset is assumed.
 """
 
 from __future__ import annotations
@@ -145,7 +144,10 @@ def key_bounds(df: DataFrame, key: str) -> KeyBounds:
 
 
 class PathSink:
-    """Landed dataset at a path, partitioned by ingest batch."""
+    """Landed dataset at a path, partitioned by ingest batch. A batch written without its
+    commit record stays invisible to committed readers."""
+
+    hides_uncommitted = True
 
     def __init__(self, path: str):
         self.path = path
@@ -169,6 +171,8 @@ class TableSink:
     table format's own commit; on plain Parquet tables a crash between the append and
     the commit record can repeat a batch."""
 
+    hides_uncommitted = False
+
     def __init__(self, table: str, namespace: str = "raw", fmt: str = "parquet", location: str | None = None):
         self.table, self.namespace, self.fmt, self.location = table, namespace, fmt, location
 
@@ -210,6 +214,12 @@ def incremental_ingest(
     keys. No new rows: write nothing and keep the mark. NULL keys are rejected. With a
     ``suite`` the batch is staged at ``staging_path`` and validated there first; any
     failing check publishes nothing and leaves the mark where it was.
+
+    A delta run into a path reads the source once: the row count, NULL keys and new mark
+    are measured while the batch is written, and the mark is the largest key written. A
+    full load, which replaces the dataset, and any load into a sink that cannot hide an
+    uncommitted batch first probe the source (count, NULL keys, largest key), so that an
+    empty or NULL-keyed source changes nothing, and then read up to that largest key.
     """
     spark = source.sparkSession
     sink = PathSink(sink) if isinstance(sink, str) else sink
@@ -218,14 +228,27 @@ def incremental_ingest(
     _check_key(source, key)
     low = None if last is None else last.mark
     full = last is None or low is None
-    probe = source if low is None else source.where((F.col(key) > F.lit(low)) | F.col(key).isNull())
-    bounds = key_bounds(probe, key)
-    if bounds.rows == 0:
-        return IngestRun(None, low, low, 0, full, False)
-    if bounds.keyed_rows < bounds.rows:
-        raise ValueError(f"{bounds.rows - bounds.keyed_rows} source rows have a NULL {key!r}")
     batch = (0 if last is None else last.batch) + 1
-    data = keys_after(source, key, low, bounds.high)
+    k = F.col(key)
+    if full or not sink.hides_uncommitted:
+        probe = source if full else source.where((k > F.lit(low)) | k.isNull())
+        bounds = key_bounds(probe, key)
+        if bounds.rows == 0:
+            return IngestRun(None, low, low, 0, full, False)
+        if bounds.keyed_rows < bounds.rows:
+            raise ValueError(f"{bounds.rows - bounds.keyed_rows} source rows have a NULL {key!r}")
+        data = keys_after(source, key, low, bounds.high)
+    else:
+        # NULL keys are read too, so that they are seen and the batch is refused.
+        data = source.where((k > F.lit(low)) | k.isNull())
+
+    def measured(df: DataFrame, name: str):
+        seen = Observation(name)
+        return df.observe(seen, F.count(F.lit(1)).alias("rows"), F.count(k).alias("keyed"), F.max(k).alias("high")), seen
+
+    def refuse_null_keys(metrics) -> None:
+        if metrics["keyed"] < metrics["rows"]:
+            raise ValueError(f"{metrics['rows'] - metrics['keyed']} source rows have a NULL {key!r}")
 
     results = None
     staged = None
@@ -235,22 +258,31 @@ def incremental_ingest(
         if staging_path is None:
             raise ValueError("a validated ingest needs a staging path")
         staged = f"{staging_path.rstrip('/')}/batch-{batch:020d}"
-        parquet_overwrite(data, staged)
+        observed, seen = measured(data, f"stage-{batch}")
+        parquet_overwrite(observed, staged)
+        metrics = seen.get
+        if metrics["rows"] == 0:
+            return IngestRun(None, low, low, 0, full, False)
+        refuse_null_keys(metrics)
         data = spark.read.parquet(staged)
         checked = validate_suite(data, suite)
         # One row per check: small enough to keep, and it must outlive the staged files.
         rows = checked.collect()
         results = spark.createDataFrame(rows, checked.schema)
         if not all(r["success"] for r in rows):
-            return IngestRun(batch, low, bounds.high, bounds.rows, full, False, results)
+            return IngestRun(batch, low, metrics["high"], metrics["rows"], full, False, results)
 
-    seen = Observation(f"ingest-{batch}")
-    sink.write(data.observe(seen, F.count(F.lit(1)).alias("rows")), batch, full)
-    written = int(seen.get["rows"])
-    log.append(Commit(batch, bounds.high, written))
+    observed, seen = measured(data, f"ingest-{batch}")
+    sink.write(observed, batch, full)
+    metrics = seen.get
+    if metrics["rows"] == 0:
+        return IngestRun(None, low, low, 0, full, False)
+    refuse_null_keys(metrics)
+    high = int(metrics["high"])
+    log.append(Commit(batch, high, int(metrics["rows"])))
     if staged is not None:
         storage.delete_own(spark, staged)
-    return IngestRun(batch, low, bounds.high, written, full, True, results)
+    return IngestRun(batch, low, high, int(metrics["rows"]), full, True, results)
 
 
 def committed_read(spark: SparkSession, sink: PathSink | TableSink | str, state_path: str) -> DataFrame:

@@ -128,19 +128,34 @@ def text_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Most file splits whose line offsets are broadcast to every task; about 130 bytes each.
+BROADCAST_SPLITS_LIMIT = 500_000
+
+
 def text_scan(spark: SparkSession, root: str) -> DataFrame:
     """``(path, line_number, line)`` for every line of the readable files below ``root``.
 
     Large files are read as several splits in parallel. A line's number is its place
-    within its split plus the lines of the file's earlier splits; those per-split counts
-    form a table of one row per split, so no file is ever gathered into a single task.
+    within its split plus the lines of the file's earlier splits. Those per-split counts
+    form a table of one row per split, which is checkpointed so that its size is known:
+    up to ``BROADCAST_SPLITS_LIMIT`` rows it is broadcast and the lines are never
+    shuffled; beyond that the join shuffles both sides on the split.
     """
+    from shoreline.session import ensure_checkpoint_dir
+
     lines = text_lines(spark, root)
     splits = lines.groupBy("path", "block_start").agg(
         F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("split_lines")
     )
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("lines_before", F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)))
+    splits = splits.select(
+        "path", "block_start", "first_pos",
+        F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
+    )
+    ensure_checkpoint_dir(spark)
+    splits = splits.checkpoint()
+    if splits.count() <= BROADCAST_SPLITS_LIMIT:
+        splits = F.broadcast(splits)
     return lines.join(splits, ["path", "block_start"]).select(
         "path",
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + F.lit(1)).alias("line_number"),

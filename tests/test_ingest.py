@@ -249,3 +249,15 @@ def test_from_rows_repeats_rows_on_the_executors(spark):
     assert df.count() == 6
     assert sorted(set(tuple(r) for r in df.collect())) == people
     assert from_rows(spark, people, "id bigint, name string, age bigint, city string", repeat=0).count() == 0
+
+
+def test_a_delta_with_null_keys_is_refused_and_stays_invisible(spark, scratch):
+    landed, state = f"{scratch}/landed", f"{scratch}/state"
+    incremental_ingest(_source(spark, range(3)), "id", landed, state)
+    with_nulls = _source(spark, range(6)).unionByName(spark.createDataFrame([(None, "x")], SCHEMA))
+    with pytest.raises(ValueError):
+        incremental_ingest(with_nulls, "id", landed, state)
+    assert CommitLog(spark, state).last() == Commit(1, 2, 3)
+    assert _landed(spark, scratch) == [(i, f"n{i}") for i in range(3)]
+    incremental_ingest(_source(spark, range(6)), "id", landed, state)
+    assert _landed(spark, scratch) == [(i, f"n{i}") for i in range(6)]
