@@ -43,6 +43,28 @@ def file_stream(
     return reader.load(folder)
 
 
+def kafka_feed_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """A message topic as a feed stream with ``feed_partition, feed_offset, msg_key,
+    payload, published_at``, the columns the feed jobs read. Needs Spark's Kafka
+    connector on the classpath; ``options`` pass through (for example
+    ``startingOffsets`` or ``minPartitions`` to split topic partitions across more tasks).
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+    )
+    for name, value in options.items():
+        reader = reader.option(name, value)
+    return reader.load().select(
+        F.col("partition").alias("feed_partition"),
+        F.col("offset").alias("feed_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("published_at"),
+    )
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)

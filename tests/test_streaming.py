@@ -132,3 +132,20 @@ def test_message_ingest_and_stream_dedup_after_restart(spark, tables_dir, scratc
     windows = spark.read.parquet(f"{scratch}/windows")
     timed = deduplicate_events(parsed).where(F.col("timestamp").isNotNull()).count()
     assert windows.agg(F.sum("events")).first()[0] == timed
+
+
+def test_stream_dedup_on_the_rocksdb_state_store(spark, tables_dir, scratch):
+    from shoreline.session import SESSION_DEFAULTS
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, SESSION_DEFAULTS[key])
+    try:
+        feed = load_table(spark, tables_dir, "event_feed")
+        _arrive(feed, f"{scratch}/in", 1)
+        stream = jobs.file_stream(spark, f"{scratch}/in/*", feed.schema)
+        jobs.stream_feed_dedup(stream, f"{scratch}/unique", f"{scratch}/ck").awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
+    unique = spark.read.parquet(f"{scratch}/unique")
+    assert unique.count() == unique.select("id").distinct().count() == deduplicate_events(parse_feed(feed)).count()
