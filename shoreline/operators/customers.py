@@ -94,21 +94,20 @@ def approx_income_quantiles(profiles: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def shopper_clusters(profiles: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 30) -> DataFrame:
-    """Assign each profile to one of ``k`` clusters learned from age and income.
+def _cluster_features(profiles: DataFrame) -> DataFrame:
+    return profiles.select(
+        "id", "age", "income", F.col("age").cast("double").alias("f_age"), F.col("income").cast("double").alias("f_income")
+    )
 
-    Features are standardised so that income does not drown age. The model is fitted on
-    plausible profiles (age 0-120, income above 0), then every row is scored; rows with a
-    NULL feature get a NULL cluster. Returns ``(id, age, income, cluster)``.
-    """
+
+def fit_shopper_clusters(profiles: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 30):
+    """Fit standardised k-means on age and income over plausible profiles (age 0-120,
+    income above 0). Returns the fitted pipeline: assembler, scaler, k-means."""
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    features = profiles.select(
-        "id", "age", "income", F.col("age").cast("double").alias("f_age"), F.col("income").cast("double").alias("f_income")
-    )
-    plausible = features.where(F.col("f_age").between(0, 120) & (F.col("f_income") > 0))
+    plausible = _cluster_features(profiles).where(F.col("f_age").between(0, 120) & (F.col("f_income") > 0))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["f_age", "f_income"], outputCol="raw", handleInvalid="skip"),
@@ -116,11 +115,22 @@ def shopper_clusters(profiles: DataFrame, k: int = 4, seed: int = 42, max_iter:
             KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
         ]
     )
-    model = pipeline.fit(plausible)
-    scored = model.transform(features.where(F.col("f_age").isNotNull() & F.col("f_income").isNotNull()))
-    unscored = features.where(F.col("f_age").isNull() | F.col("f_income").isNull()).withColumn(
-        "cluster", F.lit(None).cast("int")
-    )
+    return pipeline.fit(plausible)
+
+
+def shopper_clusters(profiles: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 30, model=None) -> DataFrame:
+    """Assign each profile to one of ``k`` clusters learned from age and income.
+
+    Features are standardised so that income does not drown age. The model is fitted on
+    plausible profiles, then every row is scored; rows with a NULL feature get a NULL
+    cluster. Returns ``(id, age, income, cluster)``. Fitting and scoring are Spark ML jobs
+    over the whole table (k-means|| initialisation, distributed Lloyd iterations).
+    """
+    fitted = model or fit_shopper_clusters(profiles, k, seed, max_iter)
+    features = _cluster_features(profiles)
+    complete = F.col("f_age").isNotNull() & F.col("f_income").isNotNull()
+    scored = fitted.transform(features.where(complete))
+    unscored = features.where(~complete).withColumn("cluster", F.lit(None).cast("int"))
     return scored.select("id", "age", "income", F.col("cluster").cast("int")).unionByName(
         unscored.select("id", "age", "income", "cluster")
     )

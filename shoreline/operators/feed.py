@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoreline.operators.partitioning import spread
 from shoreline.session import load_table
@@ -18,6 +19,12 @@ from shoreline.session import load_table
 # The click event's fields in order, with the JSON type each must have.
 EVENT_TEXT_FIELDS = ("user_id", "event_type", "page_url", "referrer", "device", "browser", "ip", "product_id")
 EVENT_COLUMNS = ("id", "timestamp", *EVENT_TEXT_FIELDS)
+
+# The declared schema of a parsed click event.
+EVENT_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("timestamp", T.TimestampType())]
+    + [T.StructField(name, T.StringType()) for name in EVENT_TEXT_FIELDS]
+)
 FEED_COLUMNS = ("feed_partition", "feed_offset", "published_at")
 
 # ISO-8601 date and time with a zone: Z or an hour offset.
@@ -79,7 +86,7 @@ def parse_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
         *FEED_COLUMNS,
         "payload",
         "well_formed",
-        *[F.when(ok, F.col(name)).alias(name) for name in EVENT_COLUMNS],
+        *[F.when(ok, F.col(f.name)).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields],
     )
 
 

@@ -117,13 +117,19 @@ def commit_mark(spark: SparkSession, state_path: str, mark: int | None, rows: in
     return commit
 
 
-def choose_load(source: DataFrame, key: str, mark: int | None) -> tuple[DataFrame, str]:
+def full_or_incremental(source: DataFrame, key: str, mark: int | None) -> tuple[DataFrame, str]:
     """No mark: every row, to overwrite the dataset. A mark: keys above it, to append."""
     if mark is None:
         return source, "overwrite"
     return keys_after(source, key, mark), "append"
 
 
+def skip_empty_delta(delta: DataFrame) -> bool:
+    """True when the delta has no row, so the run writes nothing and keeps the mark;
+    Spark stops at the first row it finds."""
+    return delta.isEmpty()
+
+
 @dataclass(frozen=True)
 class KeyBounds:
     rows: int

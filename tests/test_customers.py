@@ -130,12 +130,22 @@ def test_quantiles_lie_within_the_rank_bound(shoppers):
             assert any(abs(rank - target) <= slack for rank in ranks), (occupation, q, value)
 
 
-def test_clusters_cover_every_profile(shoppers):
-    clusters = shopper_clusters(shoppers, k=4)
+def test_clusters_are_the_nearest_centre_for_every_profile(shoppers):
+    import numpy as np
+
+    from shoreline.operators.customers import fit_shopper_clusters
+
+    model = fit_shopper_clusters(shoppers, k=4)
+    clusters = shopper_clusters(shoppers, model=model)
     assert clusters.count() == shoppers.count()
-    assigned = {r.cluster for r in clusters.select("cluster").distinct().collect()}
-    assert assigned <= {0, 1, 2, 3}
-    assert len(assigned) > 1
+    scaler, kmeans = model.stages[1], model.stages[2]
+    mean, std = np.array(scaler.mean.toArray()), np.array(scaler.std.toArray())
+    centres = np.array([c for c in kmeans.clusterCenters()])
+    rows = clusters.collect()
+    points = (np.array([[r.age, r.income] for r in rows], dtype=float) - mean) / std
+    nearest = np.argmin(((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert [r.cluster for r in rows] == nearest.tolist()
+    assert len(set(nearest.tolist())) > 1
 
 
 def test_analysis_publishes_and_the_dashboard_reads_back(spark, shoppers, duck, scratch):

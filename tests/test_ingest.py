@@ -228,16 +228,18 @@ def test_shared_tables_land_whole(spark, tables_dir, scratch):
 
 
 def test_named_mark_helpers(spark, scratch):
-    from shoreline.plans.ingest import choose_load, commit_mark, read_mark
+    from shoreline.plans.ingest import commit_mark, full_or_incremental, read_mark, skip_empty_delta
 
     state = f"{scratch}/state"
     assert read_mark(spark, state) is None
     assert commit_mark(spark, state, None, 0) is None
     assert commit_mark(spark, state, 5, 6) == Commit(1, 5, 6)
     assert read_mark(spark, state) == 5
-    df, mode = choose_load(_source(spark, range(8)), "id", read_mark(spark, state))
+    df, mode = full_or_incremental(_source(spark, range(8)), "id", read_mark(spark, state))
     assert mode == "append" and rows_of(df) == [(6, "n6"), (7, "n7")]
-    assert choose_load(_source(spark, range(2)), "id", None)[1] == "overwrite"
+    assert not skip_empty_delta(df)
+    assert skip_empty_delta(full_or_incremental(_source(spark, range(6)), "id", 5)[0])
+    assert full_or_incremental(_source(spark, range(2)), "id", None)[1] == "overwrite"
 
 
 def test_from_rows_repeats_rows_on_the_executors(spark):
