@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoreline.operators.partitioning import spread
 from shoreline.operators.quality import Suite, validate_suite
 from shoreline.session import load_table, run_folder
 from shoreline.sources import storage
@@ -25,9 +26,10 @@ class ValidatedWrite:
 
 def validated_write(df: DataFrame, suite: Suite, target: str, staging_path: str) -> ValidatedWrite:
     """Stage ``df``, run ``suite`` on the staged copy in one pass, and replace ``target``
-    with it only when every check passes."""
+    with it only when every check passes. A source read by fewer tasks than the cluster
+    has cores is spread before staging, so both writes run in parallel."""
     spark = df.sparkSession
-    parquet_overwrite(df, staging_path)
+    parquet_overwrite(spread(df), staging_path)
     staged = spark.read.parquet(staging_path)
     checked = validate_suite(staged, suite)
     # One row per check; kept apart from the staged files it was computed from.

@@ -186,14 +186,25 @@ _INVENTORY_SCHEMA = T.StructType(
 )
 
 
+# Hadoop connector schemes and the pyarrow file system that serves the same storage.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "gs": "gs", "abfss": "abfs"}
+
+
+def _arrow_uri(root: str) -> str:
+    """A URI pyarrow understands for a local path or a Hadoop-style storage URI."""
+    if "://" not in root:
+        if root.startswith("file:"):
+            return "file://" + root[len("file:"):]
+        return "file://" + root if root.startswith("/") else root
+    scheme, rest = root.split("://", 1)
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{rest}"
+
+
 def _arrow_fs(root: str):
     """pyarrow file system and path for a local path or a storage URI."""
     from pyarrow import fs as pafs
 
-    uri = root if "://" in root else ("file://" + root if root.startswith("/") else root)
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    return pafs.FileSystem.from_uri(uri)
+    return pafs.FileSystem.from_uri(_arrow_uri(root))
 
 
 def _listing_frame(rows):
@@ -241,9 +252,7 @@ def file_inventory(spark: SparkSession, root: str, fan_out: int | None = None) -
     if not frontier:
         return listed
 
-    uri = root if "://" in root else ("file://" + root if root.startswith("/") else root)
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
+    uri = _arrow_uri(root)
 
     # Runs on the executors; it imports only pyarrow and pandas, so the workers need
     # nothing else installed.

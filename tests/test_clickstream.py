@@ -62,7 +62,11 @@ def test_event_mix_counts_sum_to_rows(events):
     assert sum(r.events for r in event_mix(events).collect()) == events.count()
 
 
-def test_approx_distinct_users_within_five_percent(events):
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_approx_distinct_users_within_five_percent(spark, data_root, where):
+    import os
+
+    events = load_table(spark, os.path.join(data_root, where), "web_events")
     truth = {
         (r.event_date, r.event_type): r.n
         for r in events.groupBy(utc_date("timestamp").alias("event_date"), "event_type")

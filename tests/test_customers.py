@@ -113,7 +113,9 @@ def test_income_total_does_not_overflow(spark):
     assert got.total_income == 3 * 2_147_483_647
 
 
-def test_quantiles_lie_within_the_rank_bound(shoppers):
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_quantiles_lie_within_the_rank_bound(spark, data_root, where):
+    shoppers = load_table(spark, os.path.join(data_root, where), "shoppers")
     exact = {}
     for r in shoppers.select("occupation", "income").collect():
         exact.setdefault(r.occupation, []).append(r.income)

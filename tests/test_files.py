@@ -121,3 +121,12 @@ def test_parquet_round_trip_keeps_repeats_and_text(spark, tables_dir, scratch):
     assert rows_of(back) == rows_of(residents)
     again = parquet_round_trip(residents.limit(3), os.path.join(scratch, "residents"))
     assert again.count() == 3
+
+
+def test_storage_uris_map_to_arrow_file_systems():
+    from shoreline.sources.files import _arrow_uri
+
+    assert _arrow_uri("/data/x") == "file:///data/x"
+    assert _arrow_uri("file:/data/x") == "file:///data/x"
+    assert _arrow_uri("s3a://bucket/landing") == "s3://bucket/landing"
+    assert _arrow_uri("hdfs://namenode:8020/landing") == "hdfs://namenode:8020/landing"
