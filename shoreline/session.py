@@ -47,13 +47,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name storage that every executor reaches (HDFS, S3,
-    a network mount). Only when it is unset, as in a local test session, a private
-    folder is created and registered as the checkpoint directory.
+    a network mount); a cluster session without it is refused. Only a local session
+    without it, as in tests, gets a private folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to storage that every executor reaches")
         root = tempfile.mkdtemp(prefix="shoreline-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
