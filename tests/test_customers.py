@@ -24,11 +24,13 @@ from shoreline.operators.customers import (
 from shoreline.plans.analysis import (
     DASHBOARD_TABLES_SQL,
     SEGMENT_CSV_EXPORT_SQL,
+    SEGMENT_BY_AGE_BAND_SQL,
     SEGMENT_PREVIEW_SQL,
     AnalysisOutputs,
     customer_analysis,
     dashboard_tables,
     export_segment_csv,
+    segment_by_age_band,
     segment_preview,
 )
 from shoreline.session import load_table
@@ -202,3 +204,7 @@ def test_segment_plan_pushes_filters_and_has_no_python(shoppers):
         assert pushed_filter in pushed
     assert_no_python(segment)
     assert "ReadSchema: struct<age:int>" in plan_text(age_histogram(shoppers))
+
+
+def test_segment_by_age_band_matches_reference_sql(shoppers, duck):
+    assert_matches_sql(segment_by_age_band(shoppers), duck, SEGMENT_BY_AGE_BAND_SQL)
