@@ -130,6 +130,16 @@ def skip_empty_delta(delta: DataFrame) -> bool:
     return delta.isEmpty()
 
 
+def ingest_history(spark: SparkSession, state_path: str) -> DataFrame:
+    """The commit log as a table ``(batch, mark, rows)``, one row per committed batch,
+    read by Spark's JSON source (one small file per batch)."""
+    schema = "batch BIGINT, mark STRING, rows BIGINT"
+    if not any(_COMMIT_FILE.match(n) for n in storage.list_names(spark, state_path)):
+        return spark.createDataFrame([], "batch bigint, mark bigint, rows bigint")
+    log = spark.read.schema(schema).option("pathGlobFilter", "commit-*.json").json(state_path)
+    return log.select("batch", F.col("mark").cast("long").alias("mark"), "rows")
+
+
 @dataclass(frozen=True)
 class KeyBounds:
     rows: int

@@ -20,6 +20,24 @@ SESSION_DEFAULTS = {
 }
 
 
+def cluster_settings(total_cores: int, scan_split_mb: int = 256) -> dict[str, str]:
+    """Settings for large inputs on a cluster with ``total_cores`` executor cores.
+
+    Shuffles start with enough partitions for every core several times over and adaptive
+    execution coalesces them to about 256 MB each, so partitions fit in executor memory
+    whatever the data size; skewed join partitions are split; file scans read splits of
+    ``scan_split_mb`` so that a task's input stays bounded.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(total_cores * 3),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(total_cores * 6),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": f"{scan_split_mb}m",
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+
+
 def build_session(
     app_name: str = "shoreline",
     master: str | None = None,

@@ -263,3 +263,13 @@ def test_a_delta_with_null_keys_is_refused_and_stays_invisible(spark, scratch):
     assert _landed(spark, scratch) == [(i, f"n{i}") for i in range(3)]
     incremental_ingest(_source(spark, range(6)), "id", landed, state)
     assert _landed(spark, scratch) == [(i, f"n{i}") for i in range(6)]
+
+
+def test_ingest_history_lists_each_committed_batch(spark, scratch):
+    from shoreline.plans.ingest import ingest_history
+
+    landed, state = f"{scratch}/landed", f"{scratch}/state"
+    assert ingest_history(spark, state).count() == 0
+    for shown in (range(4), range(4), range(9)):
+        incremental_ingest(_source(spark, shown), "id", landed, state)
+    assert rows_of(ingest_history(spark, state)) == [(1, 3, 4), (2, 8, 5)]
