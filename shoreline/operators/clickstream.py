@@ -100,7 +100,53 @@ def device_conversion(events: DataFrame) -> DataFrame:
     return grouped.withColumn("purchase_share", F.col("purchases").cast("double") / F.col("events"))
 
 
+def late_events(events: DataFrame, key: str = "id", time_col: str = "timestamp", bucket_keys: int = 1 << 20) -> DataFrame:
+    """Per UTC day: rows, rows whose time is older than the previous row's in key order,
+    and how much older (largest and mean, in seconds).
+
+    "Previous in key order" needs no global sort: keys are cut into ranges of
+    ``bucket_keys`` consecutive values, each range is ordered on its own (at most
+    ``bucket_keys`` rows for a unique key), and the first row of a range takes the last
+    time of the nearest earlier range from a table of one row per range.
+    """
+    k = F.col(key)
+    bucketed = events.where(k.isNotNull() & F.col(time_col).isNotNull()).select(
+        k.alias("k"), F.col(time_col).alias("ts"), F.floor(k / F.lit(bucket_keys)).alias("bucket")
+    )
+    ends = bucketed.groupBy("bucket").agg(F.max_by("ts", "k").alias("last_ts"))
+    # One row per key range, so ordering this small table in a single task is cheap.
+    ends = ends.select("bucket", F.lag("last_ts").over(Window.orderBy("bucket")).alias("before_bucket"))
+    within = Window.partitionBy("bucket").orderBy("k")
+    previous = bucketed.withColumn("prev_ts", F.lag("ts").over(within)).join(ends, "bucket")
+    previous = previous.withColumn("prev_ts", F.coalesce("prev_ts", "before_bucket"))
+    lateness = (F.unix_micros(F.col("prev_ts")) - F.unix_micros(F.col("ts"))) / F.lit(1_000_000.0)
+    late = F.col("prev_ts").isNotNull() & (F.col("ts") < F.col("prev_ts"))
+    return previous.groupBy(utc_date("ts").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(late).alias("late_events"),
+        F.max(F.when(late, lateness)).alias("max_lateness_seconds"),
+        F.avg(F.when(late, lateness)).alias("mean_lateness_seconds"),
+    )
+
+
 # Reference SQL over web_events, for tests.
+LATE_EVENTS_SQL = """
+WITH ordered AS (
+  SELECT "timestamp" AS ts, lag("timestamp") OVER (ORDER BY id) AS prev_ts FROM web_events
+), flagged AS (
+  SELECT ts, prev_ts IS NOT NULL AND ts < prev_ts AS late,
+         (epoch_us(prev_ts) - epoch_us(ts)) / 1000000.0 AS lateness
+  FROM ordered
+)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_events,
+       max(CASE WHEN late THEN lateness END) AS max_lateness_seconds,
+       avg(CASE WHEN late THEN lateness END) AS mean_lateness_seconds
+FROM flagged
+GROUP BY 1
+"""
+
 TOP_PRODUCTS_DAILY_SQL = """
 SELECT event_date, CAST(rank AS INTEGER) AS rank, product_id, purchases
 FROM (
@@ -209,3 +255,7 @@ def top_products_daily_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 def device_conversion_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_conversion(load_table(spark, tables_dir, "web_events"))
+
+
+def late_events_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_events(load_table(spark, tables_dir, "web_events"))

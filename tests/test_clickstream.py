@@ -15,7 +15,9 @@ from shoreline.operators.clickstream import (
     REFERRER_CONVERSION_SQL,
     TOP_PRODUCTS_DAILY_SQL,
     DEVICE_CONVERSION_SQL,
+    LATE_EVENTS_SQL,
     approx_distinct_users,
+    late_events,
     device_conversion,
     top_products_daily,
     daily_active_users,
@@ -146,3 +148,8 @@ def test_top_products_keep_k_per_day_before_the_shuffle(events):
         rows.sort()
         assert [r[0] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 3
         assert all(a[1] >= b[1] for a, b in zip(rows, rows[1:]))
+
+
+@pytest.mark.parametrize("bucket_keys", [97, 1 << 20])
+def test_late_events_match_a_global_ordering(events, duck, bucket_keys):
+    assert_matches_sql(late_events(events, bucket_keys=bucket_keys), duck, LATE_EVENTS_SQL)
