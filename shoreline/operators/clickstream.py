@@ -119,13 +119,21 @@ def late_events(events: DataFrame, key: str = "id", time_col: str = "timestamp",
     within = Window.partitionBy("bucket").orderBy("k")
     previous = bucketed.withColumn("prev_ts", F.lag("ts").over(within)).join(ends, "bucket")
     previous = previous.withColumn("prev_ts", F.coalesce("prev_ts", "before_bucket"))
-    lateness = (F.unix_micros(F.col("prev_ts")) - F.unix_micros(F.col("ts"))) / F.lit(1_000_000.0)
+    # Lateness is summed in whole microseconds, so the mean does not depend on the order
+    # in which tasks add it up.
+    lateness_us = F.unix_micros(F.col("prev_ts")) - F.unix_micros(F.col("ts"))
     late = F.col("prev_ts").isNotNull() & (F.col("ts") < F.col("prev_ts"))
-    return previous.groupBy(utc_date("ts").alias("event_date")).agg(
+    daily = previous.groupBy(utc_date("ts").alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(late).alias("late_events"),
-        F.max(F.when(late, lateness)).alias("max_lateness_seconds"),
-        F.avg(F.when(late, lateness)).alias("mean_lateness_seconds"),
+        F.max(F.when(late, lateness_us)).alias("max_us"),
+        F.sum(F.when(late, lateness_us)).alias("sum_us"),
+    )
+    return daily.select(
+        "event_date", "events", "late_events",
+        (F.col("max_us") / F.lit(1_000_000.0)).alias("max_lateness_seconds"),
+        (F.try_divide(F.col("sum_us").cast("double"), F.col("late_events")) / F.lit(1_000_000.0))
+        .alias("mean_lateness_seconds"),
     )
 
 
@@ -134,17 +142,21 @@ LATE_EVENTS_SQL = """
 WITH ordered AS (
   SELECT "timestamp" AS ts, lag("timestamp") OVER (ORDER BY id) AS prev_ts FROM web_events
 ), flagged AS (
-  SELECT ts, prev_ts IS NOT NULL AND ts < prev_ts AS late,
-         (epoch_us(prev_ts) - epoch_us(ts)) / 1000000.0 AS lateness
+  SELECT ts, prev_ts IS NOT NULL AND ts < prev_ts AS late, epoch_us(prev_ts) - epoch_us(ts) AS lateness_us
   FROM ordered
+), daily AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date,
+         CAST(count(*) AS BIGINT) AS events,
+         CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_events,
+         max(CASE WHEN late THEN lateness_us END) AS max_us,
+         sum(CASE WHEN late THEN lateness_us END) AS sum_us
+  FROM flagged
+  GROUP BY 1
 )
-SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date,
-       CAST(count(*) AS BIGINT) AS events,
-       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_events,
-       max(CASE WHEN late THEN lateness END) AS max_lateness_seconds,
-       avg(CASE WHEN late THEN lateness END) AS mean_lateness_seconds
-FROM flagged
-GROUP BY 1
+SELECT event_date, events, late_events,
+       CAST(max_us AS DOUBLE) / 1000000.0 AS max_lateness_seconds,
+       CAST(sum_us AS DOUBLE) / late_events / 1000000.0 AS mean_lateness_seconds
+FROM daily
 """
 
 TOP_PRODUCTS_DAILY_SQL = """

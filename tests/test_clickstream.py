@@ -153,3 +153,13 @@ def test_top_products_keep_k_per_day_before_the_shuffle(events):
 @pytest.mark.parametrize("bucket_keys", [97, 1 << 20])
 def test_late_events_match_a_global_ordering(events, duck, bucket_keys):
     assert_matches_sql(late_events(events, bucket_keys=bucket_keys), duck, LATE_EVENTS_SQL)
+
+
+def test_late_events_on_a_day_without_late_rows(spark):
+    utc = datetime.timezone.utc
+    rows = [(1, datetime.datetime(2026, 3, 2, 1, tzinfo=utc)), (2, datetime.datetime(2026, 3, 2, 2, tzinfo=utc)),
+            (3, datetime.datetime(2026, 3, 3, 0, tzinfo=utc)), (4, datetime.datetime(2026, 3, 2, 23, tzinfo=utc))]
+    df = spark.createDataFrame(rows, "id bigint, timestamp timestamp")
+    got = {r.event_date: (r.events, r.late_events, r.max_lateness_seconds, r.mean_lateness_seconds)
+           for r in late_events(df, bucket_keys=2).collect()}
+    assert got == {datetime.date(2026, 3, 2): (3, 1, 3600.0, 3600.0), datetime.date(2026, 3, 3): (1, 0, None, None)}
