@@ -102,20 +102,27 @@ def _cluster_features(profiles: DataFrame) -> DataFrame:
 
 def fit_shopper_clusters(profiles: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 30):
     """Fit standardised k-means on age and income over plausible profiles (age 0-120,
-    income above 0). Returns the fitted pipeline: assembler, scaler, k-means."""
-    from pyspark.ml import Pipeline
+    income above 0). Returns the fitted pipeline: assembler, scaler, k-means.
+
+    k-means passes over its input once per iteration, so the two-number feature vectors
+    are persisted (memory, then disk) for the fit instead of re-reading the profiles each
+    time, and released afterwards.
+    """
+    from pyspark import StorageLevel
+    from pyspark.ml import PipelineModel
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     plausible = _cluster_features(profiles).where(F.col("f_age").between(0, 120) & (F.col("f_income") > 0))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["f_age", "f_income"], outputCol="raw", handleInvalid="skip"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
-        ]
-    )
-    return pipeline.fit(plausible)
+    assembler = VectorAssembler(inputCols=["f_age", "f_income"], outputCol="raw", handleInvalid="skip")
+    assembled = assembler.transform(plausible).select("raw")
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
+    features = scaler.transform(assembled).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)
+    finally:
+        features.unpersist()
+    return PipelineModel(stages=[assembler, scaler, kmeans])
 
 
 def shopper_clusters(profiles: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 30, model=None) -> DataFrame:
