@@ -22,14 +22,19 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _connection(args):
+    from shoreline.sources.jdbc import JdbcConnection
+
+    password = os.environ.get(args.password_env) if args.password_env else None
+    return JdbcConnection(args.jdbc_url, user=args.user, password=password, driver=args.driver)
+
+
 def _source(spark: SparkSession, args) -> DataFrame:
     if args.parquet:
         return spark.read.parquet(args.parquet)
-    from shoreline.sources.jdbc import JdbcConnection, jdbc_scan
+    from shoreline.sources.jdbc import jdbc_scan
 
-    password = os.environ.get(args.password_env) if args.password_env else None
-    conn = JdbcConnection(args.jdbc_url, user=args.user, password=password, driver=args.driver)
-    return jdbc_scan(spark, conn, args.table, split_on=args.split_on, num_partitions=args.partitions)
+    return jdbc_scan(spark, _connection(args), args.table, split_on=args.split_on, num_partitions=args.partitions)
 
 
 def _add_source(parser: argparse.ArgumentParser) -> None:
@@ -100,10 +105,15 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
             snapshot_ingest(source, args.target)
         return {"job": "snapshot", "target": args.target}
     if args.job == "incremental":
-        from shoreline.plans.ingest import incremental_ingest
+        from shoreline.plans.ingest import incremental_ingest, incremental_ingest_jdbc
 
-        result = incremental_ingest(_source(spark, args), args.key, args.target, args.state,
-                                    suite=_suite(spark, args.suites, args.suite), staging_path=args.staging)
+        suite = _suite(spark, args.suites, args.suite)
+        if args.jdbc_url:
+            result = incremental_ingest_jdbc(spark, _connection(args), args.table, args.key, args.target, args.state,
+                                             num_partitions=args.partitions, suite=suite, staging_path=args.staging)
+        else:
+            result = incremental_ingest(_source(spark, args), args.key, args.target, args.state,
+                                        suite=suite, staging_path=args.staging)
         return {"job": "incremental", "batch": result.batch, "rows": result.rows, "mark": result.high,
                 "published": result.published}
     if args.job == "analysis":

@@ -301,6 +301,33 @@ def incremental_ingest(
     return IngestRun(batch, low, high, int(metrics["rows"]), full, True, results)
 
 
+def incremental_ingest_jdbc(
+    spark: SparkSession,
+    conn,
+    table: str,
+    key: str,
+    sink: PathSink | TableSink | str,
+    state_path: str,
+    num_partitions: int | None = None,
+    suite=None,
+    staging_path: str | None = None,
+) -> IngestRun:
+    """Incremental ingest of a database table with a parallel read of the delta only.
+
+    The mark is read first, so the readers split the key range above it (bounds from one
+    aggregate query in the database) rather than the whole table's range, where every
+    new row would fall into the last reader.
+    """
+    from shoreline.sources.jdbc import jdbc_delta_scan, jdbc_scan
+
+    mark = read_mark(spark, state_path)
+    if mark is None:
+        source = jdbc_scan(spark, conn, table, split_on=key, num_partitions=num_partitions)
+    else:
+        source = jdbc_delta_scan(spark, conn, table, key, mark, num_partitions=num_partitions)
+    return incremental_ingest(source, key, sink, state_path, suite=suite, staging_path=staging_path)
+
+
 def committed_read(spark: SparkSession, sink: PathSink | TableSink | str, state_path: str) -> DataFrame:
     """The landed data as readers should see it: committed batches only, without the
     batch column. Partition pruning keeps uncommitted batches out of the scan."""
