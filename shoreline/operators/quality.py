@@ -131,12 +131,24 @@ def _literal_bound(value, dtype: T.DataType) -> Column:
     return F.lit(float(value)).cast("double")
 
 
+def _comparable(value: Column, dtype: T.DataType) -> tuple[Column, T.DataType]:
+    """Timestamps compare as seconds since the epoch and dates as days since it, so that
+    numeric bounds apply to them too."""
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(value.cast("timestamp")) / F.lit(1_000_000.0), T.DoubleType()
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(value).cast("long"), T.LongType()
+    return value, dtype
+
+
 def _unexpected(c: Check, dtype: T.DataType) -> Column:
     value = F.col(c.column)
     if c.check == NOT_NULL:
         return value.isNull()
+    floating = isinstance(dtype, (T.FloatType, T.DoubleType))
+    value, dtype = _comparable(value, dtype)
     bad = F.lit(False)
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+    if floating:
         bad = bad | F.isnan(value)
     if c.min_value is not None:
         bad = bad | (value < _literal_bound(c.min_value, dtype))

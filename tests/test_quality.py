@@ -163,3 +163,16 @@ def test_validations_with_batches_and_without_mix(spark, trips, taxi):
     verdict = run_checkpoint(spark, both).first()
     vendors = trips.select("vendor_id").distinct().count()
     assert verdict.checks == len(taxi.checks) * (vendors + 1)
+
+
+def test_numeric_bounds_on_time_columns(spark):
+    import datetime
+
+    utc = datetime.timezone.utc
+    rows = [(datetime.datetime(1970, 1, 1, 0, 0, 10, tzinfo=utc), datetime.date(1970, 1, 3)),
+            (datetime.datetime(1970, 1, 1, 0, 1, tzinfo=utc), datetime.date(1970, 1, 1)),
+            (None, None)]
+    df = spark.createDataFrame(rows, "ts timestamp, d date")
+    got = {r.column: (r.missing_count, r.unexpected_count)
+           for r in validate(df, [expect_between("ts", 0, 30), expect_between("d", 1, None)]).collect()}
+    assert got == {"ts": (1, 1), "d": (1, 1)}
