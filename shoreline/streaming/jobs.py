@@ -206,9 +206,21 @@ def windowed_counts(
     width: str = "5 minutes",
     available_now: bool = True,
     interval: str | None = None,
+    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep per-window counts current; late rows still count in their own window."""
-    return _complete_result(windowed_counts_of(stream, time_col, key, width), target, checkpoint, available_now, interval)
+    """Keep per-window counts current.
+
+    Without ``allowed_lateness`` every row counts in its own window however late it
+    arrives, and ``target`` always holds the whole current result. With it (for example
+    "2 days") the job keeps a watermark: a window is appended to ``target`` once, when the
+    watermark passes its end, its state is dropped, and rows later than that are not
+    counted, which bounds the state of a stream that runs for years.
+    """
+    if allowed_lateness is None:
+        return _complete_result(windowed_counts_of(stream, time_col, key, width), target, checkpoint,
+                                available_now, interval)
+    bounded = windowed_counts_of(stream.withWatermark(time_col, allowed_lateness), time_col, key, width)
+    return land_stream(bounded, target, checkpoint, available_now, interval)
 
 
 def feed_event_windows(

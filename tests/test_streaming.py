@@ -149,3 +149,26 @@ def test_stream_dedup_on_the_rocksdb_state_store(spark, tables_dir, scratch):
         spark.conf.set(key, previous)
     unique = spark.read.parquet(f"{scratch}/unique")
     assert unique.count() == unique.select("id").distinct().count() == deduplicate_events(parse_feed(feed)).count()
+
+
+def test_windowed_counts_with_a_watermark_close_windows_once(spark, scratch):
+    def at(h, m):
+        return datetime.datetime(2026, 3, 2, h, m, tzinfo=UTC)
+
+    schema = "id bigint, timestamp timestamp, event_type string"
+    arrivals, target, ck = f"{scratch}/in", f"{scratch}/counts", f"{scratch}/ck"
+
+    def start():
+        stream = jobs.file_stream(spark, f"{arrivals}/*", schema, max_files_per_trigger=1)
+        return jobs.windowed_counts(stream, "timestamp", "event_type", target, ck, allowed_lateness="10 minutes")
+
+    _arrive(spark.createDataFrame([(1, at(10, 0), "view"), (2, at(10, 1), "view")], schema), arrivals, 1)
+    start().awaitTermination()
+    _arrive(spark.createDataFrame([(3, at(11, 0), "view")], schema), arrivals, 2)
+    start().awaitTermination()
+    # Made-up late row: older than the watermark once the 11:00 row has been seen.
+    _arrive(spark.createDataFrame([(4, at(10, 2), "view"), (5, at(12, 0), "view")], schema), arrivals, 3)
+    start().awaitTermination()
+    got = sorted((r.window_start, r.events) for r in spark.read.parquet(target).collect())
+    assert got[0] == (datetime.datetime(2026, 3, 2, 10, 0), 2)
+    assert all(count == 1 for _, count in got[1:])
