@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoreline.operators.customers import customer_segment
+from shoreline.sources import storage
 from shoreline.operators.feed import EVENT_COLUMNS, FEED_COLUMNS, parse_feed
 
 # Partition values of the landed topic records.
@@ -181,6 +182,68 @@ def _complete_result(result: DataFrame, target: str, checkpoint: str, available_
     return _trigger(writer, available_now, interval).start()
 
 
+def _upserted_by_day(
+    result: DataFrame,
+    time_key: str,
+    keys: Sequence[str],
+    target: str,
+    checkpoint: str,
+    available_now: bool,
+    interval: str | None,
+) -> StreamingQuery:
+    """Run an aggregate in update mode and merge each micro-batch's changed rows into
+    ``target``, partitioned by the UTC day of ``time_key``: only the days a batch touched
+    are read back (partition pruning) and rewritten, so the cost of a batch follows its own
+    data rather than the whole history. A re-run batch emits the same rows and rewrites the
+    same days."""
+    from shoreline.functions.clicks import utc_date
+    from shoreline.session import run_folder
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # The changed rows feed several actions below; keep them instead of re-running the
+        # micro-batch for each (they are one row per changed window and key).
+        changed = batch.withColumn("day", utc_date(time_key)).persist()
+        try:
+            _merge(spark, changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    def _write_days(df: DataFrame) -> None:
+        # A day holds at most (windows per day) x (keys) rows, so one file per day.
+        (
+            df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day").parquet(target)
+        )
+
+    def _merge(spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
+        if not storage.exists(spark, target):
+            _write_days(changed)
+            return
+        days = [r[0] for r in changed.select("day").distinct().collect()]
+        if not days:
+            return
+        earlier = spark.read.parquet(target).where(F.col("day").isin(days))
+        same = [earlier[k].eqNullSafe(changed[k]) for k in (time_key, *keys)]
+        condition = same[0]
+        for c in same[1:]:
+            condition = condition & c
+        merged = earlier.join(changed, condition, "left_anti").unionByName(changed)
+        # The merged days are staged first: Spark does not overwrite files it is reading.
+        staged = f"{run_folder(spark, 'window-batch')}/batch-{batch_id}"
+        merged.write.mode("overwrite").parquet(staged)
+        _write_days(spark.read.parquet(staged))
+        storage.delete_own(spark, staged)
+
+    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_window_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The current window counts kept by ``windowed_counts`` or ``feed_event_windows``."""
+    return spark.read.parquet(target).drop("day")
+
+
 def running_totals(
     stream: DataFrame, key: str, target: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
@@ -211,14 +274,15 @@ def windowed_counts(
     """Keep per-window counts current.
 
     Without ``allowed_lateness`` every row counts in its own window however late it
-    arrives, and ``target`` always holds the whole current result. With it (for example
+    arrives; ``target`` (read it with ``read_window_counts``) always holds the whole
+    current result, and each micro-batch rewrites only the days it changed. With it (for example
     "2 days") the job keeps a watermark: a window is appended to ``target`` once, when the
     watermark passes its end, its state is dropped, and rows later than that are not
     counted, which bounds the state of a stream that runs for years.
     """
     if allowed_lateness is None:
-        return _complete_result(windowed_counts_of(stream, time_col, key, width), target, checkpoint,
-                                available_now, interval)
+        return _upserted_by_day(windowed_counts_of(stream, time_col, key, width), "window_start", [key], target,
+                                checkpoint, available_now, interval)
     bounded = windowed_counts_of(stream.withWatermark(time_col, allowed_lateness), time_col, key, width)
     return land_stream(bounded, target, checkpoint, available_now, interval)
 
@@ -237,5 +301,5 @@ def feed_event_windows(
         F.col("well_formed") & F.col("id").isNotNull() & F.col("timestamp").isNotNull()
     )
     unique = events.dropDuplicates(["id"])
-    return _complete_result(windowed_counts_of(unique, "timestamp", "event_type", width), target, checkpoint,
-                            available_now, interval)
+    return _upserted_by_day(windowed_counts_of(unique, "timestamp", "event_type", width), "window_start",
+                            ["event_type"], target, checkpoint, available_now, interval)

@@ -32,7 +32,7 @@ def windowed_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     base = run_folder(spark, "windowed_event_counts")
     stream = table_stream(spark, tables_dir, "web_events")
     _finish(jobs.windowed_counts(stream, "timestamp", "event_type", f"{base}/counts", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/counts")
+    return jobs.read_window_counts(spark, f"{base}/counts")
 
 
 def message_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def feed_event_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_folder(spark, "feed_event_windows")
     _finish(jobs.feed_event_windows(table_stream(spark, tables_dir, "event_feed"), f"{base}/counts",
                                     f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/counts")
+    return jobs.read_window_counts(spark, f"{base}/counts")
 
 
 # Reference SQL over web_events, for tests.

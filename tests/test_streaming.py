@@ -89,7 +89,7 @@ def test_windowed_counts_keep_late_rows(spark, scratch):
     _arrive(spark.createDataFrame([(4, at(10, 1) - datetime.timedelta(days=3), "view"), (5, at(10, 2), "view")],
                                   schema), arrivals, 2)
     start().awaitTermination()
-    got = sorted((r.window_start, r.event_type, r.events) for r in spark.read.parquet(target).collect())
+    got = sorted((r.window_start, r.event_type, r.events) for r in jobs.read_window_counts(spark, target).collect())
     assert got == [
         (datetime.datetime(2026, 2, 27, 10, 0), "view", 1),
         (datetime.datetime(2026, 3, 2, 10, 0), "view", 3),
@@ -101,7 +101,7 @@ def test_windowed_counts_over_the_table_match_reference_sql(spark, tables_dir, d
     query = jobs.windowed_counts(table_stream(spark, tables_dir, "web_events"), "timestamp", "event_type",
                                  f"{scratch}/counts", f"{scratch}/ck")
     query.awaitTermination()
-    assert_matches_sql(spark.read.parquet(f"{scratch}/counts"), duck, WINDOWED_EVENT_COUNTS_SQL)
+    assert_matches_sql(jobs.read_window_counts(spark, f"{scratch}/counts"), duck, WINDOWED_EVENT_COUNTS_SQL)
 
 
 def test_message_ingest_and_stream_dedup_after_restart(spark, tables_dir, scratch):
@@ -129,7 +129,7 @@ def test_message_ingest_and_stream_dedup_after_restart(spark, tables_dir, scratc
     assert quarantine.count() == parsed.where("NOT well_formed").count()
     unique = spark.read.parquet(f"{scratch}/unique")
     assert unique.count() == unique.select("id").distinct().count() == deduplicate_events(parsed).count()
-    windows = spark.read.parquet(f"{scratch}/windows")
+    windows = jobs.read_window_counts(spark, f"{scratch}/windows")
     timed = deduplicate_events(parsed).where(F.col("timestamp").isNotNull()).count()
     assert windows.agg(F.sum("events")).first()[0] == timed
 
