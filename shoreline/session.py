@@ -34,7 +34,6 @@ def cluster_settings(total_cores: int, scan_split_mb: int = 256) -> dict[str, st
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.maxPartitionBytes": f"{scan_split_mb}m",
-        "spark.sql.parquet.aggregatePushdown": "true",
     }
 
 
@@ -74,9 +73,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to storage that every executor reaches")
-        root = tempfile.mkdtemp(prefix="shoreline-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoreline-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
