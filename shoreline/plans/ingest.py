@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -259,7 +260,7 @@ def incremental_ingest(
         data = source.where((k > F.lit(low)) | k.isNull())
 
     def measured(df: DataFrame, name: str):
-        seen = Observation(name)
+        seen = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
         return df.observe(seen, F.count(F.lit(1)).alias("rows"), F.count(k).alias("keyed"), F.max(k).alias("high")), seen
 
     def refuse_null_keys(metrics) -> None:
