@@ -132,28 +132,31 @@ def text_lines(spark: SparkSession, root: str) -> DataFrame:
 BROADCAST_SPLITS_LIMIT = 500_000
 
 
-def text_scan(spark: SparkSession, root: str) -> DataFrame:
+def text_scan(spark: SparkSession, root: str, work_path: str | None = None) -> DataFrame:
     """``(path, line_number, line)`` for every line of the readable files below ``root``.
 
-    Large files are read as several splits in parallel. A line's number is its place
-    within its split plus the lines of the file's earlier splits. Those per-split counts
-    form a table of one row per split, which is checkpointed so that its size is known:
-    up to ``BROADCAST_SPLITS_LIMIT`` rows it is broadcast and the lines are never
-    shuffled; beyond that the join shuffles both sides on the split.
+    Large files are read as several splits in parallel. The lines are read once and
+    written with their split and position to ``work_path`` (a new folder under the shared
+    root by default): Spark sizes file splits by the cluster's current core count, so a
+    second read could split the files differently. A line's number is its place within
+    its split plus the lines of the file's earlier splits; those per-split counts form a
+    small table of one row per split, broadcast up to ``BROADCAST_SPLITS_LIMIT`` rows and
+    shuffle-joined beyond that. No file is ever gathered into a single task.
     """
-    from shoreline.session import ensure_checkpoint_dir
+    from shoreline.session import run_folder
 
-    lines = text_lines(spark, root)
+    base = (work_path or run_folder(spark, "text_scan")).rstrip("/")
+    text_lines(spark, root).write.mode("overwrite").parquet(f"{base}/positions")
+    lines = spark.read.parquet(f"{base}/positions")
     splits = lines.groupBy("path", "block_start").agg(
         F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("split_lines")
     )
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select(
+    splits.select(
         "path", "block_start", "first_pos",
         F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
-    )
-    ensure_checkpoint_dir(spark)
-    splits = splits.checkpoint()
+    ).write.mode("overwrite").parquet(f"{base}/splits")
+    splits = spark.read.parquet(f"{base}/splits")
     if splits.count() <= BROADCAST_SPLITS_LIMIT:
         splits = F.broadcast(splits)
     return lines.join(splits, ["path", "block_start"]).select(
