@@ -319,13 +319,16 @@ def incremental_ingest_jdbc(
     aggregate query in the database) rather than the whole table's range, where every
     new row would fall into the last reader.
     """
-    from shoreline.sources.jdbc import jdbc_delta_scan, jdbc_scan
+    from shoreline.sources.jdbc import jdbc_scan, key_range
 
     mark = read_mark(spark, state_path)
     if mark is None:
         source = jdbc_scan(spark, conn, table, split_on=key, num_partitions=num_partitions)
     else:
-        source = jdbc_delta_scan(spark, conn, table, key, mark, num_partitions=num_partitions)
+        # The key filter itself (above the mark, or NULL so that NULL keys are refused) is
+        # added by the ingest and pushed into the database's WHERE clause.
+        _, low, high = key_range(spark, conn, table, key, after=mark)
+        source = jdbc_scan(spark, conn, table, split_on=key, num_partitions=num_partitions, bounds=(low, high))
     return incremental_ingest(source, key, sink, state_path, suite=suite, staging_path=staging_path)
 
 
