@@ -6,6 +6,7 @@ Jobs:
   snapshot      copy a database table (or a Parquet dataset) to Parquet, replacing the copy
   incremental   land new rows above the stored mark, optionally validating each batch
   analysis      publish the customer segment and the age histogram from landed profiles
+  refresh       incremental ingest of profiles, then the analysis over everything committed
   validate      run a saved suite over a dataset and append the results to a results table
 
 Database passwords are read from the environment variable named by --password-env and
@@ -82,6 +83,13 @@ def build_parser() -> argparse.ArgumentParser:
     ana.add_argument("--state", help="commit log of the landed profiles: read committed batches only")
     ana.add_argument("--output-base", required=True)
 
+    ref = jobs.add_parser("refresh", help="ingest new profiles, then publish the analysis")
+    _add_source(ref)
+    ref.add_argument("--key", required=True)
+    ref.add_argument("--target", required=True)
+    ref.add_argument("--state", required=True)
+    ref.add_argument("--output-base", required=True)
+
     val = jobs.add_parser("validate", help="run a saved suite and record its results")
     val.add_argument("--input", required=True)
     val.add_argument("--suites", required=True)
@@ -116,6 +124,18 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
                                         suite=suite, staging_path=args.staging)
         return {"job": "incremental", "batch": result.batch, "rows": result.rows, "mark": result.high,
                 "published": result.published}
+    if args.job == "refresh":
+        from shoreline.plans.analysis import AnalysisOutputs, customer_analysis
+        from shoreline.plans.ingest import committed_read, incremental_ingest, incremental_ingest_jdbc
+
+        if args.jdbc_url:
+            result = incremental_ingest_jdbc(spark, _connection(args), args.table, args.key, args.target, args.state,
+                                             num_partitions=args.partitions)
+        else:
+            result = incremental_ingest(_source(spark, args), args.key, args.target, args.state)
+        rows = customer_analysis(committed_read(spark, args.target, args.state),
+                                 AnalysisOutputs.under(args.output_base))
+        return {"job": "refresh", "batch": result.batch, "rows": result.rows, "segment_rows": rows}
     if args.job == "analysis":
         from shoreline.plans.analysis import AnalysisOutputs, customer_analysis
         from shoreline.plans.ingest import committed_read

@@ -33,3 +33,15 @@ def test_snapshot_by_date(spark, tables_dir, scratch):
     run(spark, ["snapshot", "--parquet", events, "--target", f"{scratch}/events", "--partition-by-date", "timestamp"])
     assert spark.read.parquet(f"{scratch}/events").count() == spark.read.parquet(events).count()
     assert any(name.startswith("event_date=") for name in os.listdir(f"{scratch}/events"))
+
+
+def test_refresh_ingests_then_publishes_over_everything_committed(spark, tables_dir, scratch):
+    shoppers = os.path.join(tables_dir, "shoppers.parquet")
+    args = ["refresh", "--parquet", shoppers, "--key", "id", "--target", f"{scratch}/landed",
+            "--state", f"{scratch}/state", "--output-base", f"{scratch}/out"]
+    first = run(spark, args)
+    again = run(spark, args)
+    assert first["rows"] > 0 and again["rows"] == 0
+    assert first["segment_rows"] == again["segment_rows"] == spark.read.parquet(f"{scratch}/out/segment").count()
+    hist = spark.read.parquet(f"{scratch}/out/age_histogram")
+    assert sum(r.customer_count for r in hist.collect()) == spark.read.parquet(shoppers).count()
