@@ -78,6 +78,15 @@ def csv_export(df: DataFrame, path: str, order_by: Sequence[str | Column] | None
 _CSV_NULL_MARKER = "\ue000"
 
 
+def csv_export_small(df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None) -> None:
+    """``csv_export`` for results of a few rows: the one writer task also sorts, which
+    skips the sampling pass a distributed sort needs."""
+    out = df.coalesce(1)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
 def csv_read_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a CSV export back with every column as text; NULL and empty text stay apart."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
