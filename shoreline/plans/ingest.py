@@ -1,7 +1,8 @@
 """Snapshot and incremental ingest that land every source row exactly once.
 
 Incremental state is an append-only commit log beside (never inside) the dataset: one
-small JSON record per committed batch, published by an atomic rename. A run
+small JSON record per committed batch, published by an atomic rename, in folders of a
+thousand batches so that finding the latest never lists the whole history. A run
 
 1. reads the last commit ``(batch n, mark low)``; a mark that is not an integer stops
    the run here, before the source is touched;
@@ -36,6 +37,7 @@ from shoreline.sources.files import parquet_overwrite
 
 BATCH_COLUMN = "ingest_batch"
 _COMMIT_FILE = re.compile(r"^commit-(\d{20})\.json$")
+_SHARD = re.compile(r"^shard-\d{12}$")
 _INTEGER = re.compile(r"^\s*[+-]?\d+\s*$")
 
 
@@ -65,40 +67,52 @@ class Commit:
 
 
 class CommitLog:
-    """Append-only log of committed batches in a folder of ``commit-<batch>.json`` files."""
+    """Append-only log of committed batches: ``commit-<batch>.json`` files in folders of
+    ``SHARD_SIZE`` batches each (``shard-<n>``), so that finding the latest commit lists
+    the shard names and one shard, never the whole history."""
+
+    SHARD_SIZE = 1000
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _batches(self) -> list[int]:
-        found = []
-        for name in storage.list_names(self.spark, self.path):
-            m = _COMMIT_FILE.match(name)
-            if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
+    def _shard(self, batch: int) -> str:
+        return f"{self.path}/shard-{batch // self.SHARD_SIZE:012d}"
+
+    def _latest_batch(self) -> int | None:
+        shards = sorted(n for n in storage.list_names(self.spark, self.path) if _SHARD.match(n))
+        for shard in reversed(shards):
+            found = [
+                int(m.group(1))
+                for m in (_COMMIT_FILE.match(n) for n in storage.list_names(self.spark, f"{self.path}/{shard}"))
+                if m
+            ]
+            if found:
+                return max(found)
+        return None
 
     def last(self) -> Commit | None:
         """The latest commit, or None when the log is missing or empty."""
-        batches = self._batches()
-        if not batches:
+        batch = self._latest_batch()
+        if batch is None:
             return None
-        text = storage.read_text(self.spark, f"{self.path}/commit-{batches[-1]:020d}.json")
+        text = storage.read_text(self.spark, f"{self._shard(batch)}/commit-{batch:020d}.json")
         if text is None or not text.strip():
             return None
         try:
             record = json.loads(text)
         except json.JSONDecodeError as exc:
-            raise InvalidMarkError(f"commit record for batch {batches[-1]} is not readable") from exc
+            raise InvalidMarkError(f"commit record for batch {batch} is not readable") from exc
         mark = record.get("mark")
         return Commit(int(record["batch"]), parse_mark(None if mark is None else str(mark)), int(record.get("rows", 0)))
 
     def append(self, commit: Commit) -> None:
-        storage.make_folder(self.spark, self.path)
+        shard = self._shard(commit.batch)
+        storage.make_folder(self.spark, shard)
         record = json.dumps({"batch": commit.batch, "mark": None if commit.mark is None else str(commit.mark),
                              "rows": commit.rows})
-        storage.write_text_atomically(self.spark, f"{self.path}/commit-{commit.batch:020d}.json", record)
+        storage.write_text_atomically(self.spark, f"{shard}/commit-{commit.batch:020d}.json", record)
 
 
 def read_mark(spark: SparkSession, state_path: str) -> int | None:
@@ -135,9 +149,14 @@ def ingest_history(spark: SparkSession, state_path: str) -> DataFrame:
     """The commit log as a table ``(batch, mark, rows)``, one row per committed batch,
     read by Spark's JSON source (one small file per batch)."""
     schema = "batch BIGINT, mark STRING, rows BIGINT"
-    if not any(_COMMIT_FILE.match(n) for n in storage.list_names(spark, state_path)):
+    if CommitLog(spark, state_path).last() is None:
         return spark.createDataFrame([], "batch bigint, mark bigint, rows bigint")
-    log = spark.read.schema(schema).option("pathGlobFilter", "commit-*.json").json(state_path)
+    log = (
+        spark.read.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "commit-*.json")
+        .json(state_path)
+    )
     return log.select("batch", F.col("mark").cast("long").alias("mark"), "rows")
 
 

@@ -71,8 +71,8 @@ def test_mark_zero_is_a_mark_and_the_key_equal_to_it_is_not_loaded(spark, scratc
 
 def test_a_mark_that_is_not_an_integer_stops_before_any_read(spark, scratch):
     state = f"{scratch}/state"
-    os.makedirs(state)
-    with open(f"{state}/commit-{1:020d}.json", "w") as fh:
+    os.makedirs(f"{state}/shard-{0:012d}")
+    with open(f"{state}/shard-{0:012d}/commit-{1:020d}.json", "w") as fh:
         fh.write('{"batch": 1, "mark": "abc", "rows": 3}')
 
     class Untouchable:
@@ -273,3 +273,11 @@ def test_ingest_history_lists_each_committed_batch(spark, scratch):
     for shown in (range(4), range(4), range(9)):
         incremental_ingest(_source(spark, shown), "id", landed, state)
     assert rows_of(ingest_history(spark, state)) == [(1, 3, 4), (2, 8, 5)]
+
+
+def test_commit_log_shards_keep_the_latest_findable(spark, scratch):
+    log = CommitLog(spark, f"{scratch}/state")
+    for batch in (1, 999, 1000, 1001, 2500):
+        log.append(Commit(batch, batch * 10, 1))
+    assert log.last() == Commit(2500, 25000, 1)
+    assert sorted(os.listdir(f"{scratch}/state")) == [f"shard-{n:012d}" for n in (0, 1, 2)]
