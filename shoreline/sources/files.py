@@ -117,7 +117,7 @@ def _relative_path(uri: Column, root_raw_path: str) -> Column:
     return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
 
 
-def text_lines(spark: SparkSession, root: str) -> DataFrame:
+def text_lines(spark: SparkSession, root: str, positions: bool = True) -> DataFrame:
     """Lines of every readable file below ``root``, with where each came from.
 
     Columns: ``path`` (relative to ``root``, with a leading '/'), ``block_start`` (the
@@ -125,12 +125,16 @@ def text_lines(spark: SparkSession, root: str) -> DataFrame:
     increases with the line's place inside its split) and ``line``. Lines end at LF,
     CRLF or a lone CR; a final line end adds no line; empty files give no rows. Files
     and folders whose names start with '_' or '.' are skipped, as by every Spark file
-    source. Invalid UTF-8 bytes become U+FFFD.
+    source. Invalid UTF-8 bytes become U+FFFD. Without ``positions`` only ``path`` and
+    ``line`` are returned.
     """
     root_raw_path = storage.qualified_raw_path(spark, root)
     raw = spark.read.option("recursiveFileLookup", "true").text(root)
+    path = _relative_path(F.col("_metadata.file_path"), root_raw_path).alias("path")
+    if not positions:
+        return raw.select(path, valid_utf8("value").alias("line"))
     return raw.select(
-        _relative_path(F.col("_metadata.file_path"), root_raw_path).alias("path"),
+        path,
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"),
         valid_utf8("value").alias("line"),
@@ -297,7 +301,7 @@ def file_inventory(spark: SparkSession, root: str, fan_out: int | None = None) -
 
 def file_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(path, lines, size_bytes)`` for each file the text source reads, empty ones with 0."""
-    counts = text_lines(spark, root).groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
+    counts = text_lines(spark, root, positions=False).groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
     files = file_inventory(spark, root).where(is_readable_path("path"))
     return files.join(counts, "path", "left").select(
         "path", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"), "size_bytes"
@@ -308,4 +312,4 @@ def stored_words(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over the lines of the readable files below ``root``."""
     from shoreline.operators.aggregates import word_count
 
-    return word_count(text_lines(spark, root), "line")
+    return word_count(text_lines(spark, root, positions=False), "line")
