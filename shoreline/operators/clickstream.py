@@ -7,7 +7,7 @@ never lands whole on one executor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.functions.clicks import event_kind, referrer_kind, utc_date
@@ -57,6 +57,22 @@ def approx_distinct_users(events: DataFrame, lg_config_k: int = 14) -> DataFrame
     )
 
 
+def distinct_user_sketches(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per UTC date and event type, a mergeable HLL sketch of the users (binary), to be
+    stored once and rolled up to any coarser grouping without rescanning the events."""
+    return events.groupBy(utc_date("timestamp").alias("event_date"), "event_type").agg(
+        F.hll_sketch_agg("user_id", lg_config_k).alias("users_sketch")
+    )
+
+
+def rollup_distinct_users(sketches: DataFrame, *by: str | Column) -> DataFrame:
+    """Estimated distinct users per ``by`` grouping from stored sketches: the sketches
+    are unioned (a user seen on several days or event types counts once)."""
+    return sketches.groupBy(*by).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("double").alias("estimated_users")
+    )
+
+
 def event_mix(events: DataFrame) -> DataFrame:
     """Rows per (event_type, device, browser) exactly as stored."""
     return events.groupBy("event_type", "device", "browser").agg(F.count(F.lit(1)).alias("events"))

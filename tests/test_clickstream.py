@@ -163,3 +163,22 @@ def test_late_events_on_a_day_without_late_rows(spark):
     got = {r.event_date: (r.events, r.late_events, r.max_lateness_seconds, r.mean_lateness_seconds)
            for r in late_events(df, bucket_keys=2).collect()}
     assert got == {datetime.date(2026, 3, 2): (3, 1, 3600.0, 3600.0), datetime.date(2026, 3, 3): (1, 0, None, None)}
+
+
+def test_sketches_roll_up_to_weekly_and_overall_users(events):
+    from shoreline.operators.clickstream import distinct_user_sketches, rollup_distinct_users
+
+    sketches = distinct_user_sketches(events)
+    weekly = rollup_distinct_users(sketches, F.date_trunc("week", "event_date").alias("week"))
+    truth = {
+        r.week: r.n
+        for r in events.groupBy(F.date_trunc("week", utc_date("timestamp")).alias("week"))
+        .agg(F.count_distinct("user_id").alias("n")).collect()
+    }
+    got = {r.week: r.estimated_users for r in weekly.collect()}
+    assert set(got) == set(truth)
+    for week, n in truth.items():
+        assert abs(got[week] - n) <= 0.05 * n
+    overall = rollup_distinct_users(sketches).first().estimated_users
+    exact = events.select("user_id").distinct().count()
+    assert abs(overall - exact) <= 0.05 * exact
