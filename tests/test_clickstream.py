@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoreline.operators.clickstream import (
@@ -182,3 +184,35 @@ def test_sketches_roll_up_to_weekly_and_overall_users(events):
     overall = rollup_distinct_users(sketches).first().estimated_users
     exact = events.select("user_id").distinct().count()
     assert abs(overall - exact) <= 0.05 * exact
+
+
+def _brute_sessions(rows, gap_us):
+    by_user = {}
+    for _, ts, user in rows:
+        by_user.setdefault(user, []).append(ts)
+    out = []
+    for user, times in by_user.items():
+        times.sort()
+        start = prev = times[0]
+        count = 1
+        for t in times[1:]:
+            if (t - prev).total_seconds() * 1_000_000 > gap_us:
+                out.append((user, start, prev, count))
+                start, count = t, 0
+            prev = t
+            count += 1
+        out.append((user, start, prev, count))
+    return sorted(out)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["U1", "U2", "U3"]), st.integers(min_value=0, max_value=24 * 60 * 4)),
+                min_size=1, max_size=40))
+def test_sessions_match_a_direct_computation(spark, clicks):
+    base = datetime.datetime(2026, 3, 2, tzinfo=UTC)
+    # Minutes in quarter-minute steps, so gaps of exactly 30 minutes occur often.
+    rows = [(i, base + datetime.timedelta(seconds=15 * q), user) for i, (user, q) in enumerate(clicks)]
+    df = spark.createDataFrame(rows, "id bigint, timestamp timestamp, user_id string")
+    got = sorted(tuple(r) for r in sessionize(df).collect())
+    naive = [(u, s.replace(tzinfo=None), e.replace(tzinfo=None), n) for u, s, e, n in _brute_sessions(rows, 1_800_000_000)]
+    assert got == sorted(naive)
