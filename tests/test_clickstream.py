@@ -216,3 +216,29 @@ def test_sessions_match_a_direct_computation(spark, clicks):
     got = sorted(tuple(r) for r in sessionize(df).collect())
     naive = [(u, s.replace(tzinfo=None), e.replace(tzinfo=None), n) for u, s, e, n in _brute_sessions(rows, 1_800_000_000)]
     assert got == sorted(naive)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=3 * 24 * 60), min_size=1, max_size=40, unique=False),
+       st.sampled_from([1, 3, 7, 1 << 20]))
+def test_late_events_match_a_direct_computation(spark, minutes, bucket_keys):
+    base = datetime.datetime(2026, 3, 2, tzinfo=UTC)
+    # Made-up events: ids with gaps, times in any order.
+    rows = [(2 * i + 1, base + datetime.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "id bigint, timestamp timestamp")
+    expected = {}
+    for i, (_, ts) in enumerate(rows):
+        day = ts.date()
+        events, late, worst, total = expected.get(day, (0, 0, None, 0))
+        events += 1
+        if i > 0 and ts < rows[i - 1][1]:
+            lateness = int((rows[i - 1][1] - ts).total_seconds() * 1_000_000)
+            late += 1
+            worst = lateness if worst is None else max(worst, lateness)
+            total += lateness
+        expected[day] = (events, late, worst, total)
+    want = {d: (e, n, None if w is None else w / 1e6, None if n == 0 else t / n / 1e6)
+            for d, (e, n, w, t) in expected.items()}
+    got = {r.event_date: (r.events, r.late_events, r.max_lateness_seconds, r.mean_lateness_seconds)
+           for r in late_events(df, bucket_keys=bucket_keys).collect()}
+    assert got == want
