@@ -7,6 +7,8 @@ import os
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shoreline.session import load_table
 from shoreline.sources.files import (
@@ -132,3 +134,27 @@ def test_storage_uris_map_to_arrow_file_systems():
     assert _arrow_uri("file:/data/x") == "file:///data/x"
     assert _arrow_uri("s3a://bucket/landing") == "s3://bucket/landing"
     assert _arrow_uri("hdfs://namenode:8020/landing") == "hdfs://namenode:8020/landing"
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.binary(min_size=0, max_size=600).map(
+    lambda b: bytes(b"ab\r\n \xff"[x % 6] for x in b)), min_size=1, max_size=3))
+def test_line_numbers_match_a_direct_reading_for_any_line_ends(spark, contents):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="shoreline-lines-")
+    expected = []
+    for i, content in enumerate(contents):
+        with open(os.path.join(root, f"f{i}.txt"), "wb") as fh:
+            fh.write(content)
+        parts = re.split(rb"\r\n|\r|\n", content)
+        if parts and parts[-1] == b"":
+            parts = parts[:-1]
+        expected += [(f"/f{i}.txt", n, p.decode("utf-8", "replace")) for n, p in enumerate(parts, 1)]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        got = sorted(tuple(r) for r in text_scan(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted(expected)
