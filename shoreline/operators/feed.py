@@ -60,7 +60,9 @@ def parse_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     with_value = feed.select(*FEED_COLUMNS, F.col(payload_col).alias("payload"),
                              F.try_parse_json(F.col(payload_col)).alias("_v"))
     v = F.col("_v")
-    ts_text = F.variant_get(v, "$.timestamp", "string")
+    # Values are read with try_variant_get: a field of the wrong type gives NULL instead of
+    # failing the job, and such a row is malformed anyway.
+    ts_text = F.try_variant_get(v, "$.timestamp", "string")
     ts_type = _json_type(v, "timestamp")
     timestamp_ok = _type_ok(ts_type, ()) | (
         (ts_type == F.lit("STRING")) & ts_text.rlike(ISO_INSTANT_WITH_ZONE) & F.try_to_timestamp(ts_text).isNotNull()
@@ -76,9 +78,9 @@ def parse_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
         well_formed = well_formed & F.coalesce(c, F.lit(False))
     fields = F.struct(
         well_formed.alias("well_formed"),
-        F.variant_get(v, "$.id", "bigint").alias("id"),
+        F.try_variant_get(v, "$.id", "bigint").alias("id"),
         F.try_to_timestamp(ts_text).alias("timestamp"),
-        *[F.variant_get(v, f"$.{name}", "string").alias(name) for name in EVENT_TEXT_FIELDS],
+        *[F.try_variant_get(v, f"$.{name}", "string").alias(name) for name in EVENT_TEXT_FIELDS],
     )
     exploded = with_value.select(*FEED_COLUMNS, "payload", F.inline(F.array(fields)))
     ok = F.col("well_formed")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shoreline.operators.feed import (
     FEED_DEDUP_SQL,
@@ -88,3 +91,45 @@ def test_dedup_takes_the_earliest_copy_whatever_the_read_order(spark):
     for ordered in (df, df.orderBy("feed_offset"), df.orderBy(df.published_at.desc()), df.repartition(3)):
         got = {r.id: r.event_type for r in deduplicate_events(parse_feed(ordered)).collect()}
         assert got == {1: "first", 2: "only"}
+
+
+_TEXT_FIELDS = ("user_id", "event_type", "page_url", "referrer", "device", "browser", "ip", "product_id")
+_TIMES = ["2026-03-02T00:11:40Z", "2026-03-02T00:11:40.123456+01:00", "2026-03-02T00:11:40", "yesterday",
+          "2026-13-40T10:00:00Z"]
+_GOOD_TIMES = {"2026-03-02T00:11:40Z", "2026-03-02T00:11:40.123456+01:00"}
+_values = st.one_of(st.integers(min_value=-10, max_value=10**6), st.text(max_size=4), st.none(), st.booleans(),
+                    st.sampled_from(_TIMES), st.lists(st.integers(), max_size=2))
+
+
+def _well_formed(payload: str) -> bool:
+    # The rule, restated directly on Python's JSON values.
+    try:
+        value = json.loads(payload)
+    except ValueError:
+        return False
+    if not isinstance(value, dict):
+        return False
+    for name, v in value.items():
+        if v is None:
+            continue
+        if name == "id" and (not isinstance(v, int) or isinstance(v, bool)):
+            return False
+        if name == "timestamp" and not (isinstance(v, str) and v in _GOOD_TIMES):
+            return False
+        if name in _TEXT_FIELDS and not isinstance(v, str):
+            return False
+    return True
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.dictionaries(st.sampled_from(["id", "timestamp", *_TEXT_FIELDS, "extra"]), _values,
+                                          max_size=6), st.integers(min_value=0, max_value=3)),
+                min_size=1, max_size=25))
+def test_well_formed_matches_the_rule_on_generated_payloads(spark, records):
+    # Made-up payloads; the second number cuts some of them short.
+    payloads = []
+    for fields, cut in records:
+        text = json.dumps(fields)
+        payloads.append(text[: len(text) // 2] if cut == 0 and len(text) > 2 else text)
+    parsed = {r.feed_offset: r.well_formed for r in parse_feed(_feed(spark, payloads)).collect()}
+    assert [parsed[i] for i in range(len(payloads))] == [_well_formed(p) for p in payloads]
