@@ -208,3 +208,24 @@ def test_segment_plan_pushes_filters_and_has_no_python(shoppers):
 
 def test_segment_by_age_band_matches_reference_sql(shoppers, duck):
     assert_matches_sql(segment_by_age_band(shoppers), duck, SEGMENT_BY_AGE_BAND_SQL)
+
+
+_tricky_text = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('ab ,"\t\n\r;\\ÁŸ\u00a0')), max_size=8),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(_tricky_text, _tricky_text), min_size=1, max_size=12))
+def test_csv_export_keeps_any_text_exactly(spark, texts):
+    import tempfile
+
+    base = tempfile.mkdtemp(prefix="shoreline-csv-")
+    # Made-up profiles whose name and phone hold hard-to-quote text.
+    rows = [(i, name, 40, "businessman", 300000, "yes", phone) for i, (name, phone) in enumerate(texts)]
+    spark.createDataFrame(rows, PROFILE_SCHEMA).write.parquet(f"{base}/segment")
+    back = export_segment_csv(spark, f"{base}/segment", f"{base}/csv")
+    got = [tuple(r) for r in back.collect()]
+    expected = sorted((tuple(None if v is None else str(v) for v in r) for r in rows), key=lambda r: int(r[0]))
+    assert got == expected
