@@ -7,6 +7,8 @@ import os
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from shoreline.operators.quality import (
@@ -176,3 +178,22 @@ def test_numeric_bounds_on_time_columns(spark):
     got = {r.column: (r.missing_count, r.unexpected_count)
            for r in validate(df, [expect_between("ts", 0, 30), expect_between("d", 1, None)]).collect()}
     assert got == {"ts": (1, 1), "d": (1, 1)}
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True, width=32)), max_size=30),
+    st.one_of(st.none(), st.integers(min_value=-5, max_value=5)),
+    st.one_of(st.none(), st.integers(min_value=-5, max_value=5)),
+)
+def test_check_counts_match_a_direct_count(spark, values, low, high):
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double")
+    got = {r.check: (r.row_count, r.missing_count, r.unexpected_count, r.success)
+           for r in validate(df, [expect_not_null("x"), expect_between("x", low, high)]).collect()}
+    missing = sum(v is None for v in values)
+    out_of_range = sum(
+        1 for v in values
+        if v is not None and (math.isnan(v) or (low is not None and v < low) or (high is not None and v > high))
+    )
+    assert got["not_null"] == (len(values), missing, missing, missing == 0)
+    assert got["between"] == (len(values), missing, out_of_range, out_of_range == 0)
