@@ -242,3 +242,15 @@ def test_late_events_match_a_direct_computation(spark, minutes, bucket_keys):
     got = {r.event_date: (r.events, r.late_events, r.max_lateness_seconds, r.mean_lateness_seconds)
            for r in late_events(df, bucket_keys=bucket_keys).collect()}
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab \t\n\r\x0b\x0c\u00a0\u2003.")), max_size=12),
+                min_size=1, max_size=20))
+def test_word_counts_match_a_direct_split(spark, texts):
+    import collections
+    import re
+
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    expected = collections.Counter(w for t in texts for w in re.split(r"[ \t\n\r\x0b\x0c]+", t) if w)
+    assert {r.word: r["count"] for r in word_count(df, "text").collect()} == dict(expected)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoreline.functions import (
@@ -89,3 +91,45 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert df.select(utc_date("ts")).first()[0] == datetime.date(2026, 3, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def _band(age):
+    if age is None:
+        return None
+    if age < 30:
+        return "<30"
+    if age < 45:
+        return "[30,45)"
+    if age < 60:
+        return "[45,60)"
+    return ">=60"
+
+
+def _kind(ref):
+    if ref == "":
+        return "none"
+    if ref == "/":
+        return "home"
+    for prefix, kind in (("/search", "search"), ("/category/", "category"), ("/promo/", "promotion")):
+        if ref.startswith(prefix):
+            return kind
+    if ref.startswith(("http://", "https://")):
+        return "external"
+    return "other"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-10**6, max_value=10**6)), min_size=1, max_size=40))
+def test_bands_match_a_direct_rule(spark, ages):
+    df = spark.createDataFrame([(a,) for a in ages], "age int")
+    got = [r[0] for r in df.select(bucketize("age", AGE_BAND_EDGES, AGE_BAND_LABELS)).collect()]
+    assert got == [_band(a) for a in ages]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.sampled_from(["", "/", "/search", "/search?q=x", "/category/", "/categoryx",
+                                           "/promo/a", "/promo", "http://a", "https://b", "HTTP://c"]),
+                          st.text(alphabet="/:htpsecarmo", max_size=10)), min_size=1, max_size=30))
+def test_referrer_kinds_match_a_direct_rule(spark, refs):
+    df = spark.createDataFrame([(r,) for r in refs], "r string")
+    assert [r[0] for r in df.select(referrer_kind("r")).collect()] == [_kind(r) for r in refs]
