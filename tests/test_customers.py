@@ -229,3 +229,24 @@ def test_csv_export_keeps_any_text_exactly(spark, texts):
     got = [tuple(r) for r in back.collect()]
     expected = sorted((tuple(None if v is None else str(v) for v in r) for r in rows), key=lambda r: int(r[0]))
     assert got == expected
+
+
+def _in_segment(occupation, income, owns_car, phone):
+    if occupation is None or income is None or owns_car is None or phone is None:
+        return False
+    return (occupation.lower() == "businessman" and income >= 300000
+            and owns_car.lower() in ("yes", "y", "true", "1") and len(phone.strip(" ")) > 0)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(
+    st.one_of(st.none(), st.sampled_from(["businessman", "BusinessMan", " businessman", "businessman\t",
+                                          "busınessman", "teacher", "BUSINESSMAN"])),
+    st.one_of(st.none(), st.sampled_from([0, 299_999, 300_000, 300_001, 2_147_483_647])),
+    st.one_of(st.none(), st.sampled_from(["yes", "Y", "TRUE", "1", "t", " yes", "no", "", "True"])),
+    st.one_of(st.none(), st.sampled_from(["", " ", "   ", "\t", "0912", " 0912 ", "unknown"])),
+), min_size=1, max_size=30))
+def test_segment_matches_a_direct_rule(spark, profiles):
+    rows = [(i, "n", 40, o, inc, car, ph) for i, (o, inc, car, ph) in enumerate(profiles)]
+    got = sorted(r.id for r in customer_segment(spark.createDataFrame(rows, PROFILE_SCHEMA)).collect())
+    assert got == [r[0] for r in rows if _in_segment(r[3], r[4], r[5], r[6])]
