@@ -206,21 +206,31 @@ _INVENTORY_SCHEMA = T.StructType(
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "gs": "gs", "abfss": "abfs"}
 
 
-def _arrow_uri(root: str) -> str:
-    """A URI pyarrow understands for a local path or a Hadoop-style storage URI."""
-    if "://" not in root:
+def _arrow_location(root: str) -> tuple[str | None, str]:
+    """``(file system URI, path)`` for pyarrow: no URI for local paths, else the storage's
+    ``scheme://authority/``; the path is kept as written, so names with spaces or other
+    characters that URIs escape need no quoting."""
+    if "://" not in root or root.startswith("file:"):
+        if root.startswith("file://"):
+            return None, root[len("file://"):]
         if root.startswith("file:"):
-            return "file://" + root[len("file:"):]
-        return "file://" + root if root.startswith("/") else root
+            return None, root[len("file:"):]
+        return None, root
     scheme, rest = root.split("://", 1)
-    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{rest}"
+    authority, _, path = rest.partition("/")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/", path
 
 
-def _arrow_fs(root: str):
-    """pyarrow file system and path for a local path or a storage URI."""
+def _arrow_fs(location: tuple[str | None, str]):
+    """pyarrow file system and base path for a location from ``_arrow_location``."""
     from pyarrow import fs as pafs
 
-    return pafs.FileSystem.from_uri(_arrow_uri(root))
+    fs_uri, path = location
+    if fs_uri is None:
+        return pafs.LocalFileSystem(), path.rstrip("/") or "/"
+    fs, base = pafs.FileSystem.from_uri(fs_uri)
+    base = base.rstrip("/")
+    return fs, (f"{base}/{path}" if base else f"/{path}").rstrip("/")
 
 
 def _listing_frame(rows):
@@ -245,8 +255,8 @@ def file_inventory(spark: SparkSession, root: str, fan_out: int | None = None) -
     """
     from pyarrow import fs as pafs
 
-    fs, base = _arrow_fs(root)
-    base = base.rstrip("/")
+    location = _arrow_location(root)
+    fs, base = _arrow_fs(location)
     target = fan_out or max(8, spark.sparkContext.defaultParallelism * 4)
     found: list[tuple[str, int, int]] = []
     frontier = [base]
@@ -268,7 +278,8 @@ def file_inventory(spark: SparkSession, root: str, fan_out: int | None = None) -
     if not frontier:
         return listed
 
-    uri = _arrow_uri(root)
+    fs_uri = location[0]
+    base_len = len(base)
 
     # Runs on the executors; it imports only pyarrow and pandas, so the workers need
     # nothing else installed.
@@ -276,14 +287,13 @@ def file_inventory(spark: SparkSession, root: str, fan_out: int | None = None) -
         import pandas as pd
         from pyarrow import fs as worker_pafs
 
-        worker_fs, worker_base = worker_pafs.FileSystem.from_uri(uri)
-        worker_base = worker_base.rstrip("/")
+        worker_fs = worker_pafs.LocalFileSystem() if fs_uri is None else worker_pafs.FileSystem.from_uri(fs_uri)[0]
         for batch in batches:
             paths, sizes, times = [], [], []
             for folder in batch["folder"]:
                 for info in worker_fs.get_file_info(worker_pafs.FileSelector(folder, recursive=True)):
                     if info.type == worker_pafs.FileType.File:
-                        paths.append(info.path[len(worker_base):])
+                        paths.append(info.path[base_len:])
                         sizes.append(int(info.size))
                         times.append(int(info.mtime_ns // 1000))
             yield pd.DataFrame(

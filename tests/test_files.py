@@ -127,13 +127,14 @@ def test_parquet_round_trip_keeps_repeats_and_text(spark, tables_dir, scratch):
     assert again.count() == 3
 
 
-def test_storage_uris_map_to_arrow_file_systems():
-    from shoreline.sources.files import _arrow_uri
+def test_storage_locations_map_to_arrow_file_systems():
+    from shoreline.sources.files import _arrow_location
 
-    assert _arrow_uri("/data/x") == "file:///data/x"
-    assert _arrow_uri("file:/data/x") == "file:///data/x"
-    assert _arrow_uri("s3a://bucket/landing") == "s3://bucket/landing"
-    assert _arrow_uri("hdfs://namenode:8020/landing") == "hdfs://namenode:8020/landing"
+    assert _arrow_location("/data/x y") == (None, "/data/x y")
+    assert _arrow_location("file:/data/x") == (None, "/data/x")
+    assert _arrow_location("file:///data/x") == (None, "/data/x")
+    assert _arrow_location("s3a://bucket/landing/a b") == ("s3://bucket/", "landing/a b")
+    assert _arrow_location("hdfs://namenode:8020/landing") == ("hdfs://namenode:8020/", "landing")
 
 
 @settings(max_examples=8, deadline=None)
@@ -158,3 +159,17 @@ def test_line_numbers_match_a_direct_reading_for_any_line_ends(spark, contents):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == sorted(expected)
+
+
+def test_paths_with_special_characters_come_back_as_stored(spark, scratch):
+    root = os.path.join(scratch, "odd names")
+    # Made-up file names with characters that URIs escape.
+    names = ["/a%20b/x.txt", "/percent%/y.txt", "/hash#/z.txt", "/ünïcode/ø.txt", "/plus+and space/w.txt"]
+    for name in names:
+        full = root + name
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w") as fh:
+            fh.write("one\ntwo\n")
+    got = {(r.path, r.lines) for r in file_line_counts(spark, root).collect()}
+    assert got == {(n, 2) for n in names}
+    assert {r.path for r in text_scan(spark, root).collect()} == set(names)
