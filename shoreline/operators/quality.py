@@ -125,6 +125,11 @@ def suites_table(spark: SparkSession, suites: Sequence[Suite]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _column(name: str) -> Column:
+    """A column by its exact name, even when the name holds dots or spaces."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _literal_bound(value, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.IntegralType) and float(value).is_integer():
         return F.lit(int(value)).cast("long")
@@ -142,7 +147,7 @@ def _comparable(value: Column, dtype: T.DataType) -> tuple[Column, T.DataType]:
 
 
 def _unexpected(c: Check, dtype: T.DataType) -> Column:
-    value = F.col(c.column)
+    value = _column(c.column)
     if c.check == NOT_NULL:
         return value.isNull()
     floating = isinstance(dtype, (T.FloatType, T.DoubleType))
@@ -162,7 +167,7 @@ def _check_counts(df: DataFrame, checks: Sequence[Check]) -> list[Column]:
     types = {f.name: f.dataType for f in df.schema.fields}
     counts = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(checks):
-        counts.append(F.count_if(F.col(c.column).isNull()).alias(f"_m{i}"))
+        counts.append(F.count_if(_column(c.column).isNull()).alias(f"_m{i}"))
         counts.append(F.count_if(_unexpected(c, types[c.column])).alias(f"_u{i}"))
     return counts
 
@@ -300,13 +305,13 @@ def check_contract(df: DataFrame, contract: TableContract) -> DataFrame:
         entries.append(("type", c.name, F.lit(0 if type_ok else 1).cast("long")))
     for i, c in enumerate(col for col in contract.columns if col.not_null):
         if c.name in present:
-            counts.append(F.count_if(F.col(c.name).isNull()).alias(f"_n{i}"))
+            counts.append(F.count_if(_column(c.name).isNull()).alias(f"_n{i}"))
             entries.append(("not_null", c.name, F.col(f"_n{i}")))
         else:
             entries.append(("not_null", c.name, F.col("_rows")))
     if contract.key is not None:
         if contract.key in present:
-            counts.append(F.count_distinct(contract.key).alias("_keys"))
+            counts.append(F.count_distinct(_column(contract.key)).alias("_keys"))
             entries.append(("unique_key", contract.key, F.col("_rows") - F.col("_keys")))
         else:
             entries.append(("unique_key", contract.key, F.col("_rows")))

@@ -197,3 +197,9 @@ def test_check_counts_match_a_direct_count(spark, values, low, high):
     )
     assert got["not_null"] == (len(values), missing, missing, missing == 0)
     assert got["between"] == (len(values), missing, out_of_range, out_of_range == 0)
+
+
+def test_checks_on_columns_whose_names_hold_dots_and_spaces(spark):
+    df = spark.createDataFrame([(1, None), (None, 5)], "`a.b` int, `c d` int")
+    got = {r.column: r.missing_count for r in validate(df, [expect_not_null("a.b"), expect_between("c d", 0, 3)]).collect()}
+    assert got == {"a.b": 1, "c d": 1}
