@@ -254,3 +254,15 @@ def test_word_counts_match_a_direct_split(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     expected = collections.Counter(w for t in texts for w in re.split(r"[ \t\n\r\x0b\x0c]+", t) if w)
     assert {r.word: r["count"] for r in word_count(df, "text").collect()} == dict(expected)
+
+
+def test_reports_keep_null_keys_as_their_own_group(spark):
+    utc = datetime.timezone.utc
+    # Made-up events with a NULL product and a NULL user.
+    rows = [(1, datetime.datetime(2026, 3, 2, tzinfo=utc), None, "view", "/", "mobile", "Edge", None),
+            (2, datetime.datetime(2026, 3, 2, tzinfo=utc), "U1", " Purchase", "/", "mobile", "Edge", "P1")]
+    df = spark.createDataFrame(rows, "id bigint, timestamp timestamp, user_id string, event_type string, "
+                                     "referrer string, device string, browser string, product_id string")
+    funnel = {r.product_id: (r.events, r.views, r.purchases) for r in product_funnel(df).collect()}
+    assert funnel == {None: (1, 1, 0), "P1": (1, 0, 1)}
+    assert {r.user_id: r.events for r in events_per_user(df).collect()} == {None: 1, "U1": 1}
