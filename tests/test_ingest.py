@@ -281,3 +281,18 @@ def test_commit_log_shards_keep_the_latest_findable(spark, scratch):
         log.append(Commit(batch, batch * 10, 1))
     assert log.last() == Commit(2500, 25000, 1)
     assert sorted(os.listdir(f"{scratch}/state")) == [f"shard-{n:012d}" for n in (0, 1, 2)]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.sets(st.integers(min_value=-50, max_value=50), min_size=1, max_size=20),
+       st.lists(st.integers(min_value=-50, max_value=50), max_size=3))
+def test_int_keys_with_negative_values_land_once(spark, ids, cuts):
+    import tempfile
+
+    scratch = tempfile.mkdtemp(prefix="shoreline-int-keys-")
+    source = spark.createDataFrame([(i, f"n{i}") for i in sorted(ids)], "id int, name string")
+    for cut in sorted(cuts) + [None]:
+        shown = source if cut is None else source.where(F.col("id") <= cut)
+        incremental_ingest(shown, "id", f"{scratch}/landed", f"{scratch}/state")
+    assert _landed(spark, scratch) == [(i, f"n{i}") for i in sorted(ids)]
+    assert CommitLog(spark, f"{scratch}/state").last().mark == max(ids)
