@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoreline.operators.customers import customer_segment
@@ -172,3 +174,24 @@ def test_windowed_counts_with_a_watermark_close_windows_once(spark, scratch):
     got = sorted((r.window_start, r.events) for r in spark.read.parquet(target).collect())
     assert got[0] == (datetime.datetime(2026, 3, 2, 10, 0), 2)
     assert all(count == 1 for _, count in got[1:])
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=3 * 24 * 60), st.sampled_from(["view", "View", None]),
+                          st.integers(min_value=0, max_value=2)), min_size=1, max_size=40))
+def test_window_upserts_equal_a_batch_count_for_any_arrival_order(spark, events):
+    import tempfile
+
+    scratch = tempfile.mkdtemp(prefix="shoreline-windows-")
+    base = datetime.datetime(2026, 3, 2, tzinfo=UTC)
+    schema = "id bigint, timestamp timestamp, event_type string"
+    rows = [(i, base + datetime.timedelta(minutes=m), kind, part) for i, (m, kind, part) in enumerate(events)]
+    table = spark.createDataFrame([r[:3] for r in rows], schema)
+    for part in range(3):
+        chunk = [r[:3] for r in rows if r[3] == part]
+        if chunk:
+            _arrive(spark.createDataFrame(chunk, schema), f"{scratch}/in", part)
+            stream = jobs.file_stream(spark, f"{scratch}/in/*", schema)
+            jobs.windowed_counts(stream, "timestamp", "event_type", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    expected = jobs.windowed_counts_of(table, "timestamp", "event_type")
+    assert _same(jobs.read_window_counts(spark, f"{scratch}/out"), expected)
