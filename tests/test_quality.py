@@ -203,3 +203,32 @@ def test_checks_on_columns_whose_names_hold_dots_and_spaces(spark):
     df = spark.createDataFrame([(1, None), (None, 5)], "`a.b` int, `c d` int")
     got = {r.column: r.missing_count for r in validate(df, [expect_not_null("a.b"), expect_between("c d", 0, 3)]).collect()}
     assert got == {"a.b": 1, "c d": 1}
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(min_value=0, max_value=6)),
+                          st.one_of(st.none(), st.sampled_from(["a", "b"]))), max_size=25))
+def test_contract_counts_match_a_direct_count(spark, rows):
+    df = spark.createDataFrame(rows, "id bigint, name string")
+    contract = TableContract("t", (ColumnContract("id", T.LongType(), True), ColumnContract("name", T.StringType(), True)),
+                             key="id")
+    got = {(r.check, r.column): r.violations for r in check_contract(df, contract).collect()}
+    distinct_keys = len({i for i, _ in rows if i is not None})
+    assert got[("unique_key", "id")] == len(rows) - distinct_keys
+    assert got[("not_null", "id")] == sum(i is None for i, _ in rows)
+    assert got[("not_null", "name")] == sum(n is None for _, n in rows)
+    assert got[("type", "id")] == 0 and got[("type", "name")] == 0
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(min_value=1, max_value=3)),
+                          st.one_of(st.none(), st.floats(min_value=-5, max_value=5))), max_size=25))
+def test_batches_match_a_direct_grouping(spark, rows):
+    df = spark.createDataFrame(rows, "vendor_id int, x double")
+    suite = Suite("s", (expect_between("x", 0, 2),))
+    got = {r.vendor_id: (r.row_count, r.missing_count, r.unexpected_count) for r in validate_by(df, suite, "vendor_id").collect()}
+    expected = {}
+    for vendor, x in rows:
+        n, m, u = expected.get(vendor, (0, 0, 0))
+        expected[vendor] = (n + 1, m + (x is None), u + (x is not None and not 0 <= x <= 2))
+    assert got == expected
