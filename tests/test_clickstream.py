@@ -266,3 +266,22 @@ def test_reports_keep_null_keys_as_their_own_group(spark):
     funnel = {r.product_id: (r.events, r.views, r.purchases) for r in product_funnel(df).collect()}
     assert funnel == {None: (1, 1, 0), "P1": (1, 0, 1)}
     assert {r.user_id: r.events for r in events_per_user(df).collect()} == {None: 1, "U1": 1}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=2), st.sampled_from(["P1", "P2", "P3", "P4"]),
+                          st.sampled_from(["purchase", " Purchase", "view"])), min_size=1, max_size=40),
+       st.integers(min_value=1, max_value=3))
+def test_top_products_match_a_direct_ranking(spark, clicks, k):
+    import collections
+
+    base = datetime.datetime(2026, 3, 2, tzinfo=UTC)
+    rows = [(i, base + datetime.timedelta(days=d), kind, p) for i, (d, p, kind) in enumerate(clicks)]
+    df = spark.createDataFrame(rows, "id bigint, timestamp timestamp, event_type string, product_id string")
+    counts = collections.Counter((ts.date(), p) for _, ts, kind, p in rows if kind.strip().lower() == "purchase")
+    expected = []
+    for day in sorted({d for d, _ in counts}):
+        ranked = sorted(((n, p) for (d, p), n in counts.items() if d == day), key=lambda t: (-t[0], t[1]))
+        expected += [(day, rank, p, n) for rank, (n, p) in enumerate(ranked[:k], start=1)]
+    got = sorted(tuple(r) for r in top_products_daily(df, k=k).collect())
+    assert got == sorted(expected)
