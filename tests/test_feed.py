@@ -133,3 +133,21 @@ def test_well_formed_matches_the_rule_on_generated_payloads(spark, records):
         payloads.append(text[: len(text) // 2] if cut == 0 and len(text) > 2 else text)
     parsed = {r.feed_offset: r.well_formed for r in parse_feed(_feed(spark, payloads)).collect()}
     assert [parsed[i] for i in range(len(payloads))] == [_well_formed(p) for p in payloads]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=1, max_value=4), st.integers(min_value=0, max_value=5),
+                          st.integers(min_value=0, max_value=2), st.integers(min_value=0, max_value=50)),
+                min_size=1, max_size=30))
+def test_dedup_keeps_the_earliest_copy_of_every_id(spark, copies):
+    # Made-up copies: (id, seconds after the first publish, partition, offset).
+    rows = [(offset, part, "U1", json.dumps({"id": i, "event_type": f"{sec}-{part}-{offset}"}),
+             T0 + datetime.timedelta(seconds=sec)) for i, sec, part, offset in copies]
+    df = spark.createDataFrame(rows, FEED_SCHEMA)
+    expected = {}
+    for i, sec, part, offset in copies:
+        key = (sec, part, offset)
+        if i not in expected or key < expected[i]:
+            expected[i] = key
+    got = {r.id: r.event_type for r in deduplicate_events(parse_feed(df.repartition(3))).collect()}
+    assert got == {i: f"{s}-{p}-{o}" for i, (s, p, o) in expected.items()}
