@@ -32,8 +32,8 @@ BANDS = 64
 BAND_ROWS = 8
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 1024
-#: Estimates spread by about 0.025 around the similarity; five times that is let through.
-ESTIMATE_MARGIN = 0.125
+#: Estimates spread by 0.02 around a similarity of 0.8; four and a half times that is let through.
+ESTIMATE_MARGIN = 0.09
 
 _rng = np.random.default_rng(20_240_607)
 _FACTORS = (_rng.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -158,7 +158,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     members = shared.select("id").distinct()
     sets = tables.store(_sets(texts.join(members, "id", "left_semi"), shingle_words), "sets")
-    sketches = tables.store(filled.select("id", "sketch").join(members, "id", "left_semi"), "sketches")
+    short_keys = F.transform("bands", lambda key: key.bitwiseAND(0x7FFFFFFF).cast("int")).alias("short_keys")
+    sketches = tables.store(filled.select("id", "sketch", short_keys).join(members, "id", "left_semi"), "sketches")
 
     most_bits = most_differing_bits(percent / 100 - ESTIMATE_MARGIN)
     with_low = (
@@ -168,8 +169,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         .select("a", "b", _differing_bits("sketch_a", "sketch_b").alias("bits")).where(F.col("bits") <= most_bits)
     )
     links = copies.where("id <> first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
+    with_low = tables.store(with_low, "with-low")
     found = _confirmed(_best_per_node(with_low), sets, percent)
     roots = connected_components(found, tables)
+    found = _confirmed(_still_apart(with_low, roots), sets, percent)
+    roots = connected_components(_edges(roots).union(found), tables)
 
     apart = tables.store(_apart(shared, sketches, roots, most_bits), "apart")
     found = _confirmed(_best_per_node(apart), sets, percent)
@@ -200,15 +204,18 @@ def _with_root(rows: DataFrame, roots: DataFrame, column: str, name: str) -> Dat
 def _apart(shared: DataFrame, sketches: DataFrame, roots: DataFrame, most_bits: int) -> DataFrame:
     """Pairs that share a band, lie in different components and have similar sketches.
 
-    The comparison of sketches is part of the join, which puts out similar pairs only.
+    The comparison of sketches is part of the join, which puts out similar pairs only, and
+    each of them once, at the first band that the two share.
     """
     placed = _with_root(shared.select("id", "key"), roots, "id", "root")
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rows = placed.join(mixed.select("key"), "key", "left_semi").join(sketches, "id")
-    a, b = (rows.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "sketch"))) for side in "ab")
+    a, b = (rows.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "sketch", "short_keys"))) for side in "ab")
     bits = _differing_bits("sketch_a", "sketch_b")
+    same = F.zip_with("short_keys_a", "short_keys_b", lambda x, y: F.when(x == y, x))
+    first = F.get(F.filter(same, lambda x: x.isNotNull()), F.lit(0)) == a["key"].bitwiseAND(0x7FFFFFFF)
     return (
-        a.join(b, (a["key"] == b["key"]) & (F.col("root_a") > F.col("root_b")) & (bits <= most_bits))
+        a.join(b, (a["key"] == b["key"]) & (F.col("root_a") > F.col("root_b")) & (bits <= most_bits) & first)
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), bits.alias("bits")).distinct()
     )
 
