@@ -122,7 +122,7 @@ def fit_chain(rows: Rows, labels: dict[str, np.ndarray], fold: np.ndarray) -> Ch
             unseen[out] = part[out]
         models.append(fit_linear(rows, earlier, label, np.ones(rows.count, bool)))
         earlier = np.column_stack([earlier, unseen])
-    options = np.linspace(0.1, 0.9, 33)
+    options = np.linspace(0.2, 0.9, 29)
     hits = [((earlier[:, -1] >= t) & (label > 0)).sum() / max((earlier[:, -1] >= t).sum() + label.sum(), 1) for t in options]
     best = np.flatnonzero(np.isclose(hits, max(hits)))
     return Chain(list(labels), models, float(options[best[len(best) // 2]]))
