@@ -11,6 +11,8 @@ template's shingles in the window then confirms the match exactly.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +53,14 @@ def _shingled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shingles", F.get(F.transform(F.array(words), _runs), F.lit(0))).drop("text")
 
 
+def _smallest(shingles: str, mask: int) -> Column:
+    return F.array_min(F.transform(shingles, lambda value: value.bitwiseXOR(F.lit(mask))))
+
+
 def _samples(shingles: str) -> Column:
     """The set's smallest hash under each of 32 orders, an order being an exclusive-or mask."""
-    masks = [hash((k, 0x5DEECE66D)) for k in range(1, HASHES + 1)]
-    return F.array(*(F.array_min(F.transform(shingles, lambda h, m=m: h.bitwiseXOR(F.lit(m)))) for m in masks))
+    rng = random.Random(5)
+    return F.array(*(_smallest(shingles, rng.getrandbits(63)) for _ in range(HASHES)))
 
 
 def _banded(rows: DataFrame, shingles: str) -> DataFrame:
