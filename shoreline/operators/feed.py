@@ -47,7 +47,7 @@ def parse_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Feed rows with ``well_formed`` and the parsed event columns.
 
     Well-formed means the payload is a JSON object whose present fields have the
-    expected types: ``id`` a whole number, ``timestamp`` an ISO-8601 string with a zone,
+    expected types: ``id`` a whole number and not null, ``timestamp`` an ISO-8601 string with a zone,
     the other fields strings. Missing fields give NULL, unknown fields are ignored and
     names match case-sensitively. NULL, empty, truncated and non-JSON payloads are
     malformed. Text values are kept exactly; the timestamp becomes an instant.
@@ -57,8 +57,13 @@ def parse_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     stays above the generator instead of being pushed down and re-parsing the payload
     for every field it mentions.
     """
-    with_value = feed.select(*FEED_COLUMNS, F.col(payload_col).alias("payload"),
-                             F.try_parse_json(F.col(payload_col)).alias("_v"))
+    payload = F.col(payload_col)
+    # The parser ignores what follows a complete value. As a list's only item and as a field's
+    # value at once, a payload parses only if it is one value with nothing behind it.
+    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    value = F.when(alone, F.try_variant_get(inside, "$.v", "variant"))
+    with_value = feed.select(*FEED_COLUMNS, payload.alias("payload"), value.alias("_v"))
     v = F.col("_v")
     # Values are read with try_variant_get: a field of the wrong type gives NULL instead of
     # failing the job, and such a row is malformed anyway.
@@ -69,7 +74,7 @@ def parse_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     )
     checks = [
         F.schema_of_variant(v).startswith("OBJECT<"),
-        _type_ok(_json_type(v, "id"), _WHOLE_NUMBER_TYPES),
+        _json_type(v, "id").isNull() | _json_type(v, "id").isin(*_WHOLE_NUMBER_TYPES),
         timestamp_ok,
         *[_type_ok(_json_type(v, name), ("STRING",)) for name in EVENT_TEXT_FIELDS],
     ]

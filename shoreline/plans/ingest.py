@@ -23,7 +23,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +64,8 @@ class Commit:
     batch: int
     mark: int | None
     rows: int
+    #: Columns of the dataset up to this batch, as Spark's schema JSON.
+    schema: str | None = field(default=None, compare=False)
 
 
 class CommitLog:
@@ -80,7 +82,7 @@ class CommitLog:
     def _shard(self, batch: int) -> str:
         return f"{self.path}/shard-{batch // self.SHARD_SIZE:012d}"
 
-    def _latest_batch(self) -> int | None:
+    def latest_batch(self) -> int | None:
         shards = sorted(n for n in storage.list_names(self.spark, self.path) if _SHARD.match(n))
         for shard in reversed(shards):
             found = [
@@ -94,7 +96,7 @@ class CommitLog:
 
     def last(self) -> Commit | None:
         """The latest commit, or None when the log is missing or empty."""
-        batch = self._latest_batch()
+        batch = self.latest_batch()
         if batch is None:
             return None
         text = storage.read_text(self.spark, f"{self._shard(batch)}/commit-{batch:020d}.json")
@@ -105,13 +107,13 @@ class CommitLog:
         except json.JSONDecodeError as exc:
             raise InvalidMarkError(f"commit record for batch {batch} is not readable") from exc
         mark = record.get("mark")
-        return Commit(int(record["batch"]), parse_mark(None if mark is None else str(mark)), int(record.get("rows", 0)))
+        return Commit(int(record["batch"]), parse_mark(None if mark is None else str(mark)), int(record.get("rows", 0)), record.get("schema"))
 
     def append(self, commit: Commit) -> None:
         shard = self._shard(commit.batch)
         storage.make_folder(self.spark, shard)
         record = json.dumps({"batch": commit.batch, "mark": None if commit.mark is None else str(commit.mark),
-                             "rows": commit.rows})
+                             "rows": commit.rows, "schema": commit.schema})
         storage.write_text_atomically(self.spark, f"{shard}/commit-{commit.batch:020d}.json", record)
 
 
@@ -179,6 +181,35 @@ def key_bounds(df: DataFrame, key: str) -> KeyBounds:
     return KeyBounds(int(r["rows"]), int(r["keyed"]), r["lo"], r["hi"])
 
 
+def _landed_rows(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All rows of a landed dataset with their batch, committed or not.
+
+    Files outside the batch folders, as a snapshot copy leaves them, are batch 0. Without a
+    recorded schema, the columns of all files are merged.
+    """
+    names = storage.list_names(spark, path)
+    reader = spark.read.option("basePath", path)
+    if schema:
+        fields = T.StructType.fromJson(json.loads(schema)).fields
+        reader = reader.schema(T.StructType([*fields, T.StructField(BATCH_COLUMN, T.LongType())]))
+    else:
+        reader = reader.option("mergeSchema", "true")
+    batches = [reader.parquet(f"{path}/{BATCH_COLUMN}=*")] if any(n.startswith(f"{BATCH_COLUMN}=") for n in names) else []
+    if not batches or any(n.endswith(".parquet") for n in names):
+        flat = reader.parquet(f"{path}/*.parquet" if batches else path)
+        batches.append(flat.withColumn(BATCH_COLUMN, F.lit(0).cast("long")))
+    rows = batches[0].withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+    return rows if len(batches) == 1 else rows.unionByName(batches[1], allowMissingColumns=True)
+
+
+def _joined_schema(earlier: str | None, source: DataFrame) -> str:
+    """The source's columns, and those of earlier batches that it no longer has."""
+    fields = list(source.schema.fields)
+    known = {f.name for f in fields}
+    older = T.StructType.fromJson(json.loads(earlier)).fields if earlier else []
+    return T.StructType(fields + [f for f in older if f.name not in known]).json()
+
+
 class PathSink:
     """Landed dataset at a path, partitioned by ingest batch. A batch written without its
     commit record stays invisible to committed readers."""
@@ -196,10 +227,14 @@ class PathSink:
         writer.parquet(self.path)
 
     def read(self, spark: SparkSession, last: Commit | None) -> DataFrame:
-        data = spark.read.parquet(self.path)
+        data = _landed_rows(spark, self.path, None if last is None else last.schema)
         visible = F.lit(False) if last is None else F.col(BATCH_COLUMN) <= F.lit(last.batch)
         return data.where(visible).drop(BATCH_COLUMN)
 
+    def discard(self, spark: SparkSession, batch: int) -> None:
+        """Remove a batch that the current run has written and then refused."""
+        storage.delete_own(spark, f"{self.path.rstrip('/')}/{BATCH_COLUMN}={batch}")
+
 
 class TableSink:
     """Catalog table ``namespace.table``: a full load creates or replaces it, a delta
@@ -313,9 +348,11 @@ def incremental_ingest(
     metrics = seen.get
     if metrics["rows"] == 0:
         return IngestRun(None, low, low, 0, full, False)
+    if metrics["keyed"] < metrics["rows"] and sink.hides_uncommitted:
+        sink.discard(spark, batch)
     refuse_null_keys(metrics)
     high = int(metrics["high"])
-    log.append(Commit(batch, high, int(metrics["rows"])))
+    log.append(Commit(batch, high, int(metrics["rows"]), _joined_schema(None if full else last.schema, source)))
     if staged is not None:
         storage.delete_own(spark, staged)
     return IngestRun(batch, low, high, int(metrics["rows"]), full, True, results)
@@ -364,16 +401,15 @@ def recover_mark(spark: SparkSession, landed_path: str, key: str, state_path: st
     Returns one row ``(mark, landed_rows)``: the largest non-NULL key (NULL when there is
     none) and the number of landed rows, from one aggregation.
     """
-    landed = spark.read.parquet(landed_path)
-    has_batches = BATCH_COLUMN in landed.columns
-    aggs = [F.max(key).alias("mark"), F.count(F.lit(1)).alias("landed_rows")]
-    if has_batches:
-        aggs.append(F.max(BATCH_COLUMN).alias("batch"))
-    r = landed.agg(*aggs).first()
+    landed = _landed_rows(spark, landed_path)
+    r = landed.agg(F.max(key).alias("mark"), F.count(F.lit(1)).alias("landed_rows"), F.max(BATCH_COLUMN).alias("batch")).first()
     mark = r["mark"]
     if mark is not None:
-        batch = int(r["batch"]) if has_batches and r["batch"] is not None else 0
-        CommitLog(spark, state_path).append(Commit(batch, int(mark), int(r["landed_rows"])))
+        log = CommitLog(spark, state_path)
+        latest = log.latest_batch()
+        # Records are never replaced: an unusable latest one is followed by a new number.
+        batch = int(r["batch"]) if latest is None else max(int(r["batch"]), latest + 1)
+        log.append(Commit(batch, int(mark), int(r["landed_rows"]), landed.drop(BATCH_COLUMN).schema.json()))
     schema = T.StructType(
         [T.StructField("mark", T.LongType(), True), T.StructField("landed_rows", T.LongType(), False)]
     )
@@ -384,11 +420,13 @@ def deduplicate_landed(spark: SparkSession, landed_path: str, key: str, staging_
     """Repair a landed dataset whose batch was appended twice: keep one row per key.
 
     The repaired rows are staged, then replace the dataset (Spark cannot overwrite a path
-    it is reading), and the staged copy is removed. Returns the repaired dataset.
+    it is reading), and the staged copy is removed. Rows stay in their batch folders, so
+    later runs and readers find them. Returns the repaired dataset.
     """
-    landed = spark.read.parquet(landed_path)
-    parquet_overwrite(landed.dropDuplicates([key]), staging_path)
-    parquet_overwrite(spark.read.parquet(staging_path), landed_path)
+    batched = any(n.startswith(f"{BATCH_COLUMN}=") for n in storage.list_names(spark, landed_path))
+    landed = _landed_rows(spark, landed_path)
+    parquet_overwrite((landed if batched else landed.drop(BATCH_COLUMN)).dropDuplicates([key]), staging_path)
+    parquet_overwrite(spark.read.parquet(staging_path), landed_path, partition_by=[BATCH_COLUMN] if batched else None)
     storage.delete_own(spark, staging_path)
     return spark.read.parquet(landed_path)
 

@@ -223,7 +223,7 @@ def _upserted_by_day(
         days = [r[0] for r in changed.select("day").distinct().collect()]
         if not days:
             return
-        earlier = spark.read.parquet(target).where(F.col("day").isin(days))
+        earlier = spark.read.schema(changed.schema).parquet(target).where(F.col("day").isin(days))
         same = [earlier[k].eqNullSafe(changed[k]) for k in (time_key, *keys)]
         condition = same[0]
         for c in same[1:]:
@@ -239,9 +239,11 @@ def _upserted_by_day(
     return _trigger(writer, available_now, interval).start()
 
 
-def read_window_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The current window counts kept by ``windowed_counts`` or ``feed_event_windows``."""
-    return spark.read.parquet(target).drop("day")
+def read_window_counts(spark: SparkSession, target: str, key: str = "event_type") -> DataFrame:
+    """The current window counts kept by ``windowed_counts`` or ``feed_event_windows``; no
+    rows when the stream has had no event yet."""
+    schema = f"window_start timestamp, window_end timestamp, `{key}` string, events long, day date"
+    return spark.read.schema(schema).parquet(target).drop("day")
 
 
 def running_totals(

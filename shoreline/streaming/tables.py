@@ -11,8 +11,9 @@ from shoreline.streaming import jobs
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` in ``tables_dir`` as a file stream with its own schema."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return jobs.file_stream(spark, tables_dir, schema, glob=f"{name}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    # As a pattern, the path matches a single file as well as a folder of part files.
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[t]")
 
 
 def _finish(query) -> None:

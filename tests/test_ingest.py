@@ -296,3 +296,51 @@ def test_int_keys_with_negative_values_land_once(spark, ids, cuts):
         incremental_ingest(shown, "id", f"{scratch}/landed", f"{scratch}/state")
     assert _landed(spark, scratch) == [(i, f"n{i}") for i in sorted(ids)]
     assert CommitLog(spark, f"{scratch}/state").last().mark == max(ids)
+
+
+def test_runs_after_a_repair_keep_every_landed_row(spark, scratch):
+    landed, state = f"{scratch}/landed", f"{scratch}/state"
+    incremental_ingest(_source(spark, range(50)), "id", landed, state)
+    incremental_ingest(_source(spark, range(80)), "id", landed, state)
+    deduplicate_landed(spark, landed, "id", f"{scratch}/staging")
+    incremental_ingest(_source(spark, range(100)), "id", landed, state)
+    assert _landed(spark, scratch) == [(i, f"n{i}") for i in range(100)]
+
+
+def test_a_flat_copy_continues_incrementally_after_recovery(spark, scratch):
+    landed, state = f"{scratch}/landed", f"{scratch}/state"
+    parquet_overwrite(_source(spark, range(80)), landed)
+    recover_mark(spark, landed, "id", state)
+    assert len(_landed(spark, scratch)) == 80
+    incremental_ingest(_source(spark, range(100)), "id", landed, state)
+    assert _landed(spark, scratch) == [(i, f"n{i}") for i in range(100)]
+
+
+def test_an_emptied_commit_record_is_recovered(spark, scratch):
+    landed, state = f"{scratch}/landed", f"{scratch}/state"
+    incremental_ingest(_source(spark, range(5)), "id", landed, state)
+    record = f"{state}/shard-{0:012d}/commit-{1:020d}.json"
+    open(record, "w").close()
+    hidden = f"{os.path.dirname(record)}/.{os.path.basename(record)}.crc"
+    if os.path.exists(hidden):
+        os.remove(hidden)
+    recover_mark(spark, landed, "id", state)
+    incremental_ingest(_source(spark, range(9)), "id", landed, state)
+    assert _landed(spark, scratch) == [(i, f"n{i}") for i in range(9)]
+
+
+def test_a_refused_batch_never_becomes_visible(spark, scratch):
+    landed, state = f"{scratch}/landed", f"{scratch}/state"
+    incremental_ingest(_source(spark, range(5)), "id", landed, state)
+    bad = _source(spark, range(8)).union(spark.createDataFrame([(None, "no key")], SCHEMA))
+    with pytest.raises(ValueError):
+        incremental_ingest(bad, "id", landed, state)
+    recover_mark(spark, landed, "id", state)
+    assert _landed(spark, scratch) == [(i, f"n{i}") for i in range(5)]
+
+
+def test_a_column_added_at_the_source_is_read_back(spark, scratch):
+    landed, state = f"{scratch}/landed", f"{scratch}/state"
+    incremental_ingest(_source(spark, range(2)), "id", landed, state)
+    incremental_ingest(_source(spark, range(3)).withColumn("city", F.lit("Bonn")), "id", landed, state)
+    assert _landed(spark, scratch) == [(0, "n0", None), (1, "n1", None), (2, "n2", "Bonn")]
