@@ -12,9 +12,11 @@ a repeated task after a lost executor leaves no half-written or doubled data in
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
@@ -47,6 +49,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_path: str):
+        # Spark already gives every core a task; threads of the library would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.full = Tokenizer.from_file(tokenizer_path)
@@ -63,7 +67,7 @@ class WordEncoder:
         self.known = np.zeros(0, np.uint64)
         self.first = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, np.uint16 if self.width == 2 else np.uint32)
 
     def _encode_plain(self, words: list[str]) -> list[list[int]]:
         parts = [PLAIN_WORD.fullmatch(word).groups() for word in words]
@@ -71,7 +75,12 @@ class WordEncoder:
         marks = {m: self.light.encode(m, add_special_tokens=False).ids if m else [] for m in {p[1] for p in parts}}
         return [e.ids + marks[p[1]] for e, p in zip(letters, parts)]
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
+    def _encode(self, words: list[str]) -> Iterator[list[int]]:
+        """Some thousand words at a time, as the library's results are large."""
+        for begin in range(0, len(words), 4000):
+            yield from self._encode_some(words[begin : begin + 4000])
+
+    def _encode_some(self, words: list[str]) -> list[list[int]]:
         plain = [self.light is not None and PLAIN_WORD.fullmatch(word) is not None for word in words]
         light = iter(self._encode_plain([w for w, p in zip(words, plain) if p]))
         others = self.full.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False)
@@ -87,10 +96,10 @@ class WordEncoder:
             new = np.arange(len(words))
         if len(new):
             raw = [data[starts[i] : ends[i]].tobytes().decode("utf-8", "replace") for i in index[new]]
-            encoded = self._encode(raw)
+            encoded = [np.array(ids, np.uint16 if self.width == 2 else np.uint32) for ids in self._encode(raw)]
             length = np.array([len(ids) for ids in encoded], np.int64)
             first = len(self.ids) + np.cumsum(length) - length
-            self.ids = np.concatenate([self.ids, np.array([i for ids in encoded for i in ids], np.uint32)])
+            self.ids = np.concatenate([self.ids, *encoded])
             place = np.searchsorted(self.known, words[new])
             self.known = np.insert(self.known, place, words[new])
             self.first, self.length = np.insert(self.first, place, first), np.insert(self.length, place, length)
@@ -100,6 +109,12 @@ class WordEncoder:
         return self.ids[np.repeat(self.first[row], length) + within], length
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_path)
+
+
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Write the files of all documents and return the manifest, one row per partition.
 
@@ -108,7 +123,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         path = f"{root}/part-{part:06d}-{uuid4().hex}"
@@ -190,6 +205,4 @@ def token_files_of_tables(spark: SparkSession, tables_dir: str, tokenizer_path:
 
 
 def default_tokenizer() -> str:
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
