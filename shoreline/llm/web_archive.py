@@ -32,8 +32,6 @@ COMMENT = re.compile(r"<!--.*?-->", re.DOTALL)
 UNSEEN = re.compile(r"<(script|style|template|noscript)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
 BREAK = re.compile(r"</?(?:p|div|li|h[1-6]|br|tr|td|th|article|section|ul|ol|table|title|nav|blockquote|pre)\b[^>]*>", re.IGNORECASE)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-SPACES = re.compile(r"[^\S\n]+")
-LINES = re.compile(r" ?\n[ \n]*")
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
 
@@ -46,7 +44,8 @@ def plain_text(page: str) -> str:
     """The visible text of a page, one line per block."""
     page = UNSEEN.sub(" ", COMMENT.sub("", page) if "<!--" in page else page)
     page = html.unescape(TAG.sub("", BREAK.sub("\n", page)))
-    return LINES.sub("\n", SPACES.sub(" ", page)).strip()
+    lines = (" ".join(line.split()) for line in page.split("\n"))
+    return "\n".join(filter(None, lines))
 
 
 def split_response(block: bytes) -> tuple[str, bytes]:
