@@ -4,7 +4,9 @@
 
 Jobs:
   snapshot      copy a database table (or a Parquet dataset) to Parquet, replacing the copy
-  incremental   land new rows above the stored mark, optionally validating each batch
+  incremental   land new rows above the stored mark in a folder or a catalog table,
+                optionally validating each batch
+  stream        keep a dataset current with the files that arrive in a folder
   analysis      publish the customer segment and the age histogram from landed profiles
   refresh       incremental ingest of profiles, then the analysis over everything committed
   validate      run a saved suite over a dataset and append the results to a results table
@@ -72,12 +74,23 @@ def build_parser() -> argparse.ArgumentParser:
     inc = jobs.add_parser("incremental", help="land rows above the stored mark")
     _add_source(inc)
     inc.add_argument("--key", required=True)
-    inc.add_argument("--target", required=True)
+    target = inc.add_mutually_exclusive_group(required=True)
+    target.add_argument("--target", help="land in this folder")
+    target.add_argument("--target-table", metavar="NAMESPACE.TABLE", help="land in this catalog table")
     inc.add_argument("--state", required=True, help="commit-log folder, outside the dataset")
     inc.add_argument("--suites", help="saved suites table (Parquet)")
     inc.add_argument("--suite", help="suite to validate each batch with")
     inc.add_argument("--staging", help="staging folder for validated batches")
 
+    stream = jobs.add_parser("stream", help="land files as they arrive")
+    stream.add_argument("--folder", required=True, help="watched folder of Parquet files")
+    stream.add_argument("--schema", required=True, help="the files' columns, such as 'id bigint, name string'")
+    stream.add_argument("--target", required=True)
+    stream.add_argument("--checkpoint", required=True, help="folder that keeps the job's progress")
+    stream.add_argument("--every", metavar="INTERVAL",
+                        help="keep running and look for files this often, such as '5 minutes'; "
+                             "without it, land what has arrived and stop")
+
     ana = jobs.add_parser("analysis", help="publish the customer segment and age histogram")
     ana.add_argument("--input", required=True, help="landed profiles (Parquet)")
     ana.add_argument("--state", help="commit log of the landed profiles: read committed batches only")
@@ -113,17 +126,27 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
             snapshot_ingest(source, args.target)
         return {"job": "snapshot", "target": args.target}
     if args.job == "incremental":
-        from shoreline.plans.ingest import incremental_ingest, incremental_ingest_jdbc
+        from shoreline.plans.ingest import TableSink, incremental_ingest, incremental_ingest_jdbc
 
         suite = _suite(spark, args.suites, args.suite)
+        sink = args.target or TableSink(*reversed(args.target_table.split(".", 1)))
         if args.jdbc_url:
-            result = incremental_ingest_jdbc(spark, _connection(args), args.table, args.key, args.target, args.state,
+            result = incremental_ingest_jdbc(spark, _connection(args), args.table, args.key, sink, args.state,
                                              num_partitions=args.partitions, suite=suite, staging_path=args.staging)
         else:
-            result = incremental_ingest(_source(spark, args), args.key, args.target, args.state,
+            result = incremental_ingest(_source(spark, args), args.key, sink, args.state,
                                         suite=suite, staging_path=args.staging)
         return {"job": "incremental", "batch": result.batch, "rows": result.rows, "mark": result.high,
                 "published": result.published}
+    if args.job == "stream":
+        from pyspark.sql.types import StructType
+
+        from shoreline.streaming.jobs import stream_ingest
+
+        query = stream_ingest(spark, args.folder, StructType.fromDDL(args.schema), args.target, args.checkpoint,
+                              available_now=args.every is None, interval=args.every)
+        query.awaitTermination()
+        return {"job": "stream", "target": args.target}
     if args.job == "refresh":
         from shoreline.plans.analysis import AnalysisOutputs, customer_analysis
         from shoreline.plans.ingest import committed_read, incremental_ingest, incremental_ingest_jdbc

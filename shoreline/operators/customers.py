@@ -94,15 +94,20 @@ def approx_income_quantiles(profiles: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
+def _signed_log(column: str) -> Column:
+    value = F.col(column).cast("double")
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def _cluster_features(profiles: DataFrame) -> DataFrame:
-    return profiles.select(
-        "id", "age", "income", F.col("age").cast("double").alias("f_age"), F.col("income").cast("double").alias("f_income")
-    )
+    """Age and income on a logarithmic scale, where mistyped, very large values lie near the
+    others instead of pulling a centre to themselves."""
+    return profiles.select("id", "age", "income", _signed_log("age").alias("f_age"), _signed_log("income").alias("f_income"))
 
 
 def fit_shopper_clusters(profiles: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 30):
-    """Fit standardised k-means on age and income over plausible profiles (age 0-120,
-    income above 0). Returns the fitted pipeline: assembler, scaler, k-means.
+    """Fit standardised k-means on the logarithms of age and income over every profile that
+    has both. Returns the fitted pipeline: assembler, scaler, k-means.
 
     k-means passes over its input once per iteration, so the two-number feature vectors
     are persisted (memory, then disk) for the fit instead of re-reading the profiles each
@@ -113,9 +118,8 @@ def fit_shopper_clusters(profiles: DataFrame, k: int = 4, seed: int = 42, max_it
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    plausible = _cluster_features(profiles).where(F.col("f_age").between(0, 120) & (F.col("f_income") > 0))
     assembler = VectorAssembler(inputCols=["f_age", "f_income"], outputCol="raw", handleInvalid="skip")
-    assembled = assembler.transform(plausible).select("raw")
+    assembled = assembler.transform(_cluster_features(profiles)).select("raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     features = scaler.transform(assembled).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -129,7 +133,7 @@ def shopper_clusters(profiles: DataFrame, k: int = 4, seed: int = 42, max_iter:
     """Assign each profile to one of ``k`` clusters learned from age and income.
 
     Features are standardised so that income does not drown age. The model is fitted on
-    plausible profiles, then every row is scored; rows with a NULL feature get a NULL
+    all complete profiles, then every row is scored; rows with a NULL feature get a NULL
     cluster. Returns ``(id, age, income, cluster)``. Fitting and scoring are Spark ML jobs
     over the whole table (k-means|| initialisation, distributed Lloyd iterations).
     """

@@ -11,8 +11,8 @@ thousand batches so that finding the latest never lists the whole history. A run
    key during the write, so a rerun after a crash replaces its own partition;
 3. appends ``(n+1, largest key, rows)`` to the log only after the write succeeded.
 
-The first (full) load replaces the dataset, so it probes the source first and reads only
-up to the largest key the probe saw. Readers keep ``ingest_batch <=`` the last committed
+A full load over an existing dataset replaces it, so it probes the source first and reads
+only up to the largest key the probe saw. Readers keep ``ingest_batch <=`` the last committed
 batch, so a batch written but not committed stays invisible. Updates and deletes at the
 source are not captured, and a row that commits late with a key below the mark is missed;
 one writer per dataset is assumed.
@@ -123,30 +123,6 @@ def read_mark(spark: SparkSession, state_path: str) -> int | None:
     return None if last is None else last.mark
 
 
-def commit_mark(spark: SparkSession, state_path: str, mark: int | None, rows: int) -> Commit | None:
-    """Record a new batch with ``mark`` after its data is written; a NULL mark is not stored."""
-    if mark is None:
-        return None
-    log = CommitLog(spark, state_path)
-    last = log.last()
-    commit = Commit((0 if last is None else last.batch) + 1, int(mark), int(rows))
-    log.append(commit)
-    return commit
-
-
-def full_or_incremental(source: DataFrame, key: str, mark: int | None) -> tuple[DataFrame, str]:
-    """No mark: every row, to overwrite the dataset. A mark: keys above it, to append."""
-    if mark is None:
-        return source, "overwrite"
-    return keys_after(source, key, mark), "append"
-
-
-def skip_empty_delta(delta: DataFrame) -> bool:
-    """True when the delta has no row, so the run writes nothing and keeps the mark;
-    Spark stops at the first row it finds."""
-    return delta.isEmpty()
-
-
 def ingest_history(spark: SparkSession, state_path: str) -> DataFrame:
     """The commit log as a table ``(batch, mark, rows)``, one row per committed batch,
     read by Spark's JSON source (one small file per batch)."""
@@ -231,6 +207,9 @@ class PathSink:
         visible = F.lit(False) if last is None else F.col(BATCH_COLUMN) <= F.lit(last.batch)
         return data.where(visible).drop(BATCH_COLUMN)
 
+    def holds_data(self, spark: SparkSession) -> bool:
+        return any(not name.startswith(("_", ".")) for name in storage.list_names(spark, self.path))
+
     def discard(self, spark: SparkSession, batch: int) -> None:
         """Remove a batch that the current run has written and then refused."""
         storage.delete_own(spark, f"{self.path.rstrip('/')}/{BATCH_COLUMN}={batch}")
@@ -286,11 +265,12 @@ def incremental_ingest(
     ``suite`` the batch is staged at ``staging_path`` and validated there first; any
     failing check publishes nothing and leaves the mark where it was.
 
-    A delta run into a path reads the source once: the row count, NULL keys and new mark
-    are measured while the batch is written, and the mark is the largest key written. A
-    full load, which replaces the dataset, and any load into a sink that cannot hide an
-    uncommitted batch first probe the source (count, NULL keys, largest key), so that an
-    empty or NULL-keyed source changes nothing, and then read up to that largest key.
+    A first load into a new path and every delta run into a path read the source once: the
+    row count, NULL keys and new mark are measured while the batch is written, and the mark
+    is the largest key written. A full load over an existing dataset, which replaces it, and
+    any load into a sink that cannot hide an uncommitted batch first probe the source
+    (count, NULL keys, largest key), so that an empty or NULL-keyed source changes nothing,
+    and then read up to that largest key.
     """
     spark = source.sparkSession
     sink = PathSink(sink) if isinstance(sink, str) else sink
@@ -301,7 +281,9 @@ def incremental_ingest(
     full = last is None or low is None
     batch = (0 if last is None else last.batch) + 1
     k = F.col(key)
-    if full or not sink.hides_uncommitted:
+    if full and sink.hides_uncommitted and not sink.holds_data(spark):
+        data = source
+    elif full or not sink.hides_uncommitted:
         probe = source if full else source.where((k > F.lit(low)) | k.isNull())
         bounds = key_bounds(probe, key)
         if bounds.rows == 0:
@@ -383,7 +365,7 @@ def incremental_ingest_jdbc(
     else:
         # The key filter itself (above the mark, or NULL so that NULL keys are refused) is
         # added by the ingest and pushed into the database's WHERE clause.
-        _, low, high = key_range(spark, conn, table, key, after=mark)
+        low, high = key_range(spark, conn, table, key, after=mark)
         source = jdbc_scan(spark, conn, table, split_on=key, num_partitions=num_partitions, bounds=(low, high))
     return incremental_ingest(source, key, sink, state_path, suite=suite, staging_path=staging_path)
 
@@ -419,15 +401,16 @@ def recover_mark(spark: SparkSession, landed_path: str, key: str, state_path: st
 def deduplicate_landed(spark: SparkSession, landed_path: str, key: str, staging_path: str) -> DataFrame:
     """Repair a landed dataset whose batch was appended twice: keep one row per key.
 
-    The repaired rows are staged, then replace the dataset (Spark cannot overwrite a path
+    The repaired rows are staged in a new folder below ``staging_path``, then replace the dataset (Spark cannot overwrite a path
     it is reading), and the staged copy is removed. Rows stay in their batch folders, so
     later runs and readers find them. Returns the repaired dataset.
     """
     batched = any(n.startswith(f"{BATCH_COLUMN}=") for n in storage.list_names(spark, landed_path))
     landed = _landed_rows(spark, landed_path)
-    parquet_overwrite((landed if batched else landed.drop(BATCH_COLUMN)).dropDuplicates([key]), staging_path)
-    parquet_overwrite(spark.read.parquet(staging_path), landed_path, partition_by=[BATCH_COLUMN] if batched else None)
-    storage.delete_own(spark, staging_path)
+    staged = f"{staging_path.rstrip('/')}/repair-{uuid.uuid4().hex[:12]}"
+    parquet_overwrite((landed if batched else landed.drop(BATCH_COLUMN)).dropDuplicates([key]), staged)
+    parquet_overwrite(spark.read.parquet(staged), landed_path, partition_by=[BATCH_COLUMN] if batched else None)
+    storage.delete_own(spark, staged)
     return spark.read.parquet(landed_path)
 
 

@@ -7,11 +7,11 @@ left untouched and the staged copy is kept for inspection.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoreline.operators.partitioning import spread
 from shoreline.operators.quality import Suite, validate_suite
 from shoreline.session import load_table, run_folder
 from shoreline.sources import storage
@@ -25,12 +25,12 @@ class ValidatedWrite:
 
 
 def validated_write(df: DataFrame, suite: Suite, target: str, staging_path: str) -> ValidatedWrite:
-    """Stage ``df``, run ``suite`` on the staged copy in one pass, and replace ``target``
-    with it only when every check passes. A source read by fewer tasks than the cluster
-    has cores is spread before staging, so both writes run in parallel."""
+    """Stage ``df`` in a new folder below ``staging_path``, run ``suite`` on the staged copy
+    in one pass, and replace ``target`` with it only when every check passes."""
     spark = df.sparkSession
-    parquet_overwrite(spread(df), staging_path)
-    staged = spark.read.parquet(staging_path)
+    staged_path = f"{staging_path.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
+    parquet_overwrite(df, staged_path)
+    staged = spark.read.parquet(staged_path)
     checked = validate_suite(staged, suite)
     # One row per check; kept apart from the staged files it was computed from.
     rows = checked.collect()
@@ -38,7 +38,7 @@ def validated_write(df: DataFrame, suite: Suite, target: str, staging_path: str)
     if not all(r["success"] for r in rows):
         return ValidatedWrite(results, False)
     parquet_overwrite(staged, target)
-    storage.delete_own(spark, staging_path)
+    storage.delete_own(spark, staged_path)
     return ValidatedWrite(results, True)
 
 

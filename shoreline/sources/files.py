@@ -6,6 +6,7 @@ file scan. Writers are the only functions here with side effects.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -71,13 +72,6 @@ def csv_export(df: DataFrame, path: str, order_by: Sequence[str | Column] | None
     out.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-# Spark nulls every field equal to the reader's null marker, quoted or not. The writer
-# leaves a NULL as an unquoted empty field and quotes an empty text; reading with a marker
-# that text never holds (a private-use character) keeps the two apart: the parser gives
-# the marker for unquoted empty fields only.
-_CSV_NULL_MARKER = "\ue000"
-
-
 def csv_export_small(df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None) -> None:
     """``csv_export`` for results of a few rows: the one writer task also sorts, which
     skips the sampling pass a distributed sort needs."""
@@ -88,13 +82,18 @@ def csv_export_small(df: DataFrame, path: str, order_by: Sequence[str | Column]
 
 
 def csv_read_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a CSV export back with every column as text; NULL and empty text stay apart."""
+    """Read a CSV export back with every column as text; NULL and empty text stay apart.
+
+    The writer leaves a NULL as an unquoted empty field and quotes an empty text. The parser
+    gives the null marker for unquoted empty fields only, and Spark nulls every field equal
+    to it, so each read takes a new random marker, which no stored text holds.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("multiLine", "true")
-        .option("nullValue", _CSV_NULL_MARKER)
+        .option("nullValue", uuid.uuid4().hex)
         .csv(path)
     )
 
@@ -124,12 +123,13 @@ def text_lines(spark: SparkSession, root: str, positions: bool = True) -> DataFr
     byte offset of the file split that read the line), ``pos`` (a position that
     increases with the line's place inside its split) and ``line``. Lines end at LF,
     CRLF or a lone CR; a final line end adds no line; empty files give no rows. Files
-    and folders whose names start with '_' or '.' are skipped, as by every Spark file
-    source. Invalid UTF-8 bytes become U+FFFD. Without ``positions`` only ``path`` and
+    whose names start with '_' or '.' are skipped, and so are the folders that every Spark
+    file source skips. Invalid UTF-8 bytes become U+FFFD. Without ``positions`` only ``path`` and
     ``line`` are returned.
     """
     root_raw_path = storage.qualified_raw_path(spark, root)
     raw = spark.read.option("recursiveFileLookup", "true").text(root)
+    raw = raw.where(~_hidden_file(F.col("_metadata.file_name")))
     path = _relative_path(F.col("_metadata.file_path"), root_raw_path).alias("path")
     if not positions:
         return raw.select(path, valid_utf8("value").alias("line"))
@@ -141,10 +141,6 @@ def text_lines(spark: SparkSession, root: str, positions: bool = True) -> DataFr
     )
 
 
-# Most file splits whose line offsets are broadcast to every task; about 130 bytes each.
-BROADCAST_SPLITS_LIMIT = 500_000
-
-
 def text_scan(spark: SparkSession, root: str, work_path: str | None = None) -> DataFrame:
     """``(path, line_number, line)`` for every line of the readable files below ``root``.
 
@@ -153,8 +149,8 @@ def text_scan(spark: SparkSession, root: str, work_path: str | None = None) -> D
     root by default): Spark sizes file splits by the cluster's current core count, so a
     second read could split the files differently. A line's number is its place within
     its split plus the lines of the file's earlier splits; those per-split counts form a
-    small table of one row per split, broadcast up to ``BROADCAST_SPLITS_LIMIT`` rows and
-    shuffle-joined beyond that. No file is ever gathered into a single task.
+    small table of one row per split, which is joined to the lines. No file is ever
+    gathered into a single task.
     """
     from shoreline.session import run_folder
 
@@ -170,8 +166,6 @@ def text_scan(spark: SparkSession, root: str, work_path: str | None = None) -> D
         F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
     ).write.mode("overwrite").parquet(f"{base}/splits")
     splits = spark.read.parquet(f"{base}/splits")
-    if splits.count() <= BROADCAST_SPLITS_LIMIT:
-        splits = F.broadcast(splits)
     return lines.join(splits, ["path", "block_start"]).select(
         "path",
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + F.lit(1)).alias("line_number"),
@@ -179,6 +173,10 @@ def text_scan(spark: SparkSession, root: str, work_path: str | None = None) -> D
     )
 
 
+def _hidden_file(name: Column) -> Column:
+    return name.startswith("_") | name.startswith(".")
+
+
 def _hidden_component(name: Column) -> Column:
     """Spark's rule for names that file sources skip."""
     excluded = (name.startswith("_") & ~name.contains("=")) | name.startswith(".") | name.endswith("._COPYING_")
@@ -187,19 +185,11 @@ def _hidden_component(name: Column) -> Column:
 
 
 def is_readable_path(path: str | Column) -> Column:
-    """True when no part of a relative path is a name that Spark's file sources skip."""
+    """True when ``text_lines`` reads the file: its own name does not start with '_' or '.',
+    and no part of its relative path is a name that Spark's file sources skip."""
     p = F.col(path) if isinstance(path, str) else path
     parts = F.filter(F.split(p, "/"), lambda part: part != F.lit(""))
-    return ~F.exists(parts, _hidden_component)
-
-
-_INVENTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("size_bytes", T.LongType(), False),
-        T.StructField("modified_at", T.TimestampType(), True),
-    ]
-)
+    return ~F.exists(parts, _hidden_component) & ~_hidden_file(F.element_at(parts, -1))
 
 
 # Hadoop connector schemes and the pyarrow file system that serves the same storage.
@@ -233,80 +223,47 @@ def _arrow_fs(location: tuple[str | None, str]):
     return fs, (f"{base}/{path}" if base else f"/{path}").rstrip("/")
 
 
-def _listing_frame(rows):
-    import pandas as pd
-
-    return pd.DataFrame(
-        {
-            "path": pd.Series([r[0] for r in rows], dtype="object"),
-            "size_bytes": pd.Series([r[1] for r in rows], dtype="int64"),
-            "modified_at": pd.to_datetime(pd.Series([r[2] for r in rows], dtype="int64"), unit="us", utc=True),
-        }
-    )
-
-
-def file_inventory(spark: SparkSession, root: str, fan_out: int | None = None) -> DataFrame:
+def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as ``(path, size_bytes, modified_at)``.
 
     Unlike Spark's file sources this includes empty files and names starting with '_'
     or '.'; folders are not rows. ``path`` is relative to ``root`` with a leading '/'.
-    The first folder levels are listed on the driver until there are enough subtrees,
-    then the subtrees are listed in parallel by the executors.
+    The executors list the tree one folder level at a time, and each level is kept as a
+    table under the shared root, so no listing passes through the driver.
     """
-    from pyarrow import fs as pafs
+    from shoreline.session import run_folder
 
     location = _arrow_location(root)
-    fs, base = _arrow_fs(location)
-    target = fan_out or max(8, spark.sparkContext.defaultParallelism * 4)
-    found: list[tuple[str, int, int]] = []
-    frontier = [base]
-    for _ in range(4):
-        if len(frontier) >= target:
-            break
-        deeper = []
-        for folder in frontier:
-            for info in fs.get_file_info(pafs.FileSelector(folder, recursive=False)):
-                if info.type == pafs.FileType.Directory:
-                    deeper.append(info.path)
-                elif info.type == pafs.FileType.File:
-                    found.append((info.path[len(base):], int(info.size), int(info.mtime_ns // 1000)))
-        frontier = deeper
-        if not frontier:
-            break
-
-    listed = spark.createDataFrame(_listing_frame(found), _INVENTORY_SCHEMA)
-    if not frontier:
-        return listed
-
-    fs_uri = location[0]
-    base_len = len(base)
-
-    # Runs on the executors; it imports only pyarrow and pandas, so the workers need
-    # nothing else installed.
-    def list_subtrees(batches):
-        import pandas as pd
-        from pyarrow import fs as worker_pafs
-
-        worker_fs = worker_pafs.LocalFileSystem() if fs_uri is None else worker_pafs.FileSystem.from_uri(fs_uri)[0]
+
+    # Runs on the executors.
+    def list_folders(batches):
+        import pyarrow as pa
+        from pyarrow import fs as pafs
+
+        fs, base = _arrow_fs(location)
         for batch in batches:
-            paths, sizes, times = [], [], []
-            for folder in batch["folder"]:
-                for info in worker_fs.get_file_info(worker_pafs.FileSelector(folder, recursive=True)):
-                    if info.type == worker_pafs.FileType.File:
-                        paths.append(info.path[base_len:])
-                        sizes.append(int(info.size))
-                        times.append(int(info.mtime_ns // 1000))
-            yield pd.DataFrame(
-                {
-                    "path": pd.Series(paths, dtype="object"),
-                    "size_bytes": pd.Series(sizes, dtype="int64"),
-                    "modified_at": pd.to_datetime(pd.Series(times, dtype="int64"), unit="us", utc=True),
-                }
-            )
-
-    folders = spark.createDataFrame([(f,) for f in frontier], "folder string")
-    folders = folders.repartition(min(len(frontier), target))
-    return listed.unionByName(folders.mapInPandas(list_subtrees, _INVENTORY_SCHEMA))
+            for folder in batch.column(0).to_pylist():
+                entries = fs.get_file_info(pafs.FileSelector(base + folder, recursive=False))
+                for begin in range(0, len(entries), 10_000):
+                    part = entries[begin : begin + 10_000]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([e.path[len(base):] for e in part], pa.string()),
+                        pa.array([e.size or 0 for e in part], pa.int64()),
+                        pa.array([(e.mtime_ns or 0) // 1000 for e in part], pa.int64()),
+                        pa.array([e.type == pafs.FileType.Directory for e in part], pa.bool_()),
+                    ], ["path", "size_bytes", "modified", "is_folder"])
+
+    schema = "path string, size_bytes long, modified long, is_folder boolean"
+    listing = run_folder(spark, "file_inventory")
+    tasks = spark.sparkContext.defaultParallelism
+    folders, level = spark.createDataFrame([("",)], "path string"), 0
+    while level == 0 or not folders.isEmpty():
+        path = f"{listing}/level={level}"
+        (folders.repartition(tasks) if level else folders).mapInArrow(list_folders, schema).write.parquet(path)
+        folders, level = spark.read.schema(schema).parquet(path).where("is_folder").select("path"), level + 1
+    return spark.read.schema(schema).parquet(listing).where("not is_folder").select(
+        "path", "size_bytes", F.timestamp_micros("modified").alias("modified_at")
+    )
 
 
 def file_line_counts(spark: SparkSession, root: str) -> DataFrame:

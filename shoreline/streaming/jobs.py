@@ -240,7 +240,7 @@ def _upserted_by_day(
 
 
 def read_window_counts(spark: SparkSession, target: str, key: str = "event_type") -> DataFrame:
-    """The current window counts kept by ``windowed_counts`` or ``feed_event_windows``; no
+    """The current window counts kept by ``windowed_counts``; no
     rows when the stream has had no event yet."""
     schema = f"window_start timestamp, window_end timestamp, `{key}` string, events long, day date"
     return spark.read.schema(schema).parquet(target).drop("day")
@@ -293,15 +293,30 @@ def feed_event_windows(
     feed_stream: DataFrame,
     target: str,
     checkpoint: str,
-    width: str = "5 minutes",
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Distinct well-formed events per event-time window and event type, deduplicated
-    by id before counting."""
-    events = parse_feed(feed_stream).where(
-        F.col("well_formed") & F.col("id").isNotNull() & F.col("timestamp").isNotNull()
-    )
-    unique = events.dropDuplicates(["id"])
-    return _upserted_by_day(windowed_counts_of(unique, "timestamp", "event_type", width), "window_start",
-                            ["event_type"], target, checkpoint, available_now, interval)
+    """Keep the earliest published copy of every well-formed event, for counts by window.
+
+    The state holds one row per event id. A copy that was published earlier may arrive
+    later and replace the one before, so each micro-batch adds the ids that it changed to
+    ``target`` under its own number (a re-run batch replaces its own rows);
+    ``read_feed_windows`` counts the newest row of each id.
+    """
+    events = parse_feed(feed_stream).where(F.col("well_formed") & F.col("id").isNotNull())
+    order = F.struct("published_at", "feed_partition", "feed_offset")
+    earliest = events.groupBy("id").agg(F.min_by(F.struct("timestamp", "event_type"), order).alias("event"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.select("id", "event.*").write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    writer = earliest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_feed_windows(spark: SparkSession, target: str, width: str = "5 minutes") -> DataFrame:
+    """Distinct events per event-time window and event type, as ``feed_event_windows`` has
+    them so far; events without a time are in no window."""
+    changes = spark.read.schema("id long, timestamp timestamp, event_type string, batch long").parquet(target)
+    newest = changes.groupBy("id").agg(F.max_by(F.struct("timestamp", "event_type"), "batch").alias("event"))
+    return windowed_counts_of(newest.select("event.*").where("timestamp is not null"), "timestamp", "event_type", width)

@@ -45,9 +45,9 @@ def message_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def feed_event_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_folder(spark, "feed_event_windows")
-    _finish(jobs.feed_event_windows(table_stream(spark, tables_dir, "event_feed"), f"{base}/counts",
+    _finish(jobs.feed_event_windows(table_stream(spark, tables_dir, "event_feed"), f"{base}/events",
                                     f"{base}/checkpoint"))
-    return jobs.read_window_counts(spark, f"{base}/counts")
+    return jobs.read_feed_windows(spark, f"{base}/events")
 
 
 # Reference SQL over web_events, for tests.

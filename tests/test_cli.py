@@ -45,3 +45,21 @@ def test_refresh_ingests_then_publishes_over_everything_committed(spark, tables_
     assert first["segment_rows"] == again["segment_rows"] == spark.read.parquet(f"{scratch}/out/segment").count()
     hist = spark.read.parquet(f"{scratch}/out/age_histogram")
     assert sum(r.customer_count for r in hist.collect()) == spark.read.parquet(shoppers).count()
+
+
+def test_incremental_into_a_catalog_table(spark, tables_dir, scratch):
+    from shoreline.sources.catalog import ensure_namespace, read_table
+
+    ensure_namespace(spark, "landing", f"{scratch}/landing.db")
+    shoppers = os.path.join(tables_dir, "shoppers.parquet")
+    args = ["incremental", "--parquet", shoppers, "--key", "id", "--target-table", "landing.people", "--state", f"{scratch}/state"]
+    assert run(spark, args)["published"] and not run(spark, args)["published"]
+    assert read_table(spark, "people", "landing").count() == spark.read.parquet(shoppers).count()
+
+
+def test_stream_lands_what_has_arrived(spark, scratch):
+    args = ["stream", "--folder", f"{scratch}/in", "--schema", "id bigint", "--target", f"{scratch}/out", "--checkpoint", f"{scratch}/ck"]
+    for upto in (3, 5):
+        spark.range(upto).write.mode("append").parquet(f"{scratch}/in")
+        run(spark, args)
+    assert spark.read.parquet(f"{scratch}/out").count() == 8

@@ -146,7 +146,8 @@ def test_clusters_are_the_nearest_centre_for_every_profile(shoppers):
     mean, std = np.array(scaler.mean.toArray()), np.array(scaler.std.toArray())
     centres = np.array([c for c in kmeans.clusterCenters()])
     rows = clusters.collect()
-    points = (np.array([[r.age, r.income] for r in rows], dtype=float) - mean) / std
+    raw = np.array([[r.age, r.income] for r in rows], dtype=float)
+    points = (np.sign(raw) * np.log1p(np.abs(raw)) - mean) / std
     nearest = np.argmin(((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
     assert [r.cluster for r in rows] == nearest.tolist()
     assert len(set(nearest.tolist())) > 1

@@ -30,6 +30,8 @@ FILES = {
     "/logs/_SUCCESS": b"",
     "/logs/.a.log.crc": b"\x00\x01\x02",
     "/_hidden/c.txt": b"never read",
+    "/logs/_a=b.txt": b"never read",
+    "/logs/_metadata_x.txt": b"never read",
     "/notes/latin1.txt": b"caf\xe9 \xff\xfe  OK ok\tok",
     "/notes/nested/deep/d.csv": b"a,b\r\n1,2\r\n",
     "/space dir/plus+name.txt": b"x\n",
@@ -94,9 +96,24 @@ def test_inventory_lists_every_file_including_hidden_and_empty(spark, tree):
     assert all(r.modified_at is not None for r in file_inventory(spark, tree).collect())
 
 
-def test_inventory_lists_subtrees_on_the_executors(spark, tree):
-    got = {r.path: r.size_bytes for r in file_inventory(spark, tree, fan_out=1).collect()}
-    assert got == {path: len(content) for path, content in FILES.items()}
+def test_inventory_of_deep_wide_and_empty_folders(spark, scratch):
+    root = os.path.join(scratch, "files")
+    os.makedirs(f"{root}/empty")
+    assert file_inventory(spark, root).count() == 0
+    names = ["/a/b/c/d/e/f/deep.txt", *(f"/flat/{i}.txt" for i in range(300))]
+    for name in names:
+        os.makedirs(os.path.dirname(root + name), exist_ok=True)
+        with open(root + name, "w") as out:
+            out.write("x")
+    assert sorted(r.path for r in file_inventory(spark, root).collect()) == sorted(names)
+
+
+def test_csv_keeps_private_use_characters_apart_from_null(spark, scratch):
+    from shoreline.sources.files import csv_export, csv_read_text
+
+    rows = [("1", "\ue000"), ("2", None), ("3", "")]
+    csv_export(spark.createDataFrame(rows, "id string, name string"), f"{scratch}/csv", ["id"])
+    assert [tuple(r) for r in csv_read_text(spark, f"{scratch}/csv", ["id", "name"]).collect()] == rows
 
 
 def test_line_counts_include_empty_files(spark, tree):

@@ -170,7 +170,7 @@ def test_landed_dedup_repairs_a_doubled_batch(spark, scratch):
     parquet_append(_source(spark, range(3, 6)), landed)
     repaired = deduplicate_landed(spark, landed, "id", f"{scratch}/staging")
     assert rows_of(repaired) == [(i, f"n{i}") for i in range(6)]
-    assert not os.path.exists(f"{scratch}/staging")
+    assert os.listdir(f"{scratch}/staging") == []
 
 
 def test_snapshot_replaces_an_older_copy_even_when_empty(spark, scratch):
@@ -227,19 +227,28 @@ def test_shared_tables_land_whole(spark, tables_dir, scratch):
     assert back.exceptAll(shoppers).count() == 0 and shoppers.exceptAll(back).count() == 0
 
 
-def test_named_mark_helpers(spark, scratch):
-    from shoreline.plans.ingest import commit_mark, full_or_incremental, read_mark, skip_empty_delta
+def test_first_load_reads_the_source_once(spark, scratch, monkeypatch):
+    from shoreline.plans import ingest
 
-    state = f"{scratch}/state"
-    assert read_mark(spark, state) is None
-    assert commit_mark(spark, state, None, 0) is None
-    assert commit_mark(spark, state, 5, 6) == Commit(1, 5, 6)
-    assert read_mark(spark, state) == 5
-    df, mode = full_or_incremental(_source(spark, range(8)), "id", read_mark(spark, state))
-    assert mode == "append" and rows_of(df) == [(6, "n6"), (7, "n7")]
-    assert not skip_empty_delta(df)
-    assert skip_empty_delta(full_or_incremental(_source(spark, range(6)), "id", 5)[0])
-    assert full_or_incremental(_source(spark, range(2)), "id", None)[1] == "overwrite"
+    def probe(*_):
+        raise AssertionError("the source was probed")
+
+    landed, state = f"{scratch}/landed", f"{scratch}/state"
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "key_bounds", probe)
+        assert not incremental_ingest(_source(spark, []), "id", landed, state).published
+        first = incremental_ingest(_source(spark, range(1, 8)), "id", landed, state)
+    assert first.full_load and first.published and (first.rows, first.high) == (7, 7)
+    assert ingest.read_mark(spark, state) == 7
+    assert committed_read(spark, landed, state).count() == 7
+
+
+def test_first_load_with_null_keys_leaves_no_rows(spark, scratch):
+    landed, state = f"{scratch}/landed", f"{scratch}/state"
+    with pytest.raises(ValueError):
+        incremental_ingest(spark.createDataFrame([(1, "a"), (None, "b")], SCHEMA), "id", landed, state)
+    incremental_ingest(_source(spark, range(3)), "id", landed, state)
+    assert committed_read(spark, landed, state).count() == 3
 
 
 def test_from_rows_repeats_rows_on_the_executors(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -131,11 +132,30 @@ def test_message_ingest_and_stream_dedup_after_restart(spark, tables_dir, scratc
     assert quarantine.count() == parsed.where("NOT well_formed").count()
     unique = spark.read.parquet(f"{scratch}/unique")
     assert unique.count() == unique.select("id").distinct().count() == deduplicate_events(parsed).count()
-    windows = jobs.read_window_counts(spark, f"{scratch}/windows")
+    windows = jobs.read_feed_windows(spark, f"{scratch}/windows")
     timed = deduplicate_events(parsed).where(F.col("timestamp").isNotNull()).count()
     assert windows.agg(F.sum("events")).first()[0] == timed
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_feed_windows_count_the_earliest_published_copy(spark, tables_dir, scratch, batches):
+    schema = load_table(spark, tables_dir, "event_feed").select("feed_offset", "feed_partition", "payload", "published_at").schema
+
+    def copy(offset, minute):
+        # Made-up event whose copies differ in their time.
+        payload = f'{{"id": 1, "timestamp": "2026-03-02T10:{minute:02d}:00Z", "user_id": "U1", "event_type": "view"}}'
+        return offset, 0, payload, datetime.datetime(2026, 3, 2, 11, minute, tzinfo=UTC)
+
+    copies = [copy(2, 30), copy(1, 10)]
+    for part in range(batches):
+        chunk = copies if batches == 1 else copies[part : part + 1]
+        _arrive(spark.createDataFrame(chunk, schema), f"{scratch}/in", part)
+        stream = jobs.file_stream(spark, f"{scratch}/in/*", schema)
+        jobs.feed_event_windows(stream, f"{scratch}/events", f"{scratch}/ck").awaitTermination()
+    got = [(r.window_start.minute, r.events) for r in jobs.read_feed_windows(spark, f"{scratch}/events").collect()]
+    assert got == [(10, 1)]
+
+
 def test_stream_dedup_on_the_rocksdb_state_store(spark, tables_dir, scratch):
     from shoreline.session import SESSION_DEFAULTS
 
