@@ -11,7 +11,7 @@ through one partial-then-final aggregation and are never sorted per user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.session import load_table
@@ -19,6 +19,25 @@ from shoreline.session import load_table
 THIRTY_MINUTES_US = 30 * 60 * 1_000_000
 
 
+def time_slot(time_col: str | Column, gap_us: int = THIRTY_MINUTES_US) -> Column:
+    """Number of the time slot of width ``gap_us`` that a time falls in."""
+    return F.floor(F.unix_micros(time_col) / F.lit(gap_us))
+
+
+def number_sessions(slots: DataFrame, gap_us: int = THIRTY_MINUTES_US) -> DataFrame:
+    """Add ``session``, the number of the slot in which a row's session began.
+
+    ``slots`` has ``user``, ``slot``, ``first_ts`` and ``last_ts``; several rows may share a
+    slot, each with a part of its events.
+    """
+    by_user = Window.partitionBy("user").orderBy("slot")
+    previous_end = F.max("last_ts").over(by_user.rangeBetween(Window.unboundedPreceding, -1))
+    begin = F.min("first_ts").over(by_user.rangeBetween(0, 0))
+    pause = F.unix_micros(begin) - F.unix_micros(previous_end)
+    opened = slots.withColumn("opened", F.when(previous_end.isNull() | (pause > F.lit(gap_us)), F.col("slot")))
+    return opened.withColumn("session", F.max("opened").over(by_user)).drop("opened")
+
+
 def sessionize(
     events: DataFrame,
     user_col: str = "user_id",
@@ -31,28 +50,17 @@ def sessionize(
     microseconds after the previous row; a gap of exactly ``gap_us`` stays in the
     session. Rows with a NULL time or user are not sessionized.
     """
-    micros = F.unix_micros(F.col(time_col))
     slots = (
         events.where(F.col(user_col).isNotNull() & F.col(time_col).isNotNull())
-        .groupBy(F.col(user_col).alias("user"), F.floor(micros / F.lit(gap_us)).alias("slot"))
+        .groupBy(F.col(user_col).alias("user"), time_slot(time_col, gap_us).alias("slot"))
         .agg(
             F.min(time_col).alias("first_ts"),
             F.max(time_col).alias("last_ts"),
             F.count(F.lit(1)).alias("n"),
         )
     )
-    by_user = Window.partitionBy("user").orderBy("slot")
-    starts = slots.withColumn("previous_end", F.lag("last_ts").over(by_user)).withColumn(
-        "starts_session",
-        F.when(F.col("previous_end").isNull(), F.lit(1))
-        .when(F.unix_micros(F.col("first_ts")) - F.unix_micros(F.col("previous_end")) > F.lit(gap_us), F.lit(1))
-        .otherwise(F.lit(0)),
-    )
-    numbered = starts.withColumn(
-        "session", F.sum("starts_session").over(by_user.rowsBetween(Window.unboundedPreceding, 0))
-    )
     return (
-        numbered.groupBy("user", "session")
+        number_sessions(slots, gap_us).groupBy("user", "session")
         .agg(
             F.min("first_ts").alias("session_start"),
             F.max("last_ts").alias("session_end"),
