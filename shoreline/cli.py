@@ -6,6 +6,7 @@ Jobs:
   snapshot      copy a database table (or a Parquet dataset) to Parquet, replacing the copy
   incremental   land new rows above the stored mark in a folder or a catalog table,
                 optionally validating each batch
+  schedule      load the new rows of several sources into catalog tables, every five minutes
   stream        keep a dataset current with the files that arrive in a folder
   analysis      publish the customer segment and the age histogram from landed profiles
   refresh       incremental ingest of profiles, then the analysis over everything committed
@@ -82,6 +83,18 @@ def build_parser() -> argparse.ArgumentParser:
     inc.add_argument("--suite", help="suite to validate each batch with")
     inc.add_argument("--staging", help="staging folder for validated batches")
 
+    sched = jobs.add_parser("schedule", help="load new rows into catalog tables at a set interval")
+    sched.add_argument("--load", action="append", required=True, metavar="SOURCE=NAMESPACE.TABLE",
+                       help="a Parquet dataset, or a database table with --jdbc-url, and its target; repeatable")
+    sched.add_argument("--key", default="id", help="growing integer key of the sources")
+    sched.add_argument("--every-minutes", type=float, default=5.0)
+    sched.add_argument("--once", action="store_true", help="load what is there and stop")
+    sched.add_argument("--jdbc-url")
+    sched.add_argument("--user")
+    sched.add_argument("--password-env", help="environment variable holding the password")
+    sched.add_argument("--driver", help="JDBC driver class")
+    sched.add_argument("--partitions", type=int, help="parallel JDBC readers")
+
     stream = jobs.add_parser("stream", help="land files as they arrive")
     stream.add_argument("--folder", required=True, help="watched folder of Parquet files")
     stream.add_argument("--schema", required=True, help="the files' columns, such as 'id bigint, name string'")
@@ -138,6 +151,22 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
                                         suite=suite, staging_path=args.staging)
         return {"job": "incremental", "batch": result.batch, "rows": result.rows, "mark": result.high,
                 "published": result.published}
+    if args.job == "schedule":
+        from shoreline.plans.schedule import load_new_rows, repeat
+        from shoreline.sources.jdbc import jdbc_scan
+
+        loads = [load.rsplit("=", 1) for load in args.load]
+
+        def load_all() -> dict:
+            rows = {}
+            for name, target in loads:
+                source = (jdbc_scan(spark, _connection(args), name, split_on=args.key, num_partitions=args.partitions)
+                          if args.jdbc_url else spark.read.parquet(name))
+                namespace, table = target.split(".", 1)
+                rows[target] = load_new_rows(source, args.key, table, namespace)
+            return {"job": "schedule", "rows": rows}
+
+        return repeat(load_all, None if args.once else args.every_minutes * 60)
     if args.job == "stream":
         from pyspark.sql.types import StructType
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoreline.operators.columns import require_columns
+from shoreline.sources.files import from_rows
 
 NOT_NULL = "not_null"
 BETWEEN = "between"
@@ -115,14 +116,27 @@ def load_suite(suites: DataFrame, name: str) -> Suite:
 
 def suites_table(spark: SparkSession, suites: Sequence[Suite]) -> DataFrame:
     """Suites as a saveable table with the same columns ``load_suite`` reads."""
-    schema = "suite string, check_name string, column_name string, min_value double, max_value double"
     rows = [
         (s.name, c.check, c.column, None if c.min_value is None else float(c.min_value),
          None if c.max_value is None else float(c.max_value))
         for s in suites
         for c in s.checks
     ]
-    return spark.createDataFrame(rows, schema)
+    return from_rows(spark, rows, SUITE_COLUMNS)
+
+
+SUITE_COLUMNS = "suite string, check_name string, column_name string, min_value double, max_value double"
+
+
+def save_suites(suites: DataFrame, path: str) -> DataFrame:
+    """Save suites in a folder each, replacing saved ones of the same name and no others.
+
+    Returns all saved suites with their declared column types.
+    """
+    columns = T.StructType.fromDDL(SUITE_COLUMNS)
+    rows = suites.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in columns))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("suite").parquet(path)
+    return suites.sparkSession.read.schema(columns).parquet(path).select(*columns.names)
 
 
 def _column(name: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from shoreline.operators.quality import (
     ColumnContract,
+    Suite,
     TableContract,
     Validation,
     check_contract,
@@ -16,6 +17,8 @@ from shoreline.operators.quality import (
     quality_report,
     record_results,
     run_checkpoint,
+    save_suites,
+    suites_table,
     validate,
     validate_by,
     validate_suite,
@@ -64,6 +67,15 @@ def _suite(spark: SparkSession, tables_dir: str, name: str):
     return load_suite(load_table(spark, tables_dir, "check_suites"), name)
 
 
+def save_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved suites, with the landing suite of web events replaced by one check for each
+    column that the source declares NOT NULL."""
+    path = f"{run_folder(spark, 'save_suite')}/suites"
+    save_suites(load_table(spark, tables_dir, "check_suites"), path)
+    declared = [expect_not_null(c.name) for c in WEB_EVENTS_CONTRACT.columns if c.not_null]
+    return save_suites(suites_table(spark, [Suite("web_events_landing", tuple(declared))]), path)
+
+
 def expect_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = load_table(spark, tables_dir, "trips")
     return validate(trips, [expect_not_null("pickup_datetime"), expect_not_null("passenger_count")])
@@ -253,3 +265,10 @@ SELECT CAST(count(*) AS BIGINT) AS checks,
        count(*) FILTER (WHERE NOT ok) = 0 AS success
 FROM checks
 """
+
+SAVE_SUITE_SQL = """
+SELECT suite, check_name, column_name, min_value, max_value FROM check_suites WHERE suite <> 'web_events_landing'
+UNION ALL
+SELECT 'web_events_landing', 'not_null', unnest(['id', 'timestamp', 'user_id', 'event_type', 'page_url', 'referrer', 'device',
+                                                 'browser', 'ip', 'product_id']), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
+"""

@@ -63,3 +63,19 @@ def test_stream_lands_what_has_arrived(spark, scratch):
         spark.range(upto).write.mode("append").parquet(f"{scratch}/in")
         run(spark, args)
     assert spark.read.parquet(f"{scratch}/out").count() == 8
+
+
+def test_schedule_loads_each_row_once(spark, scratch):
+    from shoreline.sources.catalog import ensure_namespace, read_table
+
+    ensure_namespace(spark, "timed", f"{scratch}/timed.db")
+    args = ["schedule", "--once"]
+    for name in ("a", "b"):
+        args += ["--load", f"{scratch}/{name}=timed.{name}"]
+    spark.range(4).write.parquet(f"{scratch}/a")
+    spark.range(0).write.parquet(f"{scratch}/b")
+    assert run(spark, args)["rows"] == {"timed.a": 4, "timed.b": 0}
+    spark.range(4, 9).write.mode("append").parquet(f"{scratch}/a")
+    assert run(spark, args)["rows"] == {"timed.a": 5, "timed.b": 0} and run(spark, args)["rows"]["timed.a"] == 0
+    assert sorted(r.id for r in read_table(spark, "a", "timed").collect()) == list(range(9))
+    assert read_table(spark, "b", "timed").count() == 0
