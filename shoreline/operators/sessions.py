@@ -30,12 +30,12 @@ def number_sessions(slots: DataFrame, gap_us: int = THIRTY_MINUTES_US) -> DataFr
     ``slots`` has ``user``, ``slot``, ``first_ts`` and ``last_ts``; several rows may share a
     slot, each with a part of its events.
     """
-    by_user = Window.partitionBy("user").orderBy("slot")
-    previous_end = F.max("last_ts").over(by_user.rangeBetween(Window.unboundedPreceding, -1))
-    begin = F.min("first_ts").over(by_user.rangeBetween(0, 0))
-    pause = F.unix_micros(begin) - F.unix_micros(previous_end)
+    by_user = Window.partitionBy("user").orderBy("first_ts")
+    # Rows of one slot are never a gap apart, so only its earliest row can open a session.
+    previous_end = F.max("last_ts").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_ts") - F.unix_micros(previous_end)
     opened = slots.withColumn("opened", F.when(previous_end.isNull() | (pause > F.lit(gap_us)), F.col("slot")))
-    return opened.withColumn("session", F.max("opened").over(by_user)).drop("opened")
+    return opened.withColumn("session", F.max("opened").over(by_user.rowsBetween(Window.unboundedPreceding, 0))).drop("opened")
 
 
 def sessionize(
