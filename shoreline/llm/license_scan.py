@@ -1,7 +1,8 @@
 """Find licence notices in documents, with DataFrame functions only.
 
-Templates and texts are compared by their five-word shingles. Shingles that no template has
-cannot make a match, so a join with the few template shingles drops them first. What is left
+Templates and texts are compared by their five-word shingles; a shorter template is one
+shingle of its own length, compared with the texts' runs of that length. Shingles that no
+template has cannot make a match, so a join with the few template shingles drops them first. What is left
 of each text is cut into overlapping windows, twice as long as the templates of their size
 class and starting every template length, so a notice always lies whole in one window. 32
 MinHash values per window retrieve templates: a window in which the notice makes up half of
@@ -31,6 +32,7 @@ LICENSE_TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("All-rights-reserved", "All rights reserved"),
 ]
 
 SHINGLE_WORDS = 5
@@ -39,18 +41,25 @@ HASHES = 32
 MOST_TEMPLATES = 10_000
 
 
-def _runs(words: Column) -> Column:
-    """The hash of every run of five words in order; NULL when there are fewer."""
-    last = F.size(words) - SHINGLE_WORDS
-    hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
+def _runs(words: Column, length: int) -> Column:
+    """The hash of every run of ``length`` words in order; NULL when there are fewer."""
+    last = F.size(words) - length
+    hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(length))))
     return F.when(last >= 0, hashes)
 
 
-def _shingled(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``shingles``, the hashes of its runs of five words."""
-    words = F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+
+def _shingled(documents: DataFrame, lengths: list[int]) -> DataFrame:
+    """A row per document and length, with the hashes of the text's runs of so many words."""
+
+    def runs(words: Column) -> Column:
+        return F.array(*(F.struct(F.lit(n).alias("length"), _runs(words, n).alias("shingles")) for n in lengths))
+
     # Inside a function over a one-element array, the words are computed once for all runs.
-    return rows.withColumn("shingles", F.get(F.transform(F.array(words), _runs), F.lit(0))).drop("text")
+    return documents.select("doc_id", F.inline(F.get(F.transform(F.array(_words()), runs), F.lit(0))))
 
 
 def _smallest(shingles: str, mask: int) -> Column:
@@ -71,7 +80,9 @@ def _templates(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFra
     if len(templates) > MOST_TEMPLATES:
         raise ValueError(f"{len(templates)} templates; at most {MOST_TEMPLATES} can be broadcast")
     rows = spark.createDataFrame(templates, "license string, text string")
-    rows = _shingled(rows).withColumn("shingles", F.array_distinct("shingles")).where("shingles is not null")
+    rows = rows.withColumn("words", _words()).withColumn("length", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+    longest = F.coalesce(*(_runs(F.col("words"), n) for n in range(SHINGLE_WORDS, 0, -1)))
+    rows = rows.select("license", "length", F.array_distinct(longest).alias("shingles"))
     # Size classes are powers of two, so there are few kinds of windows.
     return rows.withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("long"))
 
@@ -81,20 +92,23 @@ def license_notices(documents: DataFrame, templates: list[tuple[str, str]] = LIC
 
     Returns a row per document and licence: ``doc_id``, ``license``, ``containment`` (the
     best share found) and ``first_word`` (about where the first window with it begins).
-    Case and marks do not matter. Texts of fewer than five words and NULL texts hold no
-    notice; templates need five words. Rows that share a doc_id, or have none, are scanned as
-    one document.
+    Case and marks do not matter. A template of fewer than five words must be there in full;
+    one without words is refused. NULL texts hold no notice. Rows that share a doc_id, or have
+    none, are scanned as one document.
     """
     known = _templates(documents.sparkSession, templates)
-    shingles = known.select("span", F.explode("shingles").alias("hash")).distinct()
-    texts = _shingled(documents.select("doc_id", "text"))
-    hits = texts.select("doc_id", F.posexplode("shingles").alias("place", "hash")).join(F.broadcast(shingles), "hash")
+    lengths = sorted({row.length or 0 for row in known.select("length").collect()})
+    if lengths and lengths[0] < 1:
+        raise ValueError("a licence template has no words")
+    shingles = known.select("length", "span", F.explode("shingles").alias("hash")).distinct()
+    texts = _shingled(documents.select("doc_id", "text"), lengths or [SHINGLE_WORDS])
+    hits = texts.select("doc_id", "length", F.posexplode("shingles").alias("place", "hash")).join(F.broadcast(shingles), ["length", "hash"])
     window = F.floor(F.col("place") / F.col("span"))
-    windows = hits.select("doc_id", "span", "hash", F.explode(F.array(window, window - 1)).alias("window"))
-    windows = windows.groupBy("doc_id", "span", "window").agg(F.collect_set("hash").alias("found"))
+    windows = hits.select("doc_id", "length", "span", "hash", F.explode(F.array(window, window - 1)).alias("window"))
+    windows = windows.groupBy("doc_id", "length", "span", "window").agg(F.collect_set("hash").alias("found"))
 
-    keys = _banded(known, "shingles").select("license", "shingles", "span", "band", "sample")
-    retrieved = _banded(windows, "found").join(F.broadcast(keys), ["span", "band", "sample"])
+    keys = _banded(known, "shingles").select("license", "shingles", "length", "span", "band", "sample")
+    retrieved = _banded(windows, "found").join(F.broadcast(keys), ["length", "span", "band", "sample"])
     share = F.size(F.array_intersect("found", "shingles")) / F.size("shingles")
     begin = F.greatest(F.col("window") * F.col("span"), F.lit(0)).cast("long")
     return (
