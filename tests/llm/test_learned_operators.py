@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 from collections import Counter
@@ -93,6 +94,20 @@ def test_secrets(spark):
     assert find_secrets(documents.limit(0)).count() == 0
 
 
+def test_secrets_of_a_form_without_a_pattern(spark):
+    # The keys below are made up for this test.
+    digests = [hashlib.sha256(str(i).encode()).digest() for i in range(200)]
+    forms = [lambda d: "ghp_" + base64.b32encode(d).decode()[:36].swapcase(), lambda d: base64.b64encode(d).decode()[:40]]
+    known = [lambda d: f'token = "{d.hex()[:40]}"', lambda d: "AKIA" + base64.b32encode(d).decode()[:16], lambda d: d.hex()[:32], lambda d: f"api_key: {base64.b64encode(d).decode()[:30]}"]
+    texts = [f"some words {known[i % 4](d)} and more" for i, d in enumerate(digests[:100])]
+    texts += [f"number {10**15 + 7919 * i} in a list, see docs/archive/2024/page{i} or part-{i}-of-the-story" for i in range(100)]
+    texts += [f"we then used {forms[i % 2](d)} for the upload" for i, d in enumerate(digests[100:])]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id for r in rows if "model:" in r.spans}
+    assert len(found & set(range(200, 300))) >= 80
+    assert not found & set(range(100, 200))
+
+
 def test_web_archive_records(spark, tmp_path):
     page = "<html><head><script>var a='</p>';</script></head><body><p>One &amp; <b>two</b></p><!-- x --><div>three</div></body></html>"
     assert plain_text(page) == "One & two\nthree"
