@@ -28,27 +28,30 @@ BLOCK_WORDS = 1_000_000
 #: Candidate positions that are intersected at a time.
 CANDIDATES = 1_000_000
 
-INDEX_SCHEMA = "doc_ids array<long>, first array<int>, terms binary, term_first binary, positions binary"
+INDEX_SCHEMA = "row_keys array<long>, doc_ids array<long>, first array<int>, terms binary, term_first binary, positions binary"
 
 
 def build_index(documents: DataFrame) -> DataFrame:
-    """Positional postings of every word of every document, some documents to a row."""
+    """Positional postings of every word of every document, some documents to a row.
+
+    Each document gets a key of its own, as a doc_id can be missing or repeated.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in read_texts(batch.column(1), ALPHANUMERIC, lower=True):
                 order = np.argsort(group.hashes, kind="stable").astype(np.int32)
                 terms, term_first = np.unique(group.hashes[order], return_index=True)
-                ids = batch.column(0)[group.begin : group.begin + len(group)]
+                own = slice(group.begin, group.begin + len(group))
                 yield pa.RecordBatch.from_arrays([
-                    pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                    *(pa.ListArray.from_arrays(pa.array([0, len(group)], pa.int32()), batch.column(i)[own]) for i in (2, 0)),
                     pa.array([group.first.astype(np.int32)], pa.list_(pa.int32())),
                     pa.array([terms.tobytes()], pa.binary()),
                     pa.array([term_first.astype(np.int32).tobytes()], pa.binary()),
                     pa.array([order.tobytes()], pa.binary()),
-                ], ["doc_ids", "first", "terms", "term_first", "positions"])
+                ], ["row_keys", "doc_ids", "first", "terms", "term_first", "positions"])
 
-    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row_key")]
     return documents.select(*columns).mapInArrow(read, INDEX_SCHEMA)
 
 
@@ -115,10 +118,11 @@ class Postings:
         return chosen[row], start
 
 
-def search(index: DataFrame, item_ids: list[int], words: list[np.ndarray], size: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:
+def search(index: DataFrame, item_ids: list[int | None], words: list[np.ndarray], size: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:
     """Documents that hold a window of an item, with the words inside such windows.
 
-    Returns ``doc_id``, ``words`` (numbers of the words that are hit) and ``items``.
+    Returns ``row_key``, ``words`` (numbers of the words that are hit) and ``items``, the ids
+    of the items that have one.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,18 +141,18 @@ def search(index: DataFrame, item_ids: list[int], words: list[np.ndarray], size:
                 pairs = np.unique(np.concatenate(pairs), axis=0)
                 found = np.unique(pairs[:, 0])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([row["doc_ids"][d] for d in found], pa.int64()),
+                    pa.array([row["row_keys"][d] for d in found], pa.int64()),
                     pa.array([hit[slice(*np.searchsorted(hit, first[d : d + 2]))] - first[d] for d in found], pa.list_(pa.int64())),
-                    pa.array([[item_ids[i] for i in pairs[pairs[:, 0] == d, 1]] for d in found], pa.list_(pa.int64())),
-                ], ["doc_id", "words", "items"])
+                    pa.array([[item_ids[i] for i in pairs[pairs[:, 0] == d, 1] if item_ids[i] is not None] for d in found], pa.list_(pa.int64())),
+                ], ["row_key", "words", "items"])
 
-    return index.mapInArrow(read, "doc_id long, words array<long>, items array<long>")
+    return index.mapInArrow(read, "row_key long, words array<long>, items array<long>")
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
     """Item ids and the words of their texts, a bounded number of words at a time."""
     ids, words, size = [], [], 0
-    rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null")
+    rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     for item_id, text in rows.toLocalIterator():
         own = next(read_texts(pa.array([text], pa.string()), ALPHANUMERIC, lower=True)).hashes
         if len(own):
@@ -168,24 +172,24 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are runs of letters and digits, without case. A window is 13 consecutive words of
     an item, or the whole of a shorter item. Returns ``doc_id``, ``n_words``, ``n_hit``,
     ``n_items``, ``items_sha256`` (of the item ids, sorted as text and comma-joined) and
-    ``contaminated``: at least one word in twenty is hit. A NULL text has no words. Items
-    without an id or without words are not looked for. Rows that repeat a doc_id each give a
-    row, with the findings of all their texts.
+    ``contaminated``: at least one word in twenty is hit. A NULL text has no words. Passages
+    of items without an id count as hits, but not among the items. Every row is judged by its
+    own text, also where rows repeat a doc_id or have none.
     """
     spark = documents.sparkSession
     index = RunTables(spark, "contamination").store(build_index(documents), "index")
-    rows = index.select(F.arrays_zip("doc_ids", F.slice("first", 1, F.size("doc_ids")).alias("begin"), F.slice("first", 2, F.size("doc_ids")).alias("end")).alias("docs"))
-    rows = rows.select(F.inline("docs").alias("doc_id", "begin", "end")).select("doc_id", (F.col("end") - F.col("begin")).cast("long").alias("n_words"))
-    found = spark.createDataFrame([], "doc_id long, words array<long>, items array<long>")
+    rows = index.select(F.arrays_zip("row_keys", "doc_ids", F.slice("first", 1, F.size("doc_ids")).alias("begin"), F.slice("first", 2, F.size("doc_ids")).alias("end")).alias("docs"))
+    rows = rows.select(F.inline("docs").alias("row_key", "doc_id", "begin", "end")).select("row_key", "doc_id", (F.col("end") - F.col("begin")).cast("long").alias("n_words"))
+    found = spark.createDataFrame([], "row_key long, words array<long>, items array<long>")
     for item_ids, words in _blocks(benchmark):
         found = found.union(search(index, item_ids, words))
-    found = found.groupBy(F.col("doc_id").alias("found_id")).agg(
+    found = found.groupBy("row_key").agg(
         F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")).cast("array<string>"))).alias("items"),
     )
     items = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce(F.size("words"), F.lit(0)).cast("long")
-    return rows.join(found, rows["doc_id"] == F.col("found_id"), "left").select(
+    return rows.join(found, "row_key", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
