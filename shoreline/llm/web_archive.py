@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import html
 import re
+import zlib
 from collections.abc import Iterator
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -32,6 +33,7 @@ COMMENT = re.compile(r"<!--.*?-->", re.DOTALL)
 UNSEEN = re.compile(r"<(script|style|template|noscript)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
 BREAK = re.compile(r"</?(?:p|div|li|h[1-6]|br|tr|td|th|article|section|ul|ol|table|title|nav|blockquote|pre)\b[^>]*>", re.IGNORECASE)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
 
@@ -60,6 +62,61 @@ def _header(head: str, name: str) -> str:
     return next((v.strip() for k, _, v in (line.partition(":") for line in head.split("\r\n")[1:]) if k.strip().lower() == name), "")
 
 
+def _unchunked(data: bytes) -> bytes:
+    """The body without its chunk sizes; unchanged if it was stored without them."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(data, at):
+        length = int(size[1], 16)
+        parts.append(data[size.end() : size.end() + length])
+        at = size.end() + length + 2
+        if not length:
+            break
+    return b"".join(parts) if parts else data
+
+
+def _inflated(data: bytes, window_bits: int) -> bytes:
+    """All members of a zlib or gzip stream, as far as it is whole."""
+    parts = []
+    while data:
+        stream = zlib.decompressobj(window_bits)
+        try:
+            for begin in range(0, len(data), 1024):
+                parts.append(stream.decompress(data[begin : begin + 1024]))
+        except zlib.error:
+            break
+        data = stream.unused_data
+    return b"".join(parts)
+
+
+def _decompressed(data: bytes, codec: str) -> bytes:
+    parts = []
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(data), codec) as stream:
+            while part := stream.read(1024):
+                parts.append(part)
+    except OSError:
+        pass
+    return b"".join(parts)
+
+
+def decoded_payload(head: str, payload: bytes) -> bytes:
+    """The payload without the transfer and content encodings that its headers name.
+
+    Archives often keep the headers of bodies that they store decoded, so a body that is not
+    in the named encoding stays as it is. Encodings other than chunked, gzip, deflate, br and
+    zstd are not undone.
+    """
+    names = f"{_header(head, 'content-encoding')},{_header(head, 'transfer-encoding')}".lower().split(",")
+    for name in reversed([n.strip() for n in names]):
+        if name == "chunked":
+            payload = _unchunked(payload)
+        elif name in ("gzip", "x-gzip", "deflate"):
+            payload = _inflated(payload, 47) or (name == "deflate" and _inflated(payload, -15)) or payload
+        elif name in ("br", "zstd"):
+            payload = _decompressed(payload, {"br": "brotli"}.get(name, name)) or payload
+    return payload
+
+
 def derived_records(record_id: str, target_uri: str | None, date: str | None, block: bytes) -> Iterator[dict]:
     head, payload = split_response(block)
     kind = _header(head, "content-type") or "text/html"
@@ -67,13 +124,14 @@ def derived_records(record_id: str, target_uri: str | None, date: str | None, bl
     status = head.split(" ")[1] if head.count(" ") else ""
     facts = f"via: {target_uri or ''}\r\nhttp-status: {status}\r\nmime-type: {kind.partition(';')[0].strip()}\r\npayload-length: {len(payload)}\r\n"
     blocks = [("metadata", "application/warc-fields", facts)]
-    if kind.startswith(("text/", "application/xhtml")):
+    if kind.lower().startswith(("text/", "application/xhtml")):
+        payload = decoded_payload(head, payload)
         charset = CHARSET.search(kind)
         try:
             text = payload.decode(charset[1] if charset else "utf-8", "replace")
         except LookupError:
             text = payload.decode("utf-8", "replace")
-        blocks.append(("conversion", "text/plain; charset=utf-8", text if kind.startswith("text/plain") else plain_text(text)))
+        blocks.append(("conversion", "text/plain; charset=utf-8", text if kind.lower().startswith("text/plain") else plain_text(text)))
     for record_type, content_type, text in blocks:
         data = text.encode("utf-8", "replace")
         own_id = f"urn:uuid:{uuid5(NAMESPACE_URL, f'{record_id} {record_type}')}"

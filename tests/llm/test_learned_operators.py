@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoreline.llm.boosting import fit_trees
@@ -15,7 +18,7 @@ from shoreline.llm.line_quality import line_quality
 from shoreline.llm.quality_rules import judge
 from shoreline.llm.secrets import find_secrets
 from shoreline.llm.toxicity import toxicity
-from shoreline.llm.web_archive import build_derivatives, digest, plain_text, write_archives
+from shoreline.llm.web_archive import build_derivatives, derived_records, digest, plain_text, write_archives
 from shoreline.session import load_table
 
 
@@ -121,7 +124,26 @@ def test_web_archive_records(spark, tmp_path):
     assert text.block == "café" and text.content_length == 5 and text.source_payload_digest == digest("café".encode("latin-1"))
     written = write_archives(records, str(tmp_path / "archive")).collect()
     assert sum(r.n_records for r in written) == 4
-    import gzip
-
     stored = b"".join(gzip.open(r.path).read() for r in written)
     assert stored.count(b"WARC/1.1\r\n") == 4 and b"WARC-Refers-To: <urn:a>" in stored
+
+
+def test_web_archive_text_of_encoded_responses():
+    page = b"<p>One</p><p>" + b"two " * 2000 + b"</p>"
+    chunked = b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in (page[:700], page[700:])) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "brotli") as out:
+        out.write(page)
+    zipped = gzip.compress(page)
+    bodies = [
+        ("Transfer-Encoding: chunked", chunked), ("Content-Encoding: gzip", zipped), ("Content-Encoding: deflate", zlib.compress(page)),
+        ("Content-Encoding: deflate", raw.compress(page) + raw.flush()), ("content-encoding: BR", sink.getvalue().to_pybytes()),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", b"%x\r\n%s\r\n0\r\n\r\n" % (len(zipped), zipped)),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page), ("X-Other: 1", page),
+    ]
+    for header, body in bodies:
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: Text/HTML\r\n{header}\r\n\r\n".encode() + body
+        records = {r["record_type"]: r for r in derived_records("urn:a", None, None, block)}
+        assert records["conversion"]["block"] == plain_text(page.decode()), header
+        assert records["conversion"]["source_payload_digest"] == digest(body)
