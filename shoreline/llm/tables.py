@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.session import run_folder
+from shoreline.sources.storage import delete_own
 
 
 class RunTables:
@@ -19,13 +20,22 @@ class RunTables:
         self.spark = spark
         self.folder = run_folder(spark, job)
         self.count = 0
+        self.latest: dict[str, str] = {}
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         self.count += 1
         path = f"{self.folder}/{self.count:03d}-{name}"
         rows.write.parquet(path)
+        self.latest[name] = path
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, then remove this run's earlier table of that name, which nothing reads any more."""
+        earlier = self.latest[name]
+        stored = self.store(rows, name)
+        delete_own(self.spark, earlier)
+        return stored
+
 
 def connected_components(edges: DataFrame, tables: RunTables) -> DataFrame:
     """Every node that has an edge (columns ``a``, ``b``) with the smallest node it reaches.
