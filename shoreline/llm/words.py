@@ -129,19 +129,25 @@ class Texts:
         return self.hashes[self.first[i] : self.first[i + 1]]
 
 
-def read_texts(column: pa.Array, word_class: np.ndarray = NON_SPACE, lower: bool = False) -> Iterator[Texts]:
-    """The words of a text column, a bounded number of bytes at a time; NULL has none."""
+def text_groups(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive texts of a column, a bounded number of bytes at a time, and the first one's row."""
     raw: list[bytes] = []
     size = begin = 0
     values = column.cast(pa.large_binary())
     for i in range(len(values)):
         text = values[i].as_py() or b""
         if raw and size + len(text) > GROUP_BYTES:
-            yield _texts(begin, raw, word_class, lower)
+            yield begin, raw
             raw, size, begin = [], 0, i
         raw.append(text)
         size += len(text) + 1
     if raw:
+        yield begin, raw
+
+
+def read_texts(column: pa.Array, word_class: np.ndarray = NON_SPACE, lower: bool = False) -> Iterator[Texts]:
+    """The words of a text column, a bounded number of bytes at a time; NULL has none."""
+    for begin, raw in text_groups(column):
         yield _texts(begin, raw, word_class, lower)
 
 
