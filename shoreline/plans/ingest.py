@@ -36,6 +36,8 @@ from shoreline.sources.catalog import read_table, table_sink
 from shoreline.sources.files import parquet_overwrite
 
 BATCH_COLUMN = "ingest_batch"
+#: A file of this name marks a batch that holds the rows of all earlier ones; Spark's readers pass over it.
+WHOLE_BATCH = "_holds_earlier_batches"
 _COMMIT_FILE = re.compile(r"^commit-(\d{20})\.json$")
 _SHARD = re.compile(r"^shard-\d{12}$")
 _INTEGER = re.compile(r"^\s*[+-]?\d+\s*$")
@@ -66,6 +68,8 @@ class Commit:
     rows: int
     #: Columns of the dataset up to this batch, as Spark's schema JSON.
     schema: str | None = field(default=None, compare=False)
+    #: The first batch that readers see; a compacted batch holds the rows of all earlier ones.
+    first: int = 0
 
 
 class CommitLog:
@@ -107,13 +111,14 @@ class CommitLog:
         except json.JSONDecodeError as exc:
             raise InvalidMarkError(f"commit record for batch {batch} is not readable") from exc
         mark = record.get("mark")
-        return Commit(int(record["batch"]), parse_mark(None if mark is None else str(mark)), int(record.get("rows", 0)), record.get("schema"))
+        return Commit(int(record["batch"]), parse_mark(None if mark is None else str(mark)), int(record.get("rows", 0)), record.get("schema"),
+                      int(record.get("first", 0)))
 
     def append(self, commit: Commit) -> None:
         shard = self._shard(commit.batch)
         storage.make_folder(self.spark, shard)
         record = json.dumps({"batch": commit.batch, "mark": None if commit.mark is None else str(commit.mark),
-                             "rows": commit.rows, "schema": commit.schema})
+                             "rows": commit.rows, "schema": commit.schema, "first": commit.first})
         storage.write_text_atomically(self.spark, f"{shard}/commit-{commit.batch:020d}.json", record)
 
 
@@ -178,6 +183,12 @@ def _landed_rows(spark: SparkSession, path: str, schema: str | None = None) -> D
     return rows if len(batches) == 1 else rows.unionByName(batches[1], allowMissingColumns=True)
 
 
+def first_whole_batch(spark: SparkSession, path: str) -> int:
+    """The newest batch that replaces all earlier ones, known by a file in its folder; else 0."""
+    marked = storage.matching_paths(spark, f"{path}/{BATCH_COLUMN}=*/{WHOLE_BATCH}")
+    return max((int(p.split("/")[-2].split("=")[1]) for p in marked), default=0)
+
+
 def _joined_schema(earlier: str | None, source: DataFrame) -> str:
     """The source's columns, and those of earlier batches that it no longer has."""
     fields = list(source.schema.fields)
@@ -203,9 +214,13 @@ class PathSink:
         writer.parquet(self.path)
 
     def read(self, spark: SparkSession, last: Commit | None) -> DataFrame:
-        data = _landed_rows(spark, self.path, None if last is None else last.schema)
-        visible = F.lit(False) if last is None else F.col(BATCH_COLUMN) <= F.lit(last.batch)
-        return data.where(visible).drop(BATCH_COLUMN)
+        return self.read_batches(spark, last).drop(BATCH_COLUMN)
+
+    def read_batches(self, spark: SparkSession, last: Commit | None) -> DataFrame:
+        """The committed rows with their batch."""
+        if last is None:
+            return _landed_rows(spark, self.path).where(F.lit(False))
+        return _landed_rows(spark, self.path, last.schema).where(F.col(BATCH_COLUMN).between(last.first, last.batch))
 
     def holds_data(self, spark: SparkSession) -> bool:
         return any(not name.startswith(("_", ".")) for name in storage.list_names(spark, self.path))
@@ -334,7 +349,7 @@ def incremental_ingest(
         sink.discard(spark, batch)
     refuse_null_keys(metrics)
     high = int(metrics["high"])
-    log.append(Commit(batch, high, int(metrics["rows"]), _joined_schema(None if full else last.schema, source)))
+    log.append(Commit(batch, high, int(metrics["rows"]), _joined_schema(None if full else last.schema, source), 0 if full else last.first))
     if staged is not None:
         storage.delete_own(spark, staged)
     return IngestRun(batch, low, high, int(metrics["rows"]), full, True, results)
@@ -383,7 +398,8 @@ def recover_mark(spark: SparkSession, landed_path: str, key: str, state_path: st
     Returns one row ``(mark, landed_rows)``: the largest non-NULL key (NULL when there is
     none) and the number of landed rows, from one aggregation.
     """
-    landed = _landed_rows(spark, landed_path)
+    first = first_whole_batch(spark, landed_path)
+    landed = _landed_rows(spark, landed_path).where(F.col(BATCH_COLUMN) >= first)
     r = landed.agg(F.max(key).alias("mark"), F.count(F.lit(1)).alias("landed_rows"), F.max(BATCH_COLUMN).alias("batch")).first()
     mark = r["mark"]
     if mark is not None:
@@ -391,7 +407,7 @@ def recover_mark(spark: SparkSession, landed_path: str, key: str, state_path: st
         latest = log.latest_batch()
         # Records are never replaced: an unusable latest one is followed by a new number.
         batch = int(r["batch"]) if latest is None else max(int(r["batch"]), latest + 1)
-        log.append(Commit(batch, int(mark), int(r["landed_rows"]), landed.drop(BATCH_COLUMN).schema.json()))
+        log.append(Commit(batch, int(mark), int(r["landed_rows"]), landed.drop(BATCH_COLUMN).schema.json(), first))
     schema = T.StructType(
         [T.StructField("mark", T.LongType(), True), T.StructField("landed_rows", T.LongType(), False)]
     )
@@ -406,7 +422,7 @@ def deduplicate_landed(spark: SparkSession, landed_path: str, key: str, staging_
     later runs and readers find them. Returns the repaired dataset.
     """
     batched = any(n.startswith(f"{BATCH_COLUMN}=") for n in storage.list_names(spark, landed_path))
-    landed = _landed_rows(spark, landed_path)
+    landed = _landed_rows(spark, landed_path).where(F.col(BATCH_COLUMN) >= first_whole_batch(spark, landed_path))
     staged = f"{staging_path.rstrip('/')}/repair-{uuid.uuid4().hex[:12]}"
     parquet_overwrite((landed if batched else landed.drop(BATCH_COLUMN)).dropDuplicates([key]), staged)
     parquet_overwrite(spark.read.parquet(staged), landed_path, partition_by=[BATCH_COLUMN] if batched else None)

@@ -43,6 +43,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [str(status.getPath().getName()) for status in fs.listStatus(jpath)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    return [str(status.getPath().toString()) for status in fs.globStatus(jpath) or []]
+
+
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file under a temporary name, then rename it into place.
 

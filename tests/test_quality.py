@@ -129,6 +129,12 @@ def test_contract_checks_match_reference_sql(spark, tables_dir, duck):
     assert_matches_sql(check_contract_job(spark, tables_dir), duck, CHECK_CONTRACT_SQL)
 
 
+def test_residents_contract_checks_every_column_but_the_city(spark, tables_dir):
+    got = {(r["check"], r["column"]) for r in check_contract_job(spark, tables_dir).where("table_name = 'residents'").collect()}
+    assert got == {("type", "id"), ("type", "name"), ("type", "age"), ("type", "city"),
+                   ("not_null", "id"), ("not_null", "name"), ("not_null", "age"), ("unique_key", "id")}
+
+
 def test_contract_reports_wrong_types_missing_columns_and_duplicate_keys(spark):
     df = spark.createDataFrame([(1, "a"), (1, None), (None, "c")], "id bigint, name string")
     contract = TableContract(
