@@ -189,7 +189,7 @@ def first_whole_batch(spark: SparkSession, path: str) -> int:
     return max((int(p.split("/")[-2].split("=")[1]) for p in marked), default=0)
 
 
-def _joined_schema(earlier: str | None, source: DataFrame) -> str:
+def joined_schema(earlier: str | None, source: DataFrame) -> str:
     """The source's columns, and those of earlier batches that it no longer has."""
     fields = list(source.schema.fields)
     known = {f.name for f in fields}
@@ -259,7 +259,7 @@ class IngestRun:
     results: DataFrame | None = None
 
 
-def _check_key(source: DataFrame, key: str) -> None:
+def check_key(source: DataFrame, key: str) -> None:
     require_columns(source, [key])
     if not isinstance(source.schema[key].dataType, T.IntegralType):
         raise TypeError(f"incremental key {key!r} must be an integer column, not {source.schema[key].dataType}")
@@ -291,7 +291,7 @@ def incremental_ingest(
     sink = PathSink(sink) if isinstance(sink, str) else sink
     log = CommitLog(spark, state_path)
     last = log.last()
-    _check_key(source, key)
+    check_key(source, key)
     low = None if last is None else last.mark
     full = last is None or low is None
     batch = (0 if last is None else last.batch) + 1
@@ -349,7 +349,7 @@ def incremental_ingest(
         sink.discard(spark, batch)
     refuse_null_keys(metrics)
     high = int(metrics["high"])
-    log.append(Commit(batch, high, int(metrics["rows"]), _joined_schema(None if full else last.schema, source), 0 if full else last.first))
+    log.append(Commit(batch, high, int(metrics["rows"]), joined_schema(None if full else last.schema, source), 0 if full else last.first))
     if staged is not None:
         storage.delete_own(spark, staged)
     return IngestRun(batch, low, high, int(metrics["rows"]), full, True, results)
