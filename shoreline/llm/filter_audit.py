@@ -4,8 +4,8 @@ The texts become a sparse document-term matrix. Tasks cut the documents into sha
 compressed sparse row form, first with a dictionary of their own; the words of all these
 dictionaries get one global code each, and the shards are rewritten with it. Row sums are word
 counts and the nonzero entries of a row its distinct words, which decide the first two
-filters. Only a shard's distinct words are shuffled, so a word that stands in every document
-costs one row per shard.
+filters. Only a shard's distinct words are shuffled, packed by ranges of their hashes, so a
+word that stands in every document costs eight bytes per shard.
 
 Documents with the same failures behave alike in every order. They are counted together once,
 and the orders are worked out on these counts.
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoreline.llm.packing import packed, packed_steps, unpacked, unpacked_steps
 from shoreline.llm.tables import RunTables
 from shoreline.llm.words import Texts, read_texts
 from shoreline.session import load_table
@@ -37,16 +38,19 @@ _SYMBOL[list(SYMBOLS)] = 1
 # Every code point has one byte outside 80-BF.
 _POINT[[*range(0x80), *range(0xC0, 256)]] = 1
 
+#: Words (a word counts once per shard) that are given codes together.
+GROUP_WORDS = 1 << 21
+
 _ROWS = {"doc_id": "long", "source": "string", "text_name": "binary", "points": "long", "capitals": "long", "symbols": "long"}
-_SHARD = ", ".join(["shard string", *(f"{name} array<{kind}>" for name, kind in _ROWS.items()), "first array<int>", "counts array<int>"])
+_SHARD = ", ".join(["shard string", *(f"{name} array<{kind}>" for name, kind in _ROWS.items()), "first array<int>"])
 
 
 def _lists(**values) -> pa.RecordBatch:
-    """One row whose columns are lists, but for the shard's name."""
-    kinds = {"shard": pa.string(), "doc_id": pa.list_(pa.int64()), "source": pa.list_(pa.string()), "text_name": pa.list_(pa.binary())}
-    integers = {"first": pa.list_(pa.int32()), "terms": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())}
-    kinds = {name: (kinds | integers).get(name, pa.list_(pa.int64())) for name in values}
-    return pa.RecordBatch.from_arrays([pa.array([v], kinds[name]) for name, v in values.items()], list(values))
+    """One row; columns are lists of integers unless they are named here."""
+    kinds = {"shard": pa.string(), "source": pa.list_(pa.string()), "text_name": pa.list_(pa.binary()), "first": pa.list_(pa.int32()),
+             "group": pa.int32(), "n_entries": pa.int32(), "n_terms": pa.int32()}
+    columns = [pa.array([v], pa.binary() if isinstance(v, bytes) else kinds.get(name, pa.list_(pa.int64()))) for name, v in values.items()]
+    return pa.RecordBatch.from_arrays(columns, list(values))
 
 
 def _totals(texts: Texts, worth: np.ndarray) -> np.ndarray:
@@ -71,11 +75,36 @@ def _local_shards(documents: DataFrame) -> DataFrame:
                     shard=uuid.uuid4().hex, doc_id=batch.column(0)[rows], source=batch.column(1)[rows],
                     text_name=[hashlib.blake2b(raw, digest_size=16).digest() for raw in texts.raw],
                     points=_totals(texts, _POINT), capitals=_totals(texts, _CAPITAL), symbols=_totals(texts, _SYMBOL),
-                    first=np.searchsorted(entries, np.arange(len(texts) + 1) * len(words)), counts=counts,
-                    terms=entries % max(len(words), 1), words=words.view(np.int64),
+                    first=np.searchsorted(entries, np.arange(len(texts) + 1) * len(words)), n_entries=len(entries), n_terms=len(words),
+                    counts=packed(counts.astype(np.int32)), terms=packed_steps((entries % max(len(words), 1)).astype(np.int32)), words=packed(words),
                 )
 
-    return documents.mapInArrow(read, f"{_SHARD}, terms array<int>, words array<long>")
+    return documents.mapInArrow(read, f"{_SHARD}, n_entries int, n_terms int, counts binary, terms binary, words binary")
+
+
+def _words_by_group(shards: DataFrame, groups: int) -> DataFrame:
+    """A shard's words, in the order of their hashes, cut into equal ranges of hashes."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = unpacked(row["words"], row["n_terms"], np.uint64)
+                group = ((words >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+                edges = np.searchsorted(group, np.arange(groups + 1))
+                for k in np.flatnonzero(np.diff(edges)).tolist():
+                    part = words[edges[k] : edges[k + 1]]
+                    yield _lists(group=k, shard=row["shard"], n_terms=len(part), words=packed(part))
+
+    return shards.select("shard", "n_terms", "words").mapInArrow(read, "group int, shard string, n_terms int, words binary")
+
+
+def _numbered_words(group: pa.Table) -> pa.Table:
+    """The number of each shard's words among all distinct words of the group."""
+    rows = group.to_pylist()
+    words = [unpacked(row["words"], row["n_terms"], np.uint64) for row in rows]
+    distinct = np.unique(np.concatenate(words))
+    numbers = [packed_steps(np.searchsorted(distinct, own).astype(np.int32)) for own in words]
+    return group.select(["shard", "group", "n_terms"]).append_column("numbers", pa.array(numbers, pa.binary()))
 
 
 def _with_codes(shards: DataFrame) -> DataFrame:
@@ -85,31 +114,34 @@ def _with_codes(shards: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                first, counts, terms, codes = (
-                    np.asarray(row.pop(name).values if row[name].is_valid else [], np.int64) for name in ("first", "counts", "terms", "codes"))
-                running = np.concatenate([[0], np.cumsum(counts)])
-                lists = {name: value.as_py() if name == "shard" else value.values for name, value in row.items()}
-                yield _lists(**lists, first=first, counts=counts, codes=codes[terms], n_words=np.diff(running[first]), n_distinct=np.diff(first))
+                n_entries, groups = row["n_entries"].as_py(), sorted(row["coded"].as_py() or [], key=lambda g: g["group"])
+                codes = np.concatenate([np.zeros(0, np.int64), *(
+                    (g["group"] << 32) + unpacked_steps(g["numbers"], g["n_terms"], np.int32).astype(np.int64) for g in groups)])
+                first = row["first"].values.to_numpy()
+                counts = unpacked(row["counts"].as_py(), n_entries, np.int32)
+                terms = unpacked_steps(row["terms"].as_py(), n_entries, np.int32)
+                running = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+                yield _lists(shard=row["shard"].as_py(), **{name: row[name].values for name in _ROWS}, first=first, counts=counts,
+                             codes=codes[terms], n_words=np.diff(running[first]), n_distinct=np.diff(first))
 
-    return shards.mapInArrow(read, f"{_SHARD}, codes array<long>, n_words array<long>, n_distinct array<long>")
+    return shards.mapInArrow(read, f"{_SHARD}, counts array<long>, codes array<long>, n_words array<long>, n_distinct array<long>")
 
 
-def term_matrix(documents: DataFrame, tables: RunTables) -> tuple[DataFrame, DataFrame]:
-    """The sparse document-term matrix of ``documents`` and its dictionary.
+def term_matrix(documents: DataFrame, tables: RunTables) -> DataFrame:
+    """The sparse document-term matrix of ``documents``, in shards.
 
-    A matrix row is a shard: the entries of its i-th document are ``first[i]`` to
-    ``first[i + 1]`` of ``codes`` and ``counts``. The dictionary gives each word, known by a
-    64-bit hash, its ``code``. Texts are read whole; NULL is empty.
+    The entries of a shard's i-th document are ``first[i]`` to ``first[i + 1]`` of ``codes``
+    and ``counts``. A code stands for the same word in all shards; words are told apart by a
+    64-bit hash. Texts are read whole; NULL is empty.
     """
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
         F.col("text").cast("string").alias("text"))
     shards = tables.store(_local_shards(texts), "shards")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = tables.store(words.select("word").distinct().withColumn("code", F.monotonically_increasing_id()), "dictionary")
-    coded = words.join(dictionary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "code"))).alias("coded"))
-    encoded = shards.drop("words").join(coded.select("shard", F.col("coded.code").alias("codes")), "shard", "left")
-    return tables.store(_with_codes(encoded), "matrix"), dictionary
+    groups = (shards.agg(F.sum("n_terms")).first()[0] or 0) // GROUP_WORDS + 1
+    numbered = _words_by_group(shards, groups).groupBy("group").applyInArrow(_numbered_words, "shard string, group int, n_terms int, numbers binary")
+    coded = numbered.groupBy(F.col("shard").alias("coded_shard")).agg(F.collect_list(F.struct("group", "n_terms", "numbers")).alias("coded"))
+    return _with_codes(shards.drop("words").join(coded, shards["shard"] == coded["coded_shard"], "left").drop("coded_shard"))
 
 
 def _failures(matrix: DataFrame, min_words: int) -> DataFrame:
@@ -164,10 +196,9 @@ def audit_filters(documents: DataFrame, labels: DataFrame, min_words: int = 200)
     read; an empty table gives no rows.
     """
     tables = RunTables(documents.sparkSession, "filter-audit")
-    matrix, _ = term_matrix(documents, tables)
     marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("labelled")).agg(
         F.max(F.when(F.col("quality") == 1, 1).otherwise(0)).alias("good"), F.max(F.when(F.col("toxic") == 1, 1).otherwise(0)).alias("toxic"))
-    judged = _failures(matrix, min_words)
+    judged = _failures(term_matrix(documents, tables), min_words)
     judged = judged.join(marks, judged["doc_id"] == marks["labelled"], "left").fillna(0, ["good", "toxic"]).drop("labelled")
     judged = tables.store(judged, "judged")
 

@@ -8,6 +8,7 @@ from itertools import permutations
 
 import pytest
 
+from shoreline.llm import filter_audit
 from shoreline.llm.filter_audit import audit_filters, term_matrix
 from shoreline.llm.tables import RunTables
 from shoreline.session import load_table
@@ -71,14 +72,15 @@ def test_odd_rows(spark):
     assert audit_filters(frame.where("false"), labels).count() == 0
 
 
-def test_matrix_counts_every_word(spark):
+@pytest.mark.parametrize("group_words", [1 << 21, 16])
+def test_matrix_counts_every_word(spark, monkeypatch, group_words):
+    monkeypatch.setattr(filter_audit, "GROUP_WORDS", group_words)
     frame = spark.createDataFrame([(i, f"the {'x ' * i}w{i}", "a") for i in range(40)], "doc_id long, text string, source string").repartition(4)
-    matrix, dictionary = term_matrix(frame, RunTables(spark, "matrix-test"))
-    assert dictionary.select("code").distinct().count() == dictionary.count() == 42
+    matrix = term_matrix(frame, RunTables(spark, "matrix-test"))
     columns = Counter()
     for shard in matrix.collect():
         for i, doc_id in enumerate(shard["doc_id"]):
             entries = slice(shard["first"][i], shard["first"][i + 1])
             assert sorted(shard["counts"][entries]) == sorted([1, 1] + [doc_id] * (doc_id > 0))
             columns.update(shard["codes"][entries])
-    assert sorted(columns.values())[-3:] == [1, 39, 40]
+    assert sorted(columns.values()) == [1] * 40 + [39, 40]
