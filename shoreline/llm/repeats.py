@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoreline.llm.packing import packed, packed_steps, unpacked, unpacked_steps
 from shoreline.llm.tables import RunTables
 from shoreline.llm.words import mix, span_hashes, text_groups
 from shoreline.session import load_table
@@ -155,19 +156,6 @@ def _gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
-
-
-def _packed_steps(values: np.ndarray) -> bytes:
-    """Mostly rising values, as the steps between them."""
-    return _packed(np.diff(values, prepend=values.dtype.type(0)))
-
-
-def _unpacked(data: bytes, count: int, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, count * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
-
-
 def _row(**values) -> pa.RecordBatch:
     kinds = {str: pa.string(), bytes: pa.binary(), int: pa.int32()}
     return pa.RecordBatch.from_arrays([pa.array([v], kinds[type(v)]) for v in values.values()], list(values))
@@ -188,7 +176,7 @@ def _text_blocks(documents: DataFrame) -> DataFrame:
 def _stored_pieces(block: dict) -> tuple[np.ndarray, Pieces, np.ndarray]:
     """Bytes and pieces of a block, and the doc_id of each piece; rows without one have none."""
     sizes = np.array(block["sizes"])
-    data = _unpacked(block["text"], int(sizes.sum()), np.uint8)
+    data = unpacked(block["text"], int(sizes.sum()), np.uint8)
     pieces = Pieces(data, sizes)
     known = np.array([i is not None for i in block["doc_id"]])
     pieces.keep(known[pieces.text])
@@ -217,7 +205,7 @@ def _block_anchors(blocks: DataFrame, groups: int) -> DataFrame:
                 anchors, counts = np.unique(anchors[fresh], return_counts=True)
                 for group, part in _by_group(anchors, groups):
                     yield _row(group=group, block=block["block"], count=len(part),
-                               anchors=_packed(anchors[part].astype(np.uint32)), documents=_packed(counts[part].astype(np.int32)))
+                               anchors=packed(anchors[part].astype(np.uint32)), documents=packed(counts[part].astype(np.int32)))
 
     return blocks.mapInArrow(read, "group int, block string, count int, anchors binary, documents binary")
 
@@ -225,8 +213,8 @@ def _block_anchors(blocks: DataFrame, groups: int) -> DataFrame:
 def _shared_anchors(group: pa.Table, most: int) -> pa.Table:
     """For each block its anchors that other documents have too, those of more than ``most`` apart."""
     rows = group.to_pylist()
-    anchors = np.concatenate([_unpacked(row["anchors"], row["count"], np.uint32) for row in rows])
-    documents = np.concatenate([_unpacked(row["documents"], row["count"], np.int32) for row in rows]).astype(np.int64)
+    anchors = np.concatenate([unpacked(row["anchors"], row["count"], np.uint32) for row in rows])
+    documents = np.concatenate([unpacked(row["documents"], row["count"], np.int32) for row in rows]).astype(np.int64)
     _, same = np.unique(anchors, return_inverse=True)
     total = np.bincount(same, documents)[same]
     out, begin = [], 0
@@ -264,14 +252,14 @@ def _dealt_pieces(blocks: DataFrame, groups: int) -> DataFrame:
                 begins -= np.searchsorted(np.cumsum(block["sizes"]) + np.arange(len(by_text)), begins, "right")
                 name = block["block"]
                 if len(begins):
-                    yield _row(group=int(docs[0] % groups), block=name, count=len(begins), text=b"", sizes=_packed(sizes.astype(np.int32)),
-                               anchors=b"", docs=b"", places=_packed_steps(begins.astype(np.int32)))
+                    yield _row(group=int(docs[0] % groups), block=name, count=len(begins), text=b"", sizes=packed(sizes.astype(np.int32)),
+                               anchors=b"", docs=b"", places=packed_steps(begins.astype(np.int32)))
                 pieces.keep(~settled)
                 docs = docs[~settled]
                 for group, part in _by_group(pieces.anchors, groups):
                     starts, sizes = pieces.starts[part], pieces.sizes[part]
-                    yield _row(group=group, block=name, count=len(part), text=_packed(_gathered(data, starts, sizes)), sizes=_packed(sizes.astype(np.int32)),
-                               anchors=_packed(pieces.anchors[part].astype(np.uint32)), docs=_packed_steps(docs[part]), places=_packed_steps(starts.astype(np.int32)))
+                    yield _row(group=group, block=name, count=len(part), text=packed(_gathered(data, starts, sizes)), sizes=packed(sizes.astype(np.int32)),
+                               anchors=packed(pieces.anchors[part].astype(np.uint32)), docs=packed_steps(docs[part]), places=packed_steps(starts.astype(np.int32)))
 
     return blocks.mapInArrow(read, "group int, block string, count int, text binary, sizes binary, anchors binary, docs binary, places binary")
 
@@ -371,10 +359,10 @@ def _compare_group(group: pa.Table) -> pa.Table:
     for row in group.to_pylist():
         number = len(blocks)
         blocks.append(row["block"])
-        sizes, places = _unpacked(row["sizes"], row["count"], np.int32), np.cumsum(_unpacked(row["places"], row["count"], np.int32))
+        sizes, places = unpacked(row["sizes"], row["count"], np.int32), unpacked_steps(row["places"], row["count"], np.int32)
         if row["text"]:
-            parts.append((_unpacked(row["text"], int(sizes.sum()), np.uint8), sizes.astype(np.int64), _unpacked(row["anchors"], row["count"], np.uint32),
-                          np.cumsum(_unpacked(row["docs"], row["count"], np.int64)), places, np.full(len(sizes), number)))
+            parts.append((unpacked(row["text"], int(sizes.sum()), np.uint8), sizes.astype(np.int64), unpacked(row["anchors"], row["count"], np.uint32),
+                          unpacked_steps(row["docs"], row["count"], np.int64), places, np.full(len(sizes), number)))
         else:
             spans.append((np.full(len(sizes), number), places, sizes))
     if parts:
