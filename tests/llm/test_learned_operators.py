@@ -105,10 +105,14 @@ def test_secrets_of_a_form_without_a_pattern(spark):
     texts = [f"some words {known[i % 4](d)} and more" for i, d in enumerate(digests[:100])]
     texts += [f"number {10**15 + 7919 * i} in a list, see docs/archive/2024/page{i} or part-{i}-of-the-story" for i in range(100)]
     texts += [f"we then used {forms[i % 2](d)} for the upload" for i, d in enumerate(digests[100:])]
+    # Keys that only show in the middle of a run of a hundred characters.
+    texts += [f"see {'ordinary' * 4}{base64.b64encode(d).decode()[:36]}{'ordinary' * 4} there" for d in digests[:40]]
+    texts += [f"see {'ordinary' * 12}word there {i}" for i in range(40)]
     rows = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     found = {r.doc_id for r in rows if "model:" in r.spans}
     assert len(found & set(range(200, 300))) >= 80
-    assert not found & set(range(100, 200))
+    assert len(found & set(range(300, 340))) >= 32
+    assert not found & {*range(100, 200), *range(340, 380)}
 
 
 def test_web_archive_records(spark, tmp_path):
