@@ -1,9 +1,10 @@
 """Recurring loads of growing sources into named catalog tables.
 
 A table is its own state: each turn adds the source rows whose key lies above the largest key
-that the table holds. A turn that stopped before its append was committed is simply repeated.
-Table formats with atomic commits make that exact under any failure; for plain Parquet tables
-it is as good as the file system's commit of one job.
+that the table holds. New tables get one partition per turn, which joins the catalog once its
+files are complete. A turn that stopped at any point before has changed nothing and is simply
+repeated. Tables that exist without such partitions are appended to, which is as safe as the
+commit of their format.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.operators.columns import keys_after
-from shoreline.plans.ingest import key_bounds
-from shoreline.sources.catalog import ensure_namespace, read_table, table_name, table_sink
+from shoreline.plans.ingest import BATCH_COLUMN, key_bounds
+from shoreline.sources.catalog import add_batch, create_batched, ensure_namespace, is_batched, read_table, table_name, table_sink
 
 
 def load_new_rows(source: DataFrame, key: str, table: str, namespace: str = "raw", location: str | None = None) -> int:
@@ -33,8 +34,14 @@ def load_new_rows(source: DataFrame, key: str, table: str, namespace: str = "raw
     bounds = key_bounds(fresh, key)
     if bounds.keyed_rows < bounds.rows:
         raise ValueError(f"{bounds.rows - bounds.keyed_rows} source rows have a NULL {key!r}")
-    if bounds.rows or not exists:
-        table_sink(keys_after(source, key, mark, bounds.high), table, "append", namespace, location=location)
+    if not exists:
+        create_batched(source, table, namespace, BATCH_COLUMN, location)
+    if bounds.rows:
+        rows = keys_after(source, key, mark, bounds.high)
+        if is_batched(spark, table, namespace, BATCH_COLUMN):
+            add_batch(rows, table, namespace, BATCH_COLUMN)
+        else:
+            table_sink(rows, table, "append", namespace, location=location)
     return bounds.rows
 
 

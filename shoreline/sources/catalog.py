@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +55,33 @@ def table_sink(
 
 def read_table(spark: SparkSession, table: str, namespace: str = "raw") -> DataFrame:
     return spark.table(table_name(table, namespace))
+
+
+def is_batched(spark: SparkSession, table: str, namespace: str, batch_column: str) -> bool:
+    """Whether the table exists with one partition per batch."""
+    name = table_name(table, namespace)
+    return spark.catalog.tableExists(name) and any(c.name == batch_column and c.isPartition for c in spark.catalog.listColumns(name))
+
+
+def create_batched(df: DataFrame, table: str, namespace: str, batch_column: str, location: str | None = None) -> None:
+    """An empty Parquet table with the columns of ``df`` and one partition per batch."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    place = f"LOCATION '{location}'" if location else ""
+    df.sparkSession.sql(
+        f"CREATE TABLE {table_name(table, namespace)} ({columns}, `{batch_column}` BIGINT) USING parquet PARTITIONED BY (`{batch_column}`) {place}")
+
+
+def add_batch(df: DataFrame, table: str, namespace: str, batch_column: str) -> int:
+    """Write ``df`` beside the table's other batches, then add it to the catalog as the next one.
+
+    Readers find data through the catalog's partitions, so adding the partition is the commit: a write that
+    stopped leaves files that nobody reads, and of two writers of one batch the second fails.
+    """
+    spark, name = df.sparkSession, table_name(table, namespace)
+    described = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    batches = [int(row["partition"].split("=")[1]) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    batch = max(batches, default=0) + 1
+    folder = f"{described['Location'].rstrip('/')}/batch-{batch}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{batch_column}` = {batch}) LOCATION '{folder}'")
+    return batch
