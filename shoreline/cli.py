@@ -83,6 +83,17 @@ def build_parser() -> argparse.ArgumentParser:
     inc.add_argument("--suite", help="suite to validate each batch with")
     inc.add_argument("--staging", help="staging folder for validated batches")
 
+    late = jobs.add_parser("late-commits", help="land every row whose key has not landed yet, however small it is")
+    _add_source(late)
+    late.add_argument("--key", required=True)
+    late.add_argument("--target", required=True)
+    late.add_argument("--state", required=True, help="commit-log folder, outside the dataset")
+
+    comp = jobs.add_parser("compact", help="rewrite a landed dataset of many small files into few larger ones")
+    comp.add_argument("--target", required=True)
+    comp.add_argument("--state", required=True)
+    comp.add_argument("--file-mb", type=int, default=256, help="size of the new files")
+
     sched = jobs.add_parser("schedule", help="load new rows into catalog tables at a set interval")
     sched.add_argument("--load", action="append", required=True, metavar="SOURCE=NAMESPACE.TABLE",
                        help="a Parquet dataset, or a database table with --jdbc-url, and its target; repeatable")
@@ -151,6 +162,15 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
                                         suite=suite, staging_path=args.staging)
         return {"job": "incremental", "batch": result.batch, "rows": result.rows, "mark": result.high,
                 "published": result.published}
+    if args.job == "late-commits":
+        from shoreline.plans.landed_keys import late_commit_ingest
+
+        return {"job": args.job, "rows": late_commit_ingest(_source(spark, args), args.key, args.target, args.state)}
+    if args.job == "compact":
+        from shoreline.plans.compact import compact_landed, replaced_folders
+
+        written = compact_landed(spark, args.target, args.state, args.file_mb << 20)
+        return {"job": "compact", "written": written, "replaced": replaced_folders(spark, args.target, args.state)}
     if args.job == "schedule":
         from shoreline.plans.schedule import load_new_rows, repeat
         from shoreline.sources.jdbc import jdbc_scan

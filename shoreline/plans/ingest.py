@@ -169,6 +169,8 @@ def _landed_rows(spark: SparkSession, path: str, schema: str | None = None) -> D
     recorded schema, the columns of all files are merged.
     """
     names = storage.list_names(spark, path)
+    if schema and not any(n.startswith(f"{BATCH_COLUMN}=") or n.endswith(".parquet") for n in names):
+        return empty_table(spark, schema).withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
     reader = spark.read.option("basePath", path)
     if schema:
         fields = T.StructType.fromJson(json.loads(schema)).fields
@@ -183,6 +185,11 @@ def _landed_rows(spark: SparkSession, path: str, schema: str | None = None) -> D
     return rows if len(batches) == 1 else rows.unionByName(batches[1], allowMissingColumns=True)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows with the columns of a recorded schema."""
+    return spark.createDataFrame([], T.StructType.fromJson(json.loads(schema)))
+
+
 def first_whole_batch(spark: SparkSession, path: str) -> int:
     """The newest batch that replaces all earlier ones, known by a file in its folder; else 0."""
     marked = storage.matching_paths(spark, f"{path}/{BATCH_COLUMN}=*/{WHOLE_BATCH}")
@@ -318,6 +325,12 @@ def incremental_ingest(
         if metrics["keyed"] < metrics["rows"]:
             raise ValueError(f"{metrics['rows'] - metrics['keyed']} source rows have a NULL {key!r}")
 
+    def nothing_new() -> IngestRun:
+        if last is None and sink.hides_uncommitted:
+            # So that readers of a dataset without rows yet see its columns.
+            log.append(Commit(0, None, 0, joined_schema(None, source)))
+        return IngestRun(None, low, low, 0, full, False)
+
     results = None
     staged = None
     if suite is not None:
@@ -330,7 +343,7 @@ def incremental_ingest(
         parquet_overwrite(observed, staged)
         metrics = seen.get
         if metrics["rows"] == 0:
-            return IngestRun(None, low, low, 0, full, False)
+            return nothing_new()
         refuse_null_keys(metrics)
         data = spark.read.parquet(staged)
         checked = validate_suite(data, suite)
@@ -344,7 +357,7 @@ def incremental_ingest(
     sink.write(observed, batch, full)
     metrics = seen.get
     if metrics["rows"] == 0:
-        return IngestRun(None, low, low, 0, full, False)
+        return nothing_new()
     if metrics["keyed"] < metrics["rows"] and sink.hides_uncommitted:
         sink.discard(spark, batch)
     refuse_null_keys(metrics)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shoreline.operators.changes import apply_changes
 from shoreline.operators.columns import keys_after
-from shoreline.plans.ingest import BATCH_COLUMN, Commit, CommitLog, PathSink
+from shoreline.plans.ingest import BATCH_COLUMN, Commit, CommitLog, PathSink, empty_table
+from shoreline.sources import storage
 
 
 def merged_copy(spark: SparkSession, target: str, state_path: str) -> DataFrame:
@@ -23,7 +24,9 @@ def merged_copy(spark: SparkSession, target: str, state_path: str) -> DataFrame:
     last = CommitLog(spark, state_path).last()
     if last is None:
         raise ValueError(f"no copy is recorded in {state_path}")
-    return spark.read.parquet(f"{target}/{BATCH_COLUMN}={last.batch}")
+    folder = f"{target}/{BATCH_COLUMN}={last.batch}"
+    # A copy without rows has no folder.
+    return spark.read.parquet(folder) if storage.exists(spark, folder) else empty_table(spark, last.schema)
 
 
 def _publish(rows: DataFrame, target: str, state_path: str, mark: int | None) -> None:

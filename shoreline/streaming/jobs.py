@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoreline.operators.customers import customer_segment
-from shoreline.sources import storage
-from shoreline.operators.feed import EVENT_COLUMNS, FEED_COLUMNS, parse_feed
+from shoreline.operators.feed import EVENT_COLUMNS, EVENT_SCHEMA, FEED_COLUMNS, parse_feed
 
 # Partition values of the landed topic records.
 LANDED = "landed"
@@ -164,86 +163,68 @@ def stream_feed_dedup(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Emit each well-formed event id once, the first copy to arrive; the ids already
-    seen live in the checkpointed state, so a restart emits no id twice."""
+    """Hold each well-formed event id once, from its earliest published copy so far.
+
+    A copy that arrives later but was published earlier replaces the one held. Read the
+    result with ``read_feed_events``; a restart repeats and loses nothing.
+    """
+    return _keep_earliest(feed_stream, EVENT_COLUMNS, target, checkpoint, available_now, interval)
+
+
+def read_feed_events(spark: SparkSession, target: str) -> DataFrame:
+    """The distinct events that ``stream_feed_dedup`` holds now."""
+    return _newest_copies(spark, EVENT_COLUMNS, target)
+
+
+def _keep_earliest(
+    feed_stream: DataFrame, columns: Sequence[str], target: str, checkpoint: str, available_now: bool, interval: str | None
+) -> StreamingQuery:
+    """Keep ``columns`` of every event's earliest copy; the state holds one row per event id."""
     events = parse_feed(feed_stream).where(F.col("well_formed") & F.col("id").isNotNull())
-    first = events.dropDuplicates(["id"]).select(*EVENT_COLUMNS)
-    return land_stream(first, target, checkpoint, available_now, interval)
+    order = F.struct("published_at", "feed_partition", "feed_offset")
+    fields = F.struct(*(c for c in columns if c != "id"))
+    earliest = events.groupBy("id").agg(F.min_by(fields, order).alias("event")).select("id", "event.*")
+    return _add_changes(earliest, target, checkpoint, available_now, interval)
 
 
-def _complete_result(result: DataFrame, target: str, checkpoint: str, available_now: bool, interval: str | None):
-    """Run an aggregate in complete mode; each micro-batch replaces ``target`` with the
-    whole current result, so a re-run batch rewrites the same answer."""
+def _newest_copies(spark: SparkSession, columns: Sequence[str], target: str) -> DataFrame:
+    fields = [T.StructField("batch", T.LongType()), *(f for f in EVENT_SCHEMA.fields if f.name in columns)]
+    changes = spark.read.schema(T.StructType(fields)).parquet(target)
+    newest = changes.groupBy("id").agg(F.max_by(F.struct(*(c for c in columns if c != "id")), "batch").alias("event"))
+    return newest.select("id", "event.*").select(*columns)
+
+
+def _add_changes(result: DataFrame, target: str, checkpoint: str, available_now: bool, interval: str | None) -> StreamingQuery:
+    """Run an aggregate in update mode; each micro-batch adds the rows that it changed.
+
+    They go to a folder with the batch's number, which a re-run batch replaces. Nothing that an
+    earlier batch wrote is touched, so a stop at any point loses no row; readers take the
+    newest row of each key.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
 
 
-def _upserted_by_day(
-    result: DataFrame,
-    time_key: str,
-    keys: Sequence[str],
-    target: str,
-    checkpoint: str,
-    available_now: bool,
-    interval: str | None,
-) -> StreamingQuery:
-    """Run an aggregate in update mode and merge each micro-batch's changed rows into
-    ``target``, partitioned by the UTC day of ``time_key``: only the days a batch touched
-    are read back (partition pruning) and rewritten, so the cost of a batch follows its own
-    data rather than the whole history. A re-run batch emits the same rows and rewrites the
-    same days."""
-    from shoreline.functions.clicks import utc_date
-    from shoreline.session import run_folder
+def _complete_result(result: DataFrame, target: str, checkpoint: str, available_now: bool, interval: str | None):
+    """Run an aggregate in complete mode; each micro-batch replaces ``target`` with the
+    whole current result, so a re-run batch rewrites the same answer."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The changed rows feed several actions below; keep them instead of re-running the
-        # micro-batch for each (they are one row per changed window and key).
-        changed = batch.withColumn("day", utc_date(time_key)).persist()
-        try:
-            _merge(spark, changed, batch_id)
-        finally:
-            changed.unpersist()
-
-    def _write_days(df: DataFrame) -> None:
-        # A day holds at most (windows per day) x (keys) rows, so one file per day.
-        (
-            df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day").parquet(target)
-        )
-
-    def _merge(spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
-        if not storage.exists(spark, target):
-            _write_days(changed)
-            return
-        days = [r[0] for r in changed.select("day").distinct().collect()]
-        if not days:
-            return
-        earlier = spark.read.schema(changed.schema).parquet(target).where(F.col("day").isin(days))
-        same = [earlier[k].eqNullSafe(changed[k]) for k in (time_key, *keys)]
-        condition = same[0]
-        for c in same[1:]:
-            condition = condition & c
-        merged = earlier.join(changed, condition, "left_anti").unionByName(changed)
-        # The merged days are staged first: Spark does not overwrite files it is reading.
-        staged = f"{run_folder(spark, 'window-batch')}/batch-{batch_id}"
-        merged.write.mode("overwrite").parquet(staged)
-        _write_days(spark.read.parquet(staged))
-        storage.delete_own(spark, staged)
+        batch.write.mode("overwrite").parquet(target)
 
-    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_window_counts(spark: SparkSession, target: str, key: str = "event_type") -> DataFrame:
-    """The current window counts kept by ``windowed_counts``; no
-    rows when the stream has had no event yet."""
-    schema = f"window_start timestamp, window_end timestamp, `{key}` string, events long, day date"
-    return spark.read.schema(schema).parquet(target).drop("day")
+    """The current window counts kept by ``windowed_counts``; no rows when the stream has had
+    no event yet. Counts only grow, so the largest one of a window is the newest."""
+    counts = spark.read.schema(f"window_start timestamp, window_end timestamp, `{key}` string, events long").parquet(target)
+    return counts.groupBy("window_start", "window_end", key).agg(F.max("events").alias("events"))
 
 
 def running_totals(
@@ -276,15 +257,14 @@ def windowed_counts(
     """Keep per-window counts current.
 
     Without ``allowed_lateness`` every row counts in its own window however late it
-    arrives; ``target`` (read it with ``read_window_counts``) always holds the whole
-    current result, and each micro-batch rewrites only the days it changed. With it (for example
+    arrives; each micro-batch adds the windows it changed to ``target`` (read it with
+    ``read_window_counts``). With it (for example
     "2 days") the job keeps a watermark: a window is appended to ``target`` once, when the
     watermark passes its end, its state is dropped, and rows later than that are not
     counted, which bounds the state of a stream that runs for years.
     """
     if allowed_lateness is None:
-        return _upserted_by_day(windowed_counts_of(stream, time_col, key, width), "window_start", [key], target,
-                                checkpoint, available_now, interval)
+        return _add_changes(windowed_counts_of(stream, time_col, key, width), target, checkpoint, available_now, interval)
     bounded = windowed_counts_of(stream.withWatermark(time_col, allowed_lateness), time_col, key, width)
     return land_stream(bounded, target, checkpoint, available_now, interval)
 
@@ -296,27 +276,13 @@ def feed_event_windows(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the earliest published copy of every well-formed event, for counts by window.
-
-    The state holds one row per event id. A copy that was published earlier may arrive
-    later and replace the one before, so each micro-batch adds the ids that it changed to
-    ``target`` under its own number (a re-run batch replaces its own rows);
-    ``read_feed_windows`` counts the newest row of each id.
-    """
-    events = parse_feed(feed_stream).where(F.col("well_formed") & F.col("id").isNotNull())
-    order = F.struct("published_at", "feed_partition", "feed_offset")
-    earliest = events.groupBy("id").agg(F.min_by(F.struct("timestamp", "event_type"), order).alias("event"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("id", "event.*").write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-
-    writer = earliest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, available_now, interval).start()
+    """Keep the earliest published copy of every well-formed event, for counts by window;
+    ``read_feed_windows`` counts them."""
+    return _keep_earliest(feed_stream, ["id", "timestamp", "event_type"], target, checkpoint, available_now, interval)
 
 
 def read_feed_windows(spark: SparkSession, target: str, width: str = "5 minutes") -> DataFrame:
     """Distinct events per event-time window and event type, as ``feed_event_windows`` has
     them so far; events without a time are in no window."""
-    changes = spark.read.schema("id long, timestamp timestamp, event_type string, batch long").parquet(target)
-    newest = changes.groupBy("id").agg(F.max_by(F.struct("timestamp", "event_type"), "batch").alias("event"))
-    return windowed_counts_of(newest.select("event.*").where("timestamp is not null"), "timestamp", "event_type", width)
+    newest = _newest_copies(spark, ["id", "timestamp", "event_type"], target)
+    return windowed_counts_of(newest.where("timestamp is not null"), "timestamp", "event_type", width)

@@ -42,3 +42,18 @@ def test_merging_in_runs_equals_merging_at_once(tables, scratch, spark):
     assert merge_changes(log, target, state) and not merge_changes(log, target, state)
     assert rows_of(merged_copy(spark, target, state)) == rows_of(changes.apply_changes(profiles, log))
     assert read_mark(spark, state) == cuts[-1]
+
+
+def test_a_copy_from_which_everyone_was_deleted(spark, scratch):
+    from shoreline.plans.merge import merge_changes, merged_copy, start_copy
+
+    columns = "id long, name string, age int, occupation string, income int, owns_car string, phone_number string"
+    profile = ("Ann", 30, "chef", 5, "yes", None)
+    start_copy(spark.createDataFrame([(1, *profile)], columns), f"{scratch}/copy", f"{scratch}/state")
+    log = f"change_id long, op string, updated_at timestamp, {columns}"
+    gone = spark.createDataFrame([(1, "delete", None, 1, *[None] * 6)], log)
+    assert merge_changes(gone, f"{scratch}/copy", f"{scratch}/state")
+    assert merged_copy(spark, f"{scratch}/copy", f"{scratch}/state").count() == 0
+    back = gone.union(spark.createDataFrame([(2, "insert", None, 1, *profile)], log))
+    assert merge_changes(back, f"{scratch}/copy", f"{scratch}/state")
+    assert [tuple(r) for r in merged_copy(spark, f"{scratch}/copy", f"{scratch}/state").collect()] == [(1, *profile)]

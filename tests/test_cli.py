@@ -79,3 +79,14 @@ def test_schedule_loads_each_row_once(spark, scratch):
     assert run(spark, args)["rows"] == {"timed.a": 5, "timed.b": 0} and run(spark, args)["rows"]["timed.a"] == 0
     assert sorted(r.id for r in read_table(spark, "a", "timed").collect()) == list(range(9))
     assert read_table(spark, "b", "timed").count() == 0
+
+
+def test_late_commits_then_compaction(spark, scratch):
+    rows = spark.range(100)
+    rows.where("id % 3 > 0").write.parquet(f"{scratch}/early")
+    rows.repartition(3).write.parquet(f"{scratch}/late")
+    place = ["--target", f"{scratch}/landed", "--state", f"{scratch}/state"]
+    landed = [run(spark, ["late-commits", "--parquet", f"{scratch}/{name}", "--key", "id", *place])["rows"] for name in ("early", "late", "late")]
+    assert landed == [66, 34, 0]
+    assert run(spark, ["compact", *place])["written"] and not run(spark, ["compact", *place])["written"]
+    assert committed_read(spark, f"{scratch}/landed", f"{scratch}/state").count() == 100

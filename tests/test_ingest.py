@@ -353,3 +353,14 @@ def test_a_column_added_at_the_source_is_read_back(spark, scratch):
     incremental_ingest(_source(spark, range(2)), "id", landed, state)
     incremental_ingest(_source(spark, range(3)).withColumn("city", F.lit("Bonn")), "id", landed, state)
     assert _landed(spark, scratch) == [(0, "n0", None), (1, "n1", None), (2, "n2", "Bonn")]
+
+
+def test_an_empty_first_load_reads_as_an_empty_table(spark, scratch):
+    source = spark.range(5).selectExpr("id", "'a' AS name")
+    target, state = f"{scratch}/landed", f"{scratch}/state"
+    for _ in range(2):
+        assert incremental_ingest(source.where("false"), "id", target, state).rows == 0
+        landed = committed_read(spark, target, state)
+        assert landed.columns == ["id", "name"] and landed.count() == 0
+    assert incremental_ingest(source, "id", target, state).rows == 5
+    assert committed_read(spark, target, state).count() == 5

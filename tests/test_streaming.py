@@ -130,8 +130,7 @@ def test_message_ingest_and_stream_dedup_after_restart(spark, tables_dir, scratc
     assert landed.count() == parsed.where("well_formed").count()
     quarantine = jobs.landed_feed_quarantine(spark, f"{scratch}/landed")
     assert quarantine.count() == parsed.where("NOT well_formed").count()
-    unique = spark.read.parquet(f"{scratch}/unique")
-    assert unique.count() == unique.select("id").distinct().count() == deduplicate_events(parsed).count()
+    assert _same(jobs.read_feed_events(spark, f"{scratch}/unique"), deduplicate_events(parsed))
     windows = jobs.read_feed_windows(spark, f"{scratch}/windows")
     timed = deduplicate_events(parsed).where(F.col("timestamp").isNotNull()).count()
     assert windows.agg(F.sum("events")).first()[0] == timed
@@ -152,6 +151,10 @@ def test_feed_windows_count_the_earliest_published_copy(spark, tables_dir, scrat
         _arrive(spark.createDataFrame(chunk, schema), f"{scratch}/in", part)
         stream = jobs.file_stream(spark, f"{scratch}/in/*", schema)
         jobs.feed_event_windows(stream, f"{scratch}/events", f"{scratch}/ck").awaitTermination()
+        stream = jobs.file_stream(spark, f"{scratch}/in/*", schema)
+        jobs.stream_feed_dedup(stream, f"{scratch}/unique", f"{scratch}/ck2").awaitTermination()
+    held = jobs.read_feed_events(spark, f"{scratch}/unique").collect()
+    assert [(r.id, r.timestamp.minute) for r in held] == [(1, 10)]
     got = [(r.window_start.minute, r.events) for r in jobs.read_feed_windows(spark, f"{scratch}/events").collect()]
     assert got == [(10, 1)]
 
@@ -169,8 +172,7 @@ def test_stream_dedup_on_the_rocksdb_state_store(spark, tables_dir, scratch):
         jobs.stream_feed_dedup(stream, f"{scratch}/unique", f"{scratch}/ck").awaitTermination()
     finally:
         spark.conf.set(key, previous)
-    unique = spark.read.parquet(f"{scratch}/unique")
-    assert unique.count() == unique.select("id").distinct().count() == deduplicate_events(parse_feed(feed)).count()
+    assert _same(jobs.read_feed_events(spark, f"{scratch}/unique"), deduplicate_events(parse_feed(feed)))
 
 
 def test_windowed_counts_with_a_watermark_close_windows_once(spark, scratch):
