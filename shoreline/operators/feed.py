@@ -46,8 +46,8 @@ def parse_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Feed rows with ``well_formed`` and the parsed event columns.
 
     Well-formed means the payload is a JSON object whose present fields have the
-    expected types: ``id`` a whole number and not null, ``timestamp`` an ISO-8601 string with a zone,
-    the other fields strings. Missing fields give NULL, unknown fields are ignored and
+    expected types: ``id`` a whole number, ``timestamp`` an ISO-8601 string with a zone,
+    the other fields strings. Missing and null fields give NULL, unknown fields are ignored and
     names match case-sensitively. NULL, empty, truncated and non-JSON payloads are
     malformed. Text values are kept exactly; the timestamp becomes an instant.
 
@@ -73,7 +73,7 @@ def parse_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     )
     checks = [
         F.schema_of_variant(v).startswith("OBJECT<"),
-        _json_type(v, "id").isNull() | _json_type(v, "id").isin(*_WHOLE_NUMBER_TYPES),
+        _type_ok(_json_type(v, "id"), _WHOLE_NUMBER_TYPES),
         timestamp_ok,
         *[_type_ok(_json_type(v, name), ("STRING",)) for name in EVENT_TEXT_FIELDS],
     ]
