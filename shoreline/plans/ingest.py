@@ -70,6 +70,8 @@ class Commit:
     schema: str | None = field(default=None, compare=False)
     #: The first batch that readers see; a compacted batch holds the rows of all earlier ones.
     first: int = 0
+    #: For datasets divided by key: the folder that holds each bucket.
+    buckets: dict[str, str] | None = field(default=None, compare=False)
 
 
 class CommitLog:
@@ -112,13 +114,14 @@ class CommitLog:
             raise InvalidMarkError(f"commit record for batch {batch} is not readable") from exc
         mark = record.get("mark")
         return Commit(int(record["batch"]), parse_mark(None if mark is None else str(mark)), int(record.get("rows", 0)), record.get("schema"),
-                      int(record.get("first", 0)))
+                      int(record.get("first", 0)), record.get("buckets"))
 
     def append(self, commit: Commit) -> None:
         shard = self._shard(commit.batch)
         storage.make_folder(self.spark, shard)
         record = json.dumps({"batch": commit.batch, "mark": None if commit.mark is None else str(commit.mark),
-                             "rows": commit.rows, "schema": commit.schema, "first": commit.first})
+                             "rows": commit.rows, "schema": commit.schema, "first": commit.first,
+                             "buckets": commit.buckets})
         storage.write_text_atomically(self.spark, f"{shard}/commit-{commit.batch:020d}.json", record)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shoreline.operators import changes
-from shoreline.plans.ingest import read_mark
+from shoreline.plans.ingest import CommitLog, read_mark
+from shoreline.plans import merge
 from shoreline.plans.merge import merge_changes, merged_copy, start_copy
 from shoreline.session import load_table
 from tests.conftest import assert_matches_sql, assert_no_python, rows_of
@@ -29,15 +30,18 @@ def test_history_is_the_same_for_every_range_size(tables, duck, monkeypatch, siz
     assert_matches_sql(changes.customer_history(*tables), duck, changes.CUSTOMER_HISTORY_SQL)
 
 
-def test_merging_in_runs_equals_merging_at_once(tables, scratch, spark):
+def test_merging_in_runs_equals_merging_at_once(tables, scratch, spark, monkeypatch):
     profiles, log = tables
     target, state = f"{scratch}/landed", f"{scratch}/state"
     start_copy(profiles, target, state)
     cuts = [r[0] for r in log.select("change_id").distinct().orderBy("change_id").collect()]
     assert merge_changes(log.where(log["change_id"] <= cuts[len(cuts) // 3]), target, state)
     seen = rows_of(merged_copy(spark, target, state))
-    # A run that stopped before its commit leaves a batch that readers do not see.
-    profiles.limit(3).write.parquet(f"{target}/ingest_batch=3")
+    # A run that stops before its commit leaves files that readers do not see.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(merge.CommitLog, "append", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            merge_changes(log, target, state)
     assert rows_of(merged_copy(spark, target, state)) == seen
     assert merge_changes(log, target, state) and not merge_changes(log, target, state)
     assert rows_of(merged_copy(spark, target, state)) == rows_of(changes.apply_changes(profiles, log))
@@ -45,8 +49,6 @@ def test_merging_in_runs_equals_merging_at_once(tables, scratch, spark):
 
 
 def test_a_copy_from_which_everyone_was_deleted(spark, scratch):
-    from shoreline.plans.merge import merge_changes, merged_copy, start_copy
-
     columns = "id long, name string, age int, occupation string, income int, owns_car string, phone_number string"
     profile = ("Ann", 30, "chef", 5, "yes", None)
     start_copy(spark.createDataFrame([(1, *profile)], columns), f"{scratch}/copy", f"{scratch}/state")
@@ -57,3 +59,16 @@ def test_a_copy_from_which_everyone_was_deleted(spark, scratch):
     back = gone.union(spark.createDataFrame([(2, "insert", None, 1, *profile)], log))
     assert merge_changes(back, f"{scratch}/copy", f"{scratch}/state")
     assert [tuple(r) for r in merged_copy(spark, f"{scratch}/copy", f"{scratch}/state").collect()] == [(1, *profile)]
+
+
+def test_few_changes_rewrite_few_buckets(tables, scratch, spark):
+    profiles, log = tables
+    target, state = f"{scratch}/landed", f"{scratch}/state"
+    start_copy(profiles, target, state)
+    before = CommitLog(spark, state).last().buckets
+    few = log.orderBy("change_id", "id").limit(10)
+    assert merge_changes(few, target, state)
+    after = CommitLog(spark, state).last()
+    changed = {b for b in before.keys() | after.buckets.keys() if before.get(b) != after.buckets.get(b)}
+    assert 1 <= len(changed) <= 10 and after.rows < profiles.count() / 4
+    assert rows_of(merged_copy(spark, target, state)) == rows_of(changes.apply_changes(profiles, few))
