@@ -68,7 +68,7 @@ class Commit:
     rows: int
     #: Columns of the dataset up to this batch, as Spark's schema JSON.
     schema: str | None = field(default=None, compare=False)
-    #: The first batch that readers see; a compacted batch holds the rows of all earlier ones.
+    #: The first batch that readers see: a full load or a compacted batch replaces all earlier ones.
     first: int = 0
     #: For datasets divided by key: the folder that holds each bucket.
     buckets: dict[str, str] | None = field(default=None, compare=False)
@@ -365,7 +365,7 @@ def incremental_ingest(
         sink.discard(spark, batch)
     refuse_null_keys(metrics)
     high = int(metrics["high"])
-    log.append(Commit(batch, high, int(metrics["rows"]), joined_schema(None if full else last.schema, source), 0 if full else last.first))
+    log.append(Commit(batch, high, int(metrics["rows"]), joined_schema(None if full else last.schema, source), batch if full else last.first))
     if staged is not None:
         storage.delete_own(spark, staged)
     return IngestRun(batch, low, high, int(metrics["rows"]), full, True, results)
