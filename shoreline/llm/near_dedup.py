@@ -9,9 +9,11 @@ share a passage are refused without reading their sets. What remains is confirme
 full sets.
 
 Equal sets are one class from the start. Within a band, classes are first compared with the
-band's smallest class only; afterwards only classes that still lie in different components
-are compared with each other. A group of very many copies therefore costs about one
-comparison per copy.
+band's smallest class only, so a group of very many copies costs about one comparison per copy.
+Of the documents in bands that still hold several components, those are then compared that share
+one of their rare shingles: two sets that overlap by 80% cannot have only common ones, such as
+those of a page template, in common. Pages of one template with a text of their own are therefore
+not compared in pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.llm.tables import RunTables, connected_components
@@ -32,8 +34,8 @@ BANDS = 64
 BAND_ROWS = 8
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 1024
-#: Estimates spread by 0.02 around a similarity of 0.8; four and a half times that is let through.
-ESTIMATE_MARGIN = 0.09
+#: Estimates spread by 0.02 around a similarity of 0.8; six times that is let through.
+ESTIMATE_MARGIN = 0.12
 
 _rng = np.random.default_rng(20_240_607)
 _FACTORS = (_rng.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -152,14 +154,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     copies = tables.store(filled.select("id", *set_name).join(classes, set_name).select("id", "first_id"), "copies")
     firsts = copies.where("id = first_id").select("id").distinct()
 
-    keys = filled.join(firsts, "id", "left_semi").select("id", F.explode("bands").alias("key"))
+    keys = filled.join(firsts, "id", "left_semi").select("id", "n", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = tables.store(keys.join(shared.select("key", "low"), "key"), "bands")
 
     members = shared.select("id").distinct()
     sets = tables.store(_sets(texts.join(members, "id", "left_semi"), shingle_words), "sets")
-    short_keys = F.transform("bands", lambda key: key.bitwiseAND(0x7FFFFFFF).cast("int")).alias("short_keys")
-    sketches = tables.store(filled.select("id", "sketch", short_keys).join(members, "id", "left_semi"), "sketches")
+    sketches = tables.store(filled.select("id", "sketch").join(members, "id", "left_semi"), "sketches")
 
     most_bits = most_differing_bits(percent / 100 - ESTIMATE_MARGIN)
     with_low = (
@@ -175,7 +176,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     found = _confirmed(_still_apart(with_low, roots), sets, percent)
     roots = connected_components(_edges(roots).union(found), tables)
 
-    apart = tables.store(_apart(shared, sketches, roots, most_bits), "apart")
+    rare = tables.store(_rare_shingles(_in_mixed_bands(shared, roots), sets, percent), "rare-shingles")
+    apart = tables.store(_apart(rare, sketches, most_bits, percent), "apart")
     found = _confirmed(_best_per_node(apart), sets, percent)
     roots = connected_components(_edges(roots).union(found), tables)
 
@@ -201,21 +203,45 @@ def _with_root(rows: DataFrame, roots: DataFrame, column: str, name: str) -> Dat
     return rows.join(found, column, "left").withColumn(name, F.coalesce("found", column)).drop("found")
 
 
-def _apart(shared: DataFrame, sketches: DataFrame, roots: DataFrame, most_bits: int) -> DataFrame:
-    """Pairs that share a band, lie in different components and have similar sketches.
+def _in_mixed_bands(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Documents of bands that hold several components, with the size of the smallest set there."""
+    placed = _with_root(shared.select("id", "n", "key"), roots, "id", "root")
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least")).where("low < high")
+    rows = placed.join(mixed.select("key", "least"), "key")
+    return rows.groupBy("id", "root").agg(F.min("n").alias("n"), F.min("least").alias("least"))
 
-    The comparison of sketches is part of the join, which puts out similar pairs only, and
-    each of them once, at the first band that the two share.
+
+def _can_link(left: str, n: str, other: Column, percent: int) -> Column:
+    """Whether ``left`` common shingles are enough for sets of these sizes."""
+    return F.col(left) * (100 + percent) >= percent * (F.col(n) + other)
+
+
+def _rare_shingles(documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Per document the shingles one of which any similar set of another component must share.
+
+    Shingles are put in order from rare to common; those of a single component come first, as no
+    pair needs them. If the first shingle that two sets share comes late in that order, what
+    follows is too little for a link. ``n_left`` counts the shingles from this one to the end.
+    """
+    rows = documents.join(sets, "id").select("id", "root", "n", "least", F.explode("members").alias("shingle"))
+    spread = rows.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    from_common = Window.partitionBy("id").orderBy(F.desc("documents"), F.desc("shingle"))
+    rows = rows.join(spread.select("shingle", "documents"), "shingle").withColumn("n_left", F.row_number().over(from_common))
+    smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * percent / 100))
+    return rows.where(_can_link("n_left", "n", smallest, percent)).select("id", "root", "n", "n_left", "shingle")
+
+
+def _apart(rare: DataFrame, sketches: DataFrame, most_bits: int, percent: int) -> DataFrame:
+    """Pairs of different components that share a rare shingle and have similar sketches.
+
+    The comparison of sketches is part of the join, which puts out similar pairs only.
     """
-    placed = _with_root(shared.select("id", "key"), roots, "id", "root")
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rows = placed.join(mixed.select("key"), "key", "left_semi").join(sketches, "id")
-    a, b = (rows.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "sketch", "short_keys"))) for side in "ab")
+    rows = rare.join(sketches, "id")
+    a, b = (rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "n", "n_left", "sketch"))) for side in "ab")
     bits = _differing_bits("sketch_a", "sketch_b")
-    same = F.zip_with("short_keys_a", "short_keys_b", lambda x, y: F.when(x == y, x))
-    first = F.get(F.filter(same, lambda x: x.isNotNull()), F.lit(0)) == a["key"].bitwiseAND(0x7FFFFFFF)
+    possible = _can_link("n_left_a", "n_a", F.col("n_b"), percent) & _can_link("n_left_b", "n_b", F.col("n_a"), percent)
     return (
-        a.join(b, (a["key"] == b["key"]) & (F.col("root_a") > F.col("root_b")) & (bits <= most_bits) & first)
+        a.join(b, (a["shingle"] == b["shingle"]) & (F.col("root_a") > F.col("root_b")) & possible & (bits <= most_bits))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), bits.alias("bits")).distinct()
     )
 
@@ -230,6 +256,12 @@ def near_duplicates_of_tables(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents without those that repeat another one; the smallest doc_id stays."""
-    repeated = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("repeated_id"))
-    return documents.join(repeated, documents["doc_id"] == repeated["repeated_id"], "left_anti")
+    """The documents without those that repeat another one; the smallest doc_id stays.
+
+    Of rows that share a doc_id, one stays. Rows without a doc_id all stay.
+    """
+    repeated = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("other_id"))
+    kept = documents.join(repeated, documents["doc_id"] == repeated["other_id"], "left_anti")
+    shared = documents.where("doc_id is not null").groupBy(F.col("doc_id").alias("other_id")).count().where("count > 1")
+    same_id = kept["doc_id"] == shared["other_id"]
+    return kept.join(shared, same_id, "left_anti").union(kept.join(shared, same_id, "left_semi").dropDuplicates(["doc_id"]))
