@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoreline.functions.text import valid_utf8
-from shoreline.sources import storage
+from shoreline.sources.lines import lines_in_range
+
+#: Text files are read in ranges of this many bytes, each of which is held in memory.
+RANGE_BYTES = 8 << 20
 
 # CSV settings that keep every value intact through a round trip: quotes are doubled
 # rather than backslash-escaped, outer white space is kept, a NULL is an empty field and
@@ -104,92 +107,79 @@ def parquet_round_trip(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _relative_path(uri: Column, root_raw_path: str) -> Column:
-    """Path of a file below the root with a leading '/', percent-decoding undone.
-
-    ``uri`` is the file's URI as Spark reports it and ``root_raw_path`` the root's
-    encoded path without scheme or host."""
-    raw_path = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
-    rest = F.substring(raw_path, len(root_raw_path) + 1, 1 << 30)
-    # Spark writes file paths as URIs; a literal '+' stays '+', so protect it from the
-    # form decoding that would turn it into a space.
-    return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
-
-
 def text_lines(spark: SparkSession, root: str, positions: bool = True) -> DataFrame:
     """Lines of every readable file below ``root``, with where each came from.
 
     Columns: ``path`` (relative to ``root``, with a leading '/'), ``block_start`` (the
-    byte offset of the file split that read the line), ``pos`` (a position that
-    increases with the line's place inside its split) and ``line``. Lines end at LF,
-    CRLF or a lone CR; a final line end adds no line; empty files give no rows. Files
-    whose names start with '_' or '.' are skipped, and so are the folders that every Spark
-    file source skips. Invalid UTF-8 bytes become U+FFFD. Without ``positions`` only ``path`` and
-    ``line`` are returned.
+    byte offset of the range in which the line begins), ``pos`` (the line's place among those of
+    its range) and ``line``. Lines end at LF, CRLF or a lone CR; a final line end adds no line;
+    empty files give no rows. Files whose own name starts with '_' or '.' are skipped, whatever
+    their folders are called. A byte-order mark is part of the text, and invalid UTF-8 bytes
+    become U+FFFD. Without ``positions`` only ``path`` and ``line`` are returned.
+
+    Files are cut into ranges of ``RANGE_BYTES``, which are dealt to all tasks.
     """
-    root_raw_path = storage.qualified_raw_path(spark, root)
-    raw = spark.read.option("recursiveFileLookup", "true").text(root)
-    raw = raw.where(~_hidden_file(F.col("_metadata.file_name")))
-    path = _relative_path(F.col("_metadata.file_path"), root_raw_path).alias("path")
-    if not positions:
-        return raw.select(path, valid_utf8("value").alias("line"))
-    return raw.select(
-        path,
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("pos"),
-        valid_utf8("value").alias("line"),
-    )
+    location, range_bytes = _arrow_location(root), RANGE_BYTES
+    files = file_inventory(spark, root).where(is_readable_path("path") & (F.col("size_bytes") > 0))
+    begins = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(range_bytes).cast("long")))
+    ranges = files.select("path", begins.alias("block_start"))
+
+    # Runs on the executors.
+    def read(batches):
+        import pyarrow as pa
+
+        fs, base = _arrow_fs(location)
+        for batch in batches:
+            for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                with fs.open_input_file(base + path) as file:
+                    lines = lines_in_range(file, start, start + range_bytes)
+                for first in range(0, len(lines), 100_000):
+                    part = lines[first : first + 100_000]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([path] * len(part), pa.string()),
+                        pa.array([start] * len(part), pa.int64()),
+                        pa.array(range(first, first + len(part)), pa.int64()),
+                        pa.array(part, pa.binary()),
+                    ], ["path", "block_start", "pos", "line"])
+
+    dealt = ranges.repartition("path", "block_start")
+    rows = dealt.mapInArrow(read, "path string, block_start long, pos long, line binary")
+    line = valid_utf8(F.col("line").cast("string")).alias("line")
+    return rows.select("path", "block_start", "pos", line) if positions else rows.select("path", line)
 
 
 def text_scan(spark: SparkSession, root: str, work_path: str | None = None) -> DataFrame:
     """``(path, line_number, line)`` for every line of the readable files below ``root``.
 
-    Large files are read as several splits in parallel. The lines are read once and
-    written with their split and position to ``work_path`` (a new folder under the shared
-    root by default): Spark sizes file splits by the cluster's current core count, so a
-    second read could split the files differently. A line's number is its place within
-    its split plus the lines of the file's earlier splits; those per-split counts form a
-    small table of one row per split, which is joined to the lines. No file is ever
-    gathered into a single task.
+    Large files are read as several byte ranges in parallel. The lines are read once and
+    written with their range and position to ``work_path`` (a new folder under the shared
+    root by default). A line's number is its place within its range plus the lines of the file's
+    earlier ranges; those counts form a small table of one row per range, which is joined to the
+    lines. No file is ever gathered into a single task.
     """
     from shoreline.session import run_folder
 
     base = (work_path or run_folder(spark, "text_scan")).rstrip("/")
     text_lines(spark, root).write.mode("overwrite").parquet(f"{base}/positions")
     lines = spark.read.parquet(f"{base}/positions")
-    splits = lines.groupBy("path", "block_start").agg(
-        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("split_lines")
-    )
+    splits = lines.groupBy("path", "block_start").agg(F.count(F.lit(1)).alias("split_lines"))
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits.select(
-        "path", "block_start", "first_pos",
+        "path", "block_start",
         F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
     ).write.mode("overwrite").parquet(f"{base}/splits")
     splits = spark.read.parquet(f"{base}/splits")
     return lines.join(splits, ["path", "block_start"]).select(
         "path",
-        (F.col("lines_before") + F.col("pos") - F.col("first_pos") + F.lit(1)).alias("line_number"),
+        (F.col("lines_before") + F.col("pos") + F.lit(1)).alias("line_number"),
         "line",
     )
 
 
-def _hidden_file(name: Column) -> Column:
-    return name.startswith("_") | name.startswith(".")
-
-
-def _hidden_component(name: Column) -> Column:
-    """Spark's rule for names that file sources skip."""
-    excluded = (name.startswith("_") & ~name.contains("=")) | name.startswith(".") | name.endswith("._COPYING_")
-    included = name.startswith("_common_metadata") | name.startswith("_metadata")
-    return excluded & ~included
-
-
 def is_readable_path(path: str | Column) -> Column:
-    """True when ``text_lines`` reads the file: its own name does not start with '_' or '.',
-    and no part of its relative path is a name that Spark's file sources skip."""
-    p = F.col(path) if isinstance(path, str) else path
-    parts = F.filter(F.split(p, "/"), lambda part: part != F.lit(""))
-    return ~F.exists(parts, _hidden_component) & ~_hidden_file(F.element_at(parts, -1))
+    """True when ``text_lines`` reads the file: its own name does not start with '_' or '.'."""
+    name = F.substring_index(F.col(path) if isinstance(path, str) else path, "/", -1)
+    return ~(name.startswith("_") | name.startswith("."))
 
 
 # Hadoop connector schemes and the pyarrow file system that serves the same storage.
@@ -267,7 +257,7 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, lines, size_bytes)`` for each file the text source reads, empty ones with 0."""
+    """``(path, lines, size_bytes)`` for each readable file, empty ones with 0."""
     counts = text_lines(spark, root, positions=False).groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
     files = file_inventory(spark, root).where(is_readable_path("path"))
     return files.join(counts, "path", "left").select(

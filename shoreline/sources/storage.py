@@ -23,18 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of ``path``, written as Spark writes file paths."""
-    fs, jpath = _fs_and_path(spark, path)
-    return str(fs.makeQualified(jpath).toUri().toString()).rstrip("/")
-
-
-def qualified_raw_path(spark: SparkSession, path: str) -> str:
-    """The percent-encoded path part of ``path``'s qualified URI, without scheme or host."""
-    fs, jpath = _fs_and_path(spark, path)
-    return str(fs.makeQualified(jpath).toUri().getRawPath()).rstrip("/")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder``; empty if it does not exist."""
     fs, jpath = _fs_and_path(spark, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import io
 import os
 import re
 
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoreline.session import load_table
+from shoreline.sources import files
 from shoreline.sources.files import (
     file_inventory,
     file_line_counts,
@@ -19,6 +21,7 @@ from shoreline.sources.files import (
     text_lines,
     text_scan,
 )
+from shoreline.sources.lines import lines_in_range
 from tests.conftest import rows_of
 
 # Made-up files: line ends of every kind, hidden files, an empty file, invalid UTF-8
@@ -35,6 +38,8 @@ FILES = {
     "/notes/latin1.txt": b"caf\xe9 \xff\xfe  OK ok\tok",
     "/notes/nested/deep/d.csv": b"a,b\r\n1,2\r\n",
     "/space dir/plus+name.txt": b"x\n",
+    "/_tmp/.part/b.txt": b"\xef\xbb\xbfmarked\nsecond",
+    "/copied._COPYING_": b"kept\n",
 }
 
 
@@ -50,7 +55,7 @@ def tree(scratch):
 
 
 def _readable(path):
-    return not any(p.startswith(("_", ".")) for p in path.split("/") if p)
+    return not path.split("/")[-1].startswith(("_", "."))
 
 
 def _expected_lines():
@@ -69,23 +74,19 @@ def test_text_scan_lines_and_numbers(spark, tree):
     got = sorted(tuple(r) for r in text_scan(spark, tree).collect())
     assert got == sorted(_expected_lines())
     assert ("/logs/a.log", 4, "") in got
+    assert ("/_tmp/.part/b.txt", 1, "\ufeffmarked") in got
     assert ("/notes/latin1.txt", 1, "caf� ��  OK ok\tok") in got
 
 
-def test_line_numbers_continue_across_file_splits(spark, scratch):
+def test_line_numbers_continue_across_file_ranges(spark, scratch, monkeypatch):
     root = os.path.join(scratch, "big")
     os.makedirs(root)
     lines = [f"line {i} " + "x" * (i % 37) for i in range(3000)]
     with open(os.path.join(root, "big.log"), "w") as fh:
         fh.write("\n".join(lines) + "\n")
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        assert text_lines(spark, root).select("block_start").distinct().count() > 1
-        scanned = text_scan(spark, root)
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    # Read back after the split size changed: the numbering does not depend on it.
+    monkeypatch.setattr(files, "RANGE_BYTES", 4096)
+    assert text_lines(spark, root).select("block_start").distinct().count() > 1
+    scanned = text_scan(spark, root)
     got = sorted((r.line_number, r.line) for r in scanned.collect())
     assert got == [(i + 1, line) for i, line in enumerate(lines)]
 
@@ -154,6 +155,14 @@ def test_storage_locations_map_to_arrow_file_systems():
     assert _arrow_location("hdfs://namenode:8020/landing") == ("hdfs://namenode:8020/", "landing")
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([b"a", b"bc", b"\r", b"\n", b"\r\n"]), max_size=30), st.integers(1, 12))
+def test_ranges_give_every_line_once(parts, size):
+    content = b"".join(parts)
+    got = [line for start in range(0, len(content), size) for line in lines_in_range(io.BytesIO(content), start, start + size)]
+    assert got == content.splitlines()
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.binary(min_size=0, max_size=600).map(
     lambda b: bytes(b"ab\r\n \xff"[x % 6] for x in b)), min_size=1, max_size=3))
@@ -169,12 +178,9 @@ def test_line_numbers_match_a_direct_reading_for_any_line_ends(spark, contents):
         if parts and parts[-1] == b"":
             parts = parts[:-1]
         expected += [(f"/f{i}.txt", n, p.decode("utf-8", "replace")) for n, p in enumerate(parts, 1)]
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
-    try:
+    with pytest.MonkeyPatch.context() as small:
+        small.setattr(files, "RANGE_BYTES", 64)
         got = sorted(tuple(r) for r in text_scan(spark, root).collect())
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == sorted(expected)
 
 
