@@ -24,7 +24,7 @@ from shoreline.operators.columns import keys_after
 from shoreline.plans.ingest import Commit, CommitLog, empty_table
 from shoreline.sources import storage
 
-BUCKETS = 256
+BUCKETS = 64
 BUCKET_COLUMN = "key_bucket"
 #: Entry of a record's buckets that holds their number.
 _COUNT = "count"
