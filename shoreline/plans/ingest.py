@@ -365,7 +365,8 @@ def incremental_ingest(
         sink.discard(spark, batch)
     refuse_null_keys(metrics)
     high = int(metrics["high"])
-    log.append(Commit(batch, high, int(metrics["rows"]), joined_schema(None if full else last.schema, source), batch if full else last.first))
+    first = 0 if last is None else batch if full else last.first
+    log.append(Commit(batch, high, int(metrics["rows"]), joined_schema(None if full else last.schema, source), first))
     if staged is not None:
         storage.delete_own(spark, staged)
     return IngestRun(batch, low, high, int(metrics["rows"]), full, True, results)
